@@ -8,16 +8,20 @@ in :mod:`deskmetrics.plans.reports`, :mod:`deskmetrics.plans.analytics`,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics import storage
 from deskmetrics.config import DEFAULT
 from deskmetrics.operators import business_time as bt
 from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
 from deskmetrics.operators import scope as sc
-from deskmetrics.plans import reports
-from deskmetrics.sources.tables import DeskTables
+from deskmetrics.plans import exports, reports
+from deskmetrics.sources import pages as pg
+from deskmetrics.sources.tables import DeskTables, read_raw
 
 
 def _tables(spark: SparkSession, location: str) -> DeskTables:
@@ -196,3 +200,86 @@ def daily_working_span(spark: SparkSession, location: str) -> DataFrame:
     """Effective working start, end and minutes of each ticket day."""
     spans = reports.turnaround_days(_tables(spark, location))
     return spans.select("id", "profile_object_id", "date", "effective_start_min", "effective_end_min", "minutes")
+
+
+# --- export pages and the ticket-activity snapshot ----------------------------------------
+
+def _pages(spark: SparkSession, location: str) -> DataFrame:
+    return read_raw(spark, location, "api_pages")
+
+
+def page_records(spark: SparkSession, location: str) -> DataFrame:
+    """One row per JSON element of every landed page."""
+    return pg.page_records(_pages(spark, location))
+
+
+def page_cutoff(spark: SparkSession, location: str) -> DataFrame:
+    """Pages each export run kept, up to its first empty, failed or missing page."""
+    return pg.page_cutoff(_pages(spark, location))
+
+
+def record_fields(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct field names of the export's records in order of first sighting."""
+    return pg.record_fields(pg.kept_records(_pages(spark, location)))
+
+
+def expand_records(spark: SparkSession, location: str) -> DataFrame:
+    """Export records widened to one text column per field name."""
+    records = pg.kept_records(_pages(spark, location))
+    return pg.expand_records(records, pg.field_names(records))
+
+
+def load_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Pages and records loaded per export run, and whether a failure cut it short."""
+    return pg.load_audit(_pages(spark, location))
+
+
+def ticket_activities(spark: SparkSession, location: str) -> DataFrame:
+    """Typed ticket-activity rows of every export run."""
+    return exports.ticket_activities(_pages(spark, location))
+
+
+def _snapshot_columns(df: DataFrame) -> DataFrame:
+    first = ["Id", "TicketNumber", "State", "State_Value", "LastChangeDate", "ClosedDate", "CreatedDate", "RefreshTimestampUTC"]
+    rest = [c for c in df.columns if c not in first]
+    return df.select(*[F.col(f"`{c}`") for c in first + rest])
+
+
+def snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """The merged ticket-activity snapshot over all landed runs (not stored)."""
+    return _snapshot_columns(exports.merge_snapshot(exports.ticket_activities(_pages(spark, location))))
+
+
+def refresh_merge(spark: SparkSession, location: str) -> DataFrame:
+    """Merge all landed runs into the snapshot, store it in a new folder and read it back."""
+    merged = snapshot(spark, location)
+    return storage.write_table(merged, storage.new_run_folder(spark, "ticket_snapshot"))
+
+
+def refresh_window(spark: SparkSession, location: str) -> DataFrame:
+    """Snapshot rows to reload for the window 2024-08-01 to 2024-09-01 (UTC, end excluded)."""
+    kept = exports.refresh_window(snapshot(spark, location), dt.datetime(2024, 8, 1), dt.datetime(2024, 9, 1))
+    return kept.select("Id", "LastChangeDate", "ClosedDate")
+
+
+def activity_escalation_share(spark: SparkSession, location: str) -> DataFrame:
+    """Share of solution- and reaction-time escalations per recipient role, on the snapshot."""
+    return exports.escalation_share(snapshot(spark, location))
+
+
+def activity_history(spark: SparkSession, location: str) -> DataFrame:
+    """Version history of every exported ticket, stored and read back."""
+    history = exports.activity_history(exports.ticket_activities(_pages(spark, location)))
+    return storage.write_table(history, storage.new_run_folder(spark, "activity_history"))
+
+
+def refresh_replay(spark: SparkSession, location: str) -> DataFrame:
+    """What each export run changed, replayed in landing order."""
+    pages = _pages(spark, location)
+    return exports.refresh_replay(pages, exports.ticket_activities(pages))
+
+
+def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Snapshot tickets that disagree with the ticket tables."""
+    t = _tables(spark, location)
+    return exports.export_reconciliation(snapshot(spark, location), t.tickets, t.ticket_states)

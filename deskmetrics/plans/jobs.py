@@ -19,6 +19,7 @@ from deskmetrics.operators import business_time as bt
 from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
 from deskmetrics.operators import scope as sc
+from deskmetrics.plans import analytics as an
 from deskmetrics.plans import exports, reports
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
@@ -283,3 +284,141 @@ def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Snapshot tickets that disagree with the ticket tables."""
     t = _tables(spark, location)
     return exports.export_reconciliation(snapshot(spark, location), t.tickets, t.ticket_states)
+
+
+# --- analytics ---------------------------------------------------------------------------
+
+
+def open_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets created, closed and open at the end of each day, 2021-09-01 to 2024-08-31."""
+    return an.open_backlog_daily(_tables(spark, location), dt.date(2021, 9, 1), dt.date(2024, 8, 31))
+
+
+def role_backlog_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Open tickets per role at the end of each day, 2024-06-01 to 2024-08-31."""
+    return an.role_backlog_daily(_tables(spark, location), dt.date(2024, 6, 1), dt.date(2024, 8, 31))
+
+
+def fls_rates_by_role(spark: SparkSession, location: str) -> DataFrame:
+    """First-level resolution and escalation rates per first relevant role."""
+    return an.fls_rates_by_role(_tables(spark, location))
+
+
+def escalation_details(spark: SparkSession, location: str) -> DataFrame:
+    """Where each escalated ticket went after first level, and how long it took."""
+    return an.escalation_details(_tables(spark, location))
+
+
+def single_contact_rate_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Single-contact resolution rate per month of creation."""
+    return an.single_contact_rate_by_month(_tables(spark, location))
+
+
+def agent_weekly_workload(spark: SparkSession, location: str) -> DataFrame:
+    """Interactions, tickets and active days per agent and ISO week."""
+    return an.agent_weekly_workload(_tables(spark, location))
+
+
+def interactions_per_ticket(spark: SparkSession, location: str) -> DataFrame:
+    """Interactions, agents and first and last interaction per ticket."""
+    return an.interactions_per_ticket(_tables(spark, location))
+
+
+def top_agents_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """The ten busiest agents of each month."""
+    return an.top_agents_by_month(_tables(spark, location))
+
+
+def distinct_agents_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Exact distinct agents per day and role."""
+    return an.distinct_agents_daily(_tables(spark, location))
+
+
+def distinct_agents_daily_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct agents per day."""
+    return an.distinct_agents_daily_approx(_tables(spark, location))
+
+
+def role_activity_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Interactions, agents and tickets per role and month."""
+    return an.role_activity_monthly(_tables(spark, location))
+
+
+def ticket_type_mix_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets created per month, kind and channel."""
+    return an.ticket_type_mix_monthly(_tables(spark, location))
+
+
+def reopened_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets closed more than once."""
+    return an.reopened_tickets(_tables(spark, location))
+
+
+def ticket_lifecycle(spark: SparkSession, location: str) -> DataFrame:
+    """Milestones and action counts of every ticket."""
+    return an.ticket_lifecycle(_tables(spark, location))
+
+
+def role_handoffs(spark: SparkSession, location: str) -> DataFrame:
+    """Counts of role-to-role handoffs."""
+    return an.role_handoffs(_tables(spark, location))
+
+
+def role_dwell_hours(spark: SparkSession, location: str) -> DataFrame:
+    """Calendar hours per ticket and role."""
+    return an.role_dwell_hours(_tables(spark, location))
+
+
+def reassignment_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Role changes and distinct roles per ticket."""
+    return an.reassignment_counts(_tables(spark, location))
+
+
+def turnaround_by_sla_priority(spark: SparkSession, location: str) -> DataFrame:
+    """Turnaround statistics per SLA and priority."""
+    return an.turnaround_by_sla_priority(_tables(spark, location))
+
+
+def turnaround_quantiles_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate turnaround quantiles per SLA."""
+    return an.turnaround_quantiles_approx(_tables(spark, location))
+
+
+def first_response_hours(spark: SparkSession, location: str) -> DataFrame:
+    """Working hours to first acceptance per ticket."""
+    return an.first_response_hours(_tables(spark, location))
+
+
+def busiest_tickets_approx(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets carrying more than 0.1% of all journal rows."""
+    return an.busiest_tickets(_tables(spark, location).journal, 0.001)
+
+
+def turnaround_unmatched(spark: SparkSession, location: str) -> DataFrame:
+    """Closed tickets the turnaround report loses, stored with their reason."""
+    rows = an.turnaround_unmatched(_tables(spark, location))
+    return storage.write_table(rows, storage.new_run_folder(spark, "turnaround_unmatched"))
+
+
+def journal_payload_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Role and forward entries without a usable target, stored with their reason."""
+    rows = jr.payload_quarantine(_tables(spark, location).journal)
+    return storage.write_table(rows, storage.new_run_folder(spark, "journal_payload_quarantine"))
+
+
+def ticket_scan(spark: SparkSession, location: str) -> DataFrame:
+    """Shape violations per table and check."""
+    return an.ticket_scan(_tables(spark, location))
+
+
+def calendar_install(spark: SparkSession, location: str) -> DataFrame:
+    """Store the 2010-2099 calendar (replacing any earlier copy) and read it back.
+
+    Ticket dates outside the calendar are counted into a coverage table beside it.
+    """
+    target = f"{storage.shared_root(spark)}/calendar"
+    cal = bt.calendar_series(spark, DEFAULT.calendar_start, DEFAULT.calendar_end)
+    stored = storage.write_table(cal, target)
+    t = _tables(spark, location).tickets.select("created_at", "closed_at")
+    storage.write_table(bt.calendar_coverage(t, DEFAULT.calendar_start, DEFAULT.calendar_end), f"{target}_coverage")
+    return stored

@@ -31,9 +31,22 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def utc_literal(value: dt.datetime | dt.date) -> Column:
-    """A ``TIMESTAMP`` literal for a UTC wall-clock value."""
-    return F.to_utc_timestamp(ntz_literal(value), F.lit("UTC"))
+def utc_literal(value: dt.datetime) -> Column:
+    """A ``TIMESTAMP`` literal for a UTC wall-clock value, whatever the session zone."""
+    return F.lit(value.replace(tzinfo=dt.timezone.utc))
+
+
+def utc_instant(ts: Column) -> Column:
+    """A UTC wall-clock ``TIMESTAMP_NTZ`` as a ``TIMESTAMP`` instant, independent of the session zone."""
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), seconds, F.lit("UTC")
+    )
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` (wall-clock timestamps), as a double."""
+    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
 def month_start(col: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics import config as codes
 from deskmetrics.config import DEFAULT, DeskConfig
-from deskmetrics.functions.columns import month_start, ntz_literal
+from deskmetrics.functions.columns import hours_between, month_start, ntz_literal
 from deskmetrics.operators import business_time as bt
 from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
@@ -27,12 +27,6 @@ from deskmetrics.plans import reports
 from deskmetrics.sources.tables import DeskTables
 
 
-def _hours_between(a, b):
-    return (F.unix_micros(F.to_utc_timestamp(b, F.lit("UTC"))) - F.unix_micros(F.to_utc_timestamp(a, F.lit("UTC")))) / F.lit(
-        3_600_000_000.0
-    )
-
-
 # --- backlogs ----------------------------------------------------------------------------
 
 
@@ -134,7 +128,7 @@ def escalation_details(tables: DeskTables, config: DeskConfig = DEFAULT) -> Data
         F.col("f.valid_from").alias("first_at"),
         F.col("x.role_id").alias("escalated_role"),
         F.col("x.valid_from").alias("escalated_at"),
-        _hours_between(F.col("f.valid_from"), F.col("x.valid_from")).alias("hours_to_escalation"),
+        hours_between(F.col("f.valid_from"), F.col("x.valid_from")).alias("hours_to_escalation"),
     )
 
 
@@ -246,7 +240,7 @@ def reopened_tickets(tables: DeskTables) -> DataFrame:
     ).where(F.col("n_closes") >= 2)
     return tables.tickets.select("id", "object_id").join(per, "object_id").select(
         "id", "n_closes", "first_close_at", "last_close_at",
-        _hours_between(F.col("first_close_at"), F.col("last_close_at")).alias("reopen_hours"),
+        hours_between(F.col("first_close_at"), F.col("last_close_at")).alias("reopen_hours"),
     )
 
 
@@ -290,7 +284,7 @@ def role_dwell_hours(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFr
     spells = seq.join(t, "object_id")
     until = F.coalesce(F.col("next_valid_from"), F.greatest(F.col("_end"), F.col("valid_from")))
     return spells.groupBy("object_id", "role_id").agg(
-        F.sum(_hours_between(F.col("valid_from"), until)).alias("hours"), F.count(F.lit(1)).alias("n_spells")
+        F.sum(hours_between(F.col("valid_from"), until)).alias("hours"), F.count(F.lit(1)).alias("n_spells")
     )
 
 

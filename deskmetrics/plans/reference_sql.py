@@ -234,7 +234,7 @@ att AS (
 SELECT object_id, "at", user_id, role_id FROM att WHERE rn = 1
 """
 
-RECENT_TICKETS = f"SELECT id, object_id, created_at FROM tickets WHERE created_at >= {_LOOKBACK}"
+RECENT_TICKETS = f"SELECT lower(id) AS id, lower(object_id) AS object_id, created_at FROM tickets WHERE created_at >= {_LOOKBACK}"
 
 REPORTABLE_TICKETS = """
 SELECT lower(id) AS id, lower(object_id) AS object_id,

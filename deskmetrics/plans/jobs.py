@@ -20,7 +20,7 @@ from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
 from deskmetrics.operators import scope as sc
 from deskmetrics.plans import analytics as an
-from deskmetrics.plans import exports, reports
+from deskmetrics.plans import exports, models, reports
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 
@@ -422,3 +422,16 @@ def calendar_install(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location).tickets.select("created_at", "closed_at")
     storage.write_table(bt.calendar_coverage(t, DEFAULT.calendar_start, DEFAULT.calendar_end), f"{target}_coverage")
     return stored
+
+
+# --- predictions -------------------------------------------------------------------------
+
+
+def escalation_risk_model(spark: SparkSession, location: str) -> DataFrame:
+    """Escalation risk from the first day of each ticket created for first level."""
+    return models.escalation_risk(_tables(spark, location))
+
+
+def turnaround_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Forecast working-hour turnaround of open tickets."""
+    return models.turnaround_forecast(_tables(spark, location))

@@ -240,10 +240,12 @@ def ticket_activities(spark: SparkSession, location: str) -> DataFrame:
     return exports.ticket_activities(_pages(spark, location))
 
 
+SNAPSHOT_COLUMNS = ["Id", "TicketNumber", "State", "State_Value", "LastChangeDate", "ClosedDate", "CreatedDate", "RefreshTimestampUTC"]
+
+
 def _snapshot_columns(df: DataFrame) -> DataFrame:
-    first = ["Id", "TicketNumber", "State", "State_Value", "LastChangeDate", "ClosedDate", "CreatedDate", "RefreshTimestampUTC"]
-    rest = [c for c in df.columns if c not in first]
-    return df.select(*[F.col(f"`{c}`") for c in first + rest])
+    rest = [c for c in df.columns if c not in SNAPSHOT_COLUMNS]
+    return df.select(*[F.col(f"`{c}`") for c in SNAPSHOT_COLUMNS + rest])
 
 
 def snapshot(spark: SparkSession, location: str) -> DataFrame:
@@ -252,9 +254,13 @@ def snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Merge all landed runs into the snapshot, store it in a new folder and read it back."""
+    """Merge all landed runs into the snapshot and store it (all typed columns) in a new folder.
+
+    Returns the stored snapshot's main columns; the other typed columns stay in the stored table.
+    """
     merged = snapshot(spark, location)
-    return storage.write_table(merged, storage.new_run_folder(spark, "ticket_snapshot"))
+    stored = storage.write_table(merged, storage.new_run_folder(spark, "ticket_snapshot"))
+    return stored.select(*SNAPSHOT_COLUMNS)
 
 
 def refresh_window(spark: SparkSession, location: str) -> DataFrame:

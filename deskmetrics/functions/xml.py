@@ -17,7 +17,7 @@ text is not a GUID gives null for that position only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import GUID_PATTERN
@@ -61,15 +61,46 @@ def _as_guid(text: Column) -> Column:
 
 
 def fragment_targets(payload: Column) -> tuple[Column, Column]:
-    """``(fragment_1, fragment_2)``: the first and second target GUIDs, lower-cased, or null.
+    """``(fragment_1, fragment_2)`` as column expressions: the first and second target GUIDs,
+    lower-cased, or null.
 
-    Only payloads mentioning ``fragmentId`` are parsed; every other payload has
-    no targets whatever its shape, so long e-mail bodies skip the XML parser.
+    Inside one ``select`` this is fine; when the targets feed several
+    expressions or a filter, use :func:`with_targets`, which parses each
+    payload exactly once.
     """
+    frags = _guarded_fragments(payload)
+    return _as_guid(F.try_element_at(frags, F.lit(1))), _as_guid(F.try_element_at(frags, F.lit(2)))
+
+
+def _guarded_fragments(payload: Column) -> Column:
     has_fragments = F.instr(payload, "fragmentId") > 0
     parsed = _parsed(payload)
-    frags = F.when(has_fragments & _well_formed(payload, parsed), _fragments(parsed))
-    return _as_guid(F.try_element_at(frags, F.lit(1))), _as_guid(F.try_element_at(frags, F.lit(2)))
+    return F.when(has_fragments & _well_formed(payload, parsed), _fragments(parsed))
+
+
+def with_targets(df: DataFrame, payload: str = "solution_params", first: str = "fragment_1", second: str = "fragment_2") -> DataFrame:
+    """``df`` plus the first and second target GUIDs of its payload column, parsing each payload once.
+
+    Only payloads that mention ``fragmentId`` and open with a ``<parameters``
+    root go to the XML parser; every other payload has no targets whatever
+    its shape, so long e-mail bodies skip the parser. The parse result is
+    held in its own projection: Catalyst does not copy a costly expression
+    that is used more than once into later expressions, and filters on the
+    targets cannot be pushed below the generator that emits them.
+    """
+    p = F.col(payload)
+    candidate = (F.instr(p, "fragmentId") > 0) & p.rlike(_ROOT_PATTERN)
+    parsed = df.withColumn("_xml", F.when(candidate, _parsed(p)))
+    listed = parsed.withColumn(
+        "_frags", F.when(F.col("_xml").isNotNull() & F.col("_xml")["_corrupt_record"].isNull(), _fragments(F.col("_xml")))
+    ).drop("_xml")
+    first_text = F.try_element_at(F.col("_frags"), F.lit(1))
+    second_text = F.try_element_at(F.col("_frags"), F.lit(2))
+    targets = F.struct(_as_guid(first_text).alias(first), _as_guid(second_text).alias(second))
+    # The targets leave through a one-row generator: filters on them stay above it
+    # instead of being pushed down with a copy of the parser.
+    keep = [F.col(c) for c in listed.columns if c != "_frags"]
+    return listed.select(*keep, F.inline(F.array(targets)))
 
 
 def fragment_array(payload: Column) -> Column:

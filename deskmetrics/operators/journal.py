@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from deskmetrics import config as codes
 from deskmetrics.config import DEFAULT, DeskConfig
-from deskmetrics.functions.xml import fragment_targets, payload_problem
+from deskmetrics.functions.xml import payload_problem, with_targets
 from deskmetrics.operators.scope import is_reportable, recent_rows
 
 
 def journal_targets(journal: DataFrame) -> DataFrame:
     """Journal rows plus ``fragment_1`` and ``fragment_2``; bad XML gives nulls and keeps the row."""
-    f1, f2 = fragment_targets(F.col("solution_params"))
-    return journal.withColumn("fragment_1", f1).withColumn("fragment_2", f2)
+    return with_targets(journal)
 
 
 def role_events(journal: DataFrame) -> DataFrame:
@@ -31,9 +30,10 @@ def role_events(journal: DataFrame) -> DataFrame:
     events = journal.where(F.col("action").isin(*codes.ROLE_EVENT_ACTIONS)).select(
         "object_id", "created_at", "action", "solution_params"
     )
-    f1, f2 = fragment_targets(F.col("solution_params"))
-    role = F.when(F.col("action").isin(*codes.ROLE_FROM_SECOND_FRAGMENT), f2).otherwise(f1)
-    return events.select("object_id", F.col("created_at").alias("valid_from"), role.alias("role_id"))
+    role = F.when(F.col("action").isin(*codes.ROLE_FROM_SECOND_FRAGMENT), F.col("fragment_2")).otherwise(
+        F.col("fragment_1")
+    )
+    return with_targets(events).select("object_id", F.col("created_at").alias("valid_from"), role.alias("role_id"))
 
 
 def role_assignments(journal: DataFrame) -> DataFrame:
@@ -51,13 +51,12 @@ def ticket_participants(journal: DataFrame) -> DataFrame:
     acts = journal.where(
         F.col("action").isin(*codes.PARTICIPANT_CREATOR_ACTIONS, codes.FORWARD_TO_USER, codes.FORWARD_TO_ROLE_AND_USER)
     ).select("object_id", "action", "creator", "solution_params")
-    f1, f2 = fragment_targets(F.col("solution_params"))
     user = (
-        F.when(F.col("action") == codes.FORWARD_TO_USER, f1)
-        .when(F.col("action") == codes.FORWARD_TO_ROLE_AND_USER, f2)
+        F.when(F.col("action") == codes.FORWARD_TO_USER, F.col("fragment_1"))
+        .when(F.col("action") == codes.FORWARD_TO_ROLE_AND_USER, F.col("fragment_2"))
         .otherwise(F.col("creator"))
     )
-    return acts.select("object_id", user.alias("user_id")).distinct()
+    return with_targets(acts).select("object_id", user.alias("user_id")).distinct()
 
 
 def participant_counts(participants: DataFrame) -> DataFrame:

@@ -35,8 +35,10 @@ def open_backlog_daily(tables: DeskTables, start: dt.date, end: dt.date) -> Data
 
     A ticket is open from its creation day until the day before its closure
     day; each contributes +1 and -1 to a per-day delta, and a running sum over
-    the days gives the backlog. Tickets closed before they were created count
-    as created and closed but are never open.
+    the days gives the backlog, starting from the sum of all earlier deltas
+    (a scalar subquery). Tickets closed before they were created count as
+    created and closed but are never open. The running sum is one ordered
+    window over the requested days only.
     """
     t = tables.tickets.select(F.to_date("created_at").alias("c"), F.to_date("closed_at").alias("x"), "created_at", "closed_at")
     forward = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at"))
@@ -50,22 +52,17 @@ def open_backlog_daily(tables: DeskTables, start: dt.date, end: dt.date) -> Data
             )
         ).alias("e")
     ).where(F.col("e.date").isNotNull()).groupBy(F.col("e.date").alias("date")).agg(F.sum("e.d").alias("delta"))
-    before = deltas.where(F.col("date") < F.lit(start)).agg(F.coalesce(F.sum("delta"), F.lit(0)).alias("opening"))
+    opening = deltas.where(F.col("date") < F.lit(start)).select(F.coalesce(F.sum("delta"), F.lit(0))).scalar()
     days = bt.calendar_from_bounds(
         deltas.sparkSession.range(1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
     ).select("date")
-    series = (
-        days.join(deltas, "date", "left")
-        .join(created, "date", "left")
-        .join(closed, "date", "left")
-        .join(before, how="left")
-    )
+    series = days.join(deltas, "date", "left").join(created, "date", "left").join(closed, "date", "left")
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.select(
         "date",
         F.coalesce("created", F.lit(0)).cast("bigint").alias("created"),
         F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
-        (F.col("opening") + F.sum(F.coalesce("delta", F.lit(0))).over(running)).cast("bigint").alias("open_at_end"),
+        (opening + F.sum(F.coalesce("delta", F.lit(0))).over(running)).cast("bigint").alias("open_at_end"),
     )
 
 

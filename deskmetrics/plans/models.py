@@ -156,8 +156,7 @@ def turnaround_forecast(tables: DeskTables, config: DeskConfig = DEFAULT, accura
     for name, keys in levels:
         stats = done.groupBy(*keys).agg(med.alias(f"m_{name}"), F.count(F.lit(1)).alias(f"n_{name}"))
         out = out.join(stats, keys, "left")
-    overall = done.agg(med.alias("m_all"), F.count(F.lit(1)).alias("n_all"))
-    out = out.join(overall, how="left")
+    out = out.withColumn("m_all", done.select(med).scalar()).withColumn("n_all", done.select(F.count(F.lit(1))).scalar())
     names = [n for n, _ in levels] + ["all"]
     forecast = F.coalesce(*[F.col(f"m_{n}") for n in names])
     basis = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.lit(n)) for n in names])

@@ -36,12 +36,17 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def page_status(pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``n_elements`` (null when failed) and a ``failed`` / ``empty`` flag."""
-    n = F.size(parsed_elements(F.col("body")))
-    return pages.dropDuplicates(["batch_id", "page"]).select(
-        "*",
-        F.when(F.col("body").isNull(), F.lit(None).cast("int")).otherwise(F.when(n >= 0, n)).alias("n_elements"),
-    ).withColumn("failed", F.col("n_elements").isNull()).withColumn("empty", F.col("n_elements") == 0)
+    """Distinct pages with ``n_elements`` (null when failed) and a ``failed`` / ``empty`` flag.
+
+    The element count comes from ``json_array_length``, which validates the
+    body without building its elements; only kept pages are fully parsed later.
+    """
+    return (
+        pages.dropDuplicates(["batch_id", "page"])
+        .withColumn("n_elements", F.json_array_length(F.col("body")))
+        .withColumn("failed", F.col("n_elements").isNull())
+        .withColumn("empty", F.col("n_elements") == 0)
+    )
 
 
 def stop_pages(status: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from deskmetrics import storage
+from deskmetrics.operators import journal as jr
 from deskmetrics.plans import exports, reports
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
@@ -83,3 +84,26 @@ def test_refresh_stream_equals_merge_over_all_runs(spark, data_dir):
     assert rows(got, *cols) == rows(want, *cols)
     audits = spark.read.parquet(f"{run}/load_audit")
     assert rows(audits.select("batch_id").distinct()) == rows(pg.load_audit(read_raw(spark, src, "api_pages")).select("batch_id"))
+
+
+def test_current_role_and_single_contact_streams_equal_batch(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    tables = DeskTables(spark, src)
+    run = storage.new_run_folder(spark, "test_small_streams")
+    landing = f"{run}/landing"
+    os.makedirs(landing)
+    pieces = list(_land(os.path.join(src, "journal.parquet"), landing, 3))
+    for i, piece in pieces:
+        pq.write_table(piece, f"{landing}/journal-{i}.parquet")
+        stream = sj.landed_stream(spark, landing, "journal")
+        sj._run(stream, lambda b, e: sj.fold_current_roles(b, f"{run}/current_role", e), f"{run}/ck_roles")
+        stream = sj.landed_stream(spark, landing, "journal")
+        sj._run(stream, lambda b, e: sj.fold_single_contact(b, tables, f"{run}/sc", e), f"{run}/ck_sc")
+    roles = sj.read_or_empty(spark, f"{run}/current_role", sj.CURRENT_ROLE_SCHEMA)
+    timeline = jr.role_timeline(tables.journal)
+    want_roles = timeline.groupBy("object_id").agg(F.max(F.struct("valid_from", "role_id")).alias("b")).select(
+        "object_id", F.col("b.role_id").alias("role_id"), F.col("b.valid_from").alias("since")
+    )
+    assert rows(roles) == rows(want_roles)
+    flags = sj.read_or_empty(spark, f"{run}/sc/flags", sj.FLAGS_SCHEMA)
+    assert rows(flags, "id", "is_closed", "is_single_contact_resolution") == rows(reports.single_contact_resolution(tables))

@@ -27,7 +27,9 @@ def role_events(journal: DataFrame) -> DataFrame:
     Creation (1, 19) and forwards (3, 30) name the role in the first fragment,
     a role change (74) names the new role in the second. Null roles stay.
     """
-    events = journal.where(F.col("action").isin(*codes.ROLE_EVENT_ACTIONS)).select(
+    # object_id is never null; stating it keeps this subtree identical to the one a join
+    # infers, so Spark reuses one shuffle (and one XML parse) for both.
+    events = journal.where(F.col("action").isin(*codes.ROLE_EVENT_ACTIONS) & F.col("object_id").isNotNull()).select(
         "object_id", "created_at", "action", "solution_params"
     )
     role = F.when(F.col("action").isin(*codes.ROLE_FROM_SECOND_FRAGMENT), F.col("fragment_2")).otherwise(

@@ -56,6 +56,13 @@ class DeskConfig:
     ``as_of`` stands for "now" in every report; it is a UTC wall-clock time.
     ``lookback_years`` bounds ticket creation (or journal time for agent
     activity) from below, with no upper bound.
+
+    ``ignore_null_defaults``: a null default role normally makes the "not a
+    default role" test unknown (SQL ``NOT IN``), which hides every
+    non-first-level role; set it to drop null defaults first.
+    ``wrap_midnight``: slot ends are taken modulo a day, so an end of 1440
+    becomes 00:00 (and such a window counts negative time); set it to False to
+    keep 1440 as the end of the day.
     """
 
     as_of: dt.datetime = DEFAULT_AS_OF
@@ -65,6 +72,8 @@ class DeskConfig:
     closed_state: int = CLOSED_STATE
     first_level_role_type: int = FIRST_LEVEL_ROLE_TYPE
     interaction_actions: tuple[int, ...] = field(default=INTERACTION_ACTIONS)
+    ignore_null_defaults: bool = False
+    wrap_midnight: bool = True
 
     def lookback_start(self) -> dt.datetime:
         """``as_of`` minus whole calendar years; 29 February becomes 28 February."""

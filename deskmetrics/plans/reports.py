@@ -81,7 +81,13 @@ def active_agents(tables: DeskTables, config: DeskConfig = DEFAULT, mode: str =
 
 def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Distinct role events that count for first-level analysis, with ``is_first_level``."""
-    return rl.relevant_roles(jr.role_assignments(tables.journal), tables.support_roles, tables.desk_config, config)
+    return rl.relevant_roles(
+        jr.role_assignments(tables.journal),
+        tables.support_roles,
+        tables.desk_config,
+        config,
+        ignore_null_defaults=config.ignore_null_defaults,
+    )
 
 
 def first_level_resolution(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
@@ -123,14 +129,16 @@ def first_level_flags_by_ticket(tables: DeskTables, config: DeskConfig = DEFAULT
     )
 
 
-def resolution_rates(flags: DataFrame) -> DataFrame:
-    """Rates per month of ticket creation from rows carrying ``created_at`` and the three flags.
+def resolution_rates(flags: DataFrame, by: list | None = None) -> DataFrame:
+    """Rates per group of first-level flag rows; by default per month of ticket creation
+    (the rows must then carry ``created_at``).
 
-    Both rates divide by the tickets created for first level and are null when
-    there are none.
+    ``by`` takes column names or expressions to group by instead. Both rates
+    divide by the tickets created for first level and are null when there are none.
     """
     n_fls = F.sum("is_created_for_fls")
-    return flags.groupBy(month_start(F.col("created_at")).alias("month")).agg(
+    keys = by if by is not None else [month_start(F.col("created_at")).alias("month")]
+    return flags.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_tickets"),
         n_fls.cast("bigint").alias("n_created_for_fls"),
         F.try_divide(F.sum("is_fls_resolution").cast("double"), n_fls.cast("double")).alias("resolution_rate"),
@@ -167,7 +175,7 @@ def turnaround_days(tables: DeskTables, config: DeskConfig = DEFAULT, end_times:
         end_col = "end_at"
     local = bt.local_ticket_times(tickets, profiles, config, end_col=end_col)
     days = bt.ticket_days(local, config.calendar_start, config.calendar_end)
-    hours = bt.working_hours(tables.time_profiles, tables.working_slots)
+    hours = bt.working_hours(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight)
     return bt.daily_working_span(bt.scheduled_days(days, hours))
 
 

@@ -151,3 +151,20 @@ def test_active_agents_cases(spark):
     assert _agents(spark, a4, R1, "current") == [(U1, R1, 1)]
     assert _agents(spark, a4, None, "current") == []
     assert _agents(spark, a4, None, "timeline") == [(U1, R1, 1)]
+
+
+def test_ignoring_null_defaults_brings_escalations_back(spark):
+    from deskmetrics.config import DeskConfig
+
+    t = _fls(spark, [L1, L2], config_rows=[(D, None, LD)])
+    strict = rows(reports.first_level_resolution(t))
+    lenient = rows(reports.first_level_resolution(t, DeskConfig(ignore_null_defaults=True)))
+    assert strict == [(g("te"), 1, 1, 1, 0)]
+    assert lenient == [(g("te"), 1, 1, 0, 1)]
+
+
+def test_resolution_rates_by_other_keys(spark):
+    t = _fls(spark, [L1])
+    flags = reports.first_level_flags_by_ticket(t)
+    got = rows(reports.resolution_rates(flags, by=["is_closed"]))
+    assert got == [(1, 1, 1, 1.0, 0.0)]

@@ -57,3 +57,21 @@ def test_end_of_day_1440_wraps_to_midnight(spark):
     slots = [(PROFILE_OBJ, d, 480, 1440) for d in range(1, 6)]
     got = run(spark, [("t10", (2024, 1, 8, 9, 0, 0), (2024, 1, 10, 10, 0, 0))], slots)
     assert got == {g("tt10"): (Decimal("-16.00"), 3)}
+
+
+def test_end_of_day_kept_when_not_wrapping(spark):
+    from deskmetrics.config import DeskConfig
+
+    slots = [(PROFILE_OBJ, d, 480, 1440) for d in range(1, 6)]
+    t = tables(
+        spark,
+        tickets=[ticket("t10", created=utc(2024, 1, 8, 9, 0, 0), closed=utc(2024, 1, 10, 10, 0, 0), sla=SLA, priority=1)],
+        slas=[(SLA, SLA_OBJ, "gold")],
+        sla_levels=[(SLA_OBJ, 1, PROFILE)],
+        time_profiles=[(PROFILE, PROFILE_OBJ, 110, "office hours")],
+        time_zones=[(110, "W. Europe Standard Time", "Europe/Berlin")],
+        working_slots=slots,
+    )
+    got = rows(reports.ticket_turnaround(t, DeskConfig(wrap_midnight=False)), "net_hours", "net_days")
+    # 15 h on the first day, 16 h on the second, 2 h on the last.
+    assert got == [(Decimal("33.00"), 3)]

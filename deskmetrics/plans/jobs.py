@@ -434,8 +434,14 @@ def calendar_install(spark: SparkSession, location: str) -> DataFrame:
 
 
 def escalation_risk_model(spark: SparkSession, location: str) -> DataFrame:
-    """Escalation risk from the first day of each ticket created for first level."""
-    return models.escalation_risk(_tables(spark, location))
+    """Escalation risk from the first day of each ticket created for first level.
+
+    The features are stored once in the shared folder and the model trains
+    and scores from that copy, so the journal is parsed once.
+    """
+    feats = models.first_day_features(_tables(spark, location))
+    stored = storage.write_table(feats, storage.new_run_folder(spark, "escalation_features"))
+    return models.escalation_risk(stored)
 
 
 def turnaround_forecast(spark: SparkSession, location: str) -> DataFrame:

@@ -91,20 +91,21 @@ def first_day_features(tables: DeskTables, config: DeskConfig = DEFAULT) -> Data
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def escalation_risk(tables: DeskTables, config: DeskConfig = DEFAULT, holdout_share: float = 0.2) -> DataFrame:
-    """``(id, created_at, split, label, risk)`` for every ticket created for first level.
+def escalation_risk(feats: DataFrame, holdout_share: float = 0.2) -> DataFrame:
+    """``(id, created_at, split, label, risk)`` for every row of :func:`first_day_features`.
 
     Tickets created before the ``1 - holdout_share`` quantile of creation times
     train the model (``split = 'train'``); later ones are held out (``'test'``).
+    Training reads ``feats`` several times, so pass a stored table (as the
+    job does) rather than the lazy feature plan.
     """
-    feats = first_day_features(tables, config)
     cut = feats.select(F.percentile_approx("created_at", 1.0 - holdout_share, 10000)).first()[0]
     split = F.when(F.col("created_at") < F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
     feats = feats.withColumn("split", split)

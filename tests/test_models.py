@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from deskmetrics import storage
 from deskmetrics.plans import models
 from deskmetrics.sources.tables import DeskTables
 from tests.builders import g, rows, tables, ticket
@@ -11,7 +12,8 @@ SLA, SLA_OBJ, PROFILE, PROFILE_OBJ = g("sla"), g("slaobj"), g("prof"), g("profob
 
 
 def test_escalation_model_beats_chance_on_later_tickets(spark, data_dir):
-    scores = models.escalation_risk(DeskTables(spark, os.path.join(data_dir, "sf0.01")))
+    feats = models.first_day_features(DeskTables(spark, os.path.join(data_dir, "sf0.01")))
+    scores = models.escalation_risk(storage.write_table(feats, storage.new_run_folder(spark, "test_features")))
     splits = dict(rows(scores.groupBy("split").count()))
     assert splits.get("train", 0) > splits.get("test", 0) > 0
     auc = models.held_out_auc(scores)

@@ -878,6 +878,34 @@ SELECT lower(object_id) AS object_id, count(*) AS approx_count FROM journal
 GROUP BY 1 HAVING count(*) > 0.001 * (SELECT count(*) FROM journal)
 """
 
+
+JOURNAL_PAYLOAD_QUARANTINE = f"""
+WITH q0 AS (
+  SELECT lower(id) AS id, any_value(lower(object_id)) AS object_id, any_value(action) AS action,
+         any_value(solution_params) AS p
+  FROM journal WHERE action IN (1, 19, 3, 30, 74, 2) GROUP BY lower(id)
+),
+q1 AS (
+  SELECT *,
+    p IS NOT NULL AND regexp_matches(p, '^\\s*(<\\?xml[^>]*\\?>)?\\s*<parameters[\\s/>]')
+      AND (regexp_matches(p, '</parameters>\\s*$') OR regexp_matches(p, '^\\s*(<\\?xml[^>]*\\?>)?\\s*<parameters\\s*/>\\s*$'))
+      AS well_formed,
+    regexp_extract_all(coalesce(p, ''), '<fragmentId>([^<]*)</fragmentId>', 1) AS frags,
+    action IN (1, 19, 3, 2, 30) AS needs_first, action IN (74, 30) AS needs_second
+  FROM q0
+),
+q2 AS (
+  SELECT id, object_id, action,
+    CASE WHEN p IS NULL OR trim(p) = '' THEN 'null_payload'
+         WHEN NOT well_formed THEN 'malformed'
+         WHEN (needs_first AND frags[1] IS NULL) OR (needs_second AND frags[2] IS NULL) THEN 'missing_target'
+         WHEN (needs_first AND NOT regexp_matches(trim(frags[1]), {_GUID}))
+           OR (needs_second AND NOT regexp_matches(trim(frags[2]), {_GUID})) THEN 'not_guid' END AS reason
+  FROM q1
+)
+SELECT id, object_id, action, reason FROM q2 WHERE reason IS NOT NULL
+"""
+
 BY_NAME: dict[str, str] = {
     "journal_targets": JOURNAL_TARGETS,
     "role_assignments": ROLE_ASSIGNMENTS,
@@ -940,4 +968,5 @@ BY_NAME: dict[str, str] = {
     "refresh_replay": REFRESH_REPLAY,
     "export_reconciliation": EXPORT_RECONCILIATION,
     "busiest_tickets_approx": BUSIEST_TICKETS_APPROX,
+    "journal_payload_quarantine": JOURNAL_PAYLOAD_QUARANTINE,
 }

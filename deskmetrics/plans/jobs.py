@@ -236,8 +236,9 @@ def load_audit(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ticket_activities(spark: SparkSession, location: str) -> DataFrame:
-    """Typed ticket-activity rows of every export run."""
-    return exports.ticket_activities(_pages(spark, location))
+    """Typed ticket-activity rows of every export run; undeclared fields pass through as text."""
+    pages = _pages(spark, location)
+    return exports.ticket_activities(pages, exports.undeclared_fields(pages))
 
 
 SNAPSHOT_COLUMNS = ["Id", "TicketNumber", "State", "State_Value", "LastChangeDate", "ClosedDate", "CreatedDate", "RefreshTimestampUTC"]
@@ -249,8 +250,10 @@ def _snapshot_columns(df: DataFrame) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, location: str) -> DataFrame:
-    """The merged ticket-activity snapshot over all landed runs (not stored)."""
-    return _snapshot_columns(exports.merge_snapshot(exports.ticket_activities(_pages(spark, location))))
+    """The merged ticket-activity snapshot over all landed runs (not stored), undeclared fields kept."""
+    pages = _pages(spark, location)
+    typed = exports.ticket_activities(pages, exports.undeclared_fields(pages))
+    return _snapshot_columns(exports.merge_snapshot(typed))
 
 
 def refresh_merge(spark: SparkSession, location: str) -> DataFrame:

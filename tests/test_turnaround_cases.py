@@ -75,3 +75,19 @@ def test_end_of_day_kept_when_not_wrapping(spark):
     got = rows(reports.ticket_turnaround(t, DeskConfig(wrap_midnight=False)), "net_hours", "net_days")
     # 15 h on the first day, 16 h on the second, 2 h on the last.
     assert got == [(Decimal("33.00"), 3)]
+
+
+def test_matched_zone_without_iana_id_fails_the_job(spark):
+    import pytest
+
+    t = tables(
+        spark,
+        tickets=[ticket("z", created=utc(2024, 1, 8, 9, 0, 0), closed=utc(2024, 1, 8, 10, 0, 0), sla=SLA, priority=1)],
+        slas=[(SLA, SLA_OBJ, "gold")],
+        sla_levels=[(SLA_OBJ, 1, PROFILE)],
+        time_profiles=[(PROFILE, PROFILE_OBJ, 999, "unmapped")],
+        time_zones=[(999, "Somewhere Standard Time", None)],
+        working_slots=[(PROFILE_OBJ, 1, 480, 1020)],
+    )
+    with pytest.raises(Exception, match="no IANA zone id"):
+        reports.ticket_turnaround(t).collect()

@@ -11,35 +11,38 @@ from deskmetrics.plans import exports, reports
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 from deskmetrics.streaming import jobs as sj
+from deskmetrics.streaming.changelog import read_log
 from tests.builders import rows
 
 
-def _land(table, folder, parts):
-    """Split a table into ``parts`` files in landing order (later files hold older rows too)."""
+def _pieces(table, parts):
+    """A table cut into ``parts`` consecutive slices, landed one after another."""
     data = pq.read_table(table)
     n = data.num_rows
     cuts = [round(i * n / parts) for i in range(parts + 1)]
-    for i in range(parts):
-        piece = data.slice(cuts[i], cuts[i + 1] - cuts[i])
-        yield i, piece
+    return [data.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(parts)]
+
+
+def _landing(spark, name):
+    run = storage.new_run_folder(spark, name)
+    os.makedirs(f"{run}/landing")
+    return run, f"{run}/landing"
 
 
 def test_journal_ingest_resumes_and_drops_repeats(spark, data_dir):
     src = os.path.join(data_dir, "odd")
-    run = storage.new_run_folder(spark, "test_ingest")
-    landing = f"{run}/landing"
-    os.makedirs(landing)
-    pieces = list(_land(os.path.join(src, "journal.parquet"), landing, 3))
+    run, landing = _landing(spark, "test_ingest")
+    pieces = _pieces(os.path.join(src, "journal.parquet"), 3)
     target, ckpt = f"{run}/journal", f"{run}/checkpoint"
-    pq.write_table(pieces[0][1], f"{landing}/journal-0.parquet")
+    pq.write_table(pieces[0], f"{landing}/journal-0.parquet")
     sj.ingest_journal(sj.landed_stream(spark, landing, "journal"), target, ckpt)
-    first = spark.read.parquet(target).count()
-    for i, piece in pieces[1:]:
+    first = read_log(spark, target, "id STRING").count()
+    for i, piece in enumerate(pieces[1:], start=1):
         pq.write_table(piece, f"{landing}/journal-{i}.parquet")
     # A replay: the first file lands again under a new name.
-    pq.write_table(pieces[0][1], f"{landing}/journal-9.parquet")
+    pq.write_table(pieces[0], f"{landing}/journal-9.parquet")
     sj.ingest_journal(sj.landed_stream(spark, landing, "journal"), target, ckpt)
-    stored = spark.read.parquet(target)
+    stored = read_log(spark, target, "id STRING")
     expected = read_raw(spark, src, "journal").select(F.lower("id")).distinct().count()
     assert first > 0
     assert stored.count() == stored.select("id").distinct().count() == expected
@@ -47,29 +50,37 @@ def test_journal_ingest_resumes_and_drops_repeats(spark, data_dir):
 
 def test_active_agents_stream_equals_timeline_report(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
-    run = storage.new_run_folder(spark, "test_agents")
-    landing = f"{run}/landing"
-    os.makedirs(landing)
+    run, landing = _landing(spark, "test_agents")
     tables = DeskTables(spark, src)
-    ckpt = f"{run}/checkpoint"
-    for i, piece in _land(os.path.join(src, "journal.parquet"), landing, 2):
+    for i, piece in enumerate(_pieces(os.path.join(src, "journal.parquet"), 3)):
         pq.write_table(piece, f"{landing}/journal-{i}.parquet")
-        sj._run(
-            sj.landed_stream(spark, landing, "journal"),
-            lambda b, e: sj.fold_active_agents(b, tables, run, e),
-            ckpt,
-        )
-    contrib = sj.read_or_empty(spark, f"{run}/contributions", sj.CONTRIB_SCHEMA)
-    got = contrib.groupBy("date", "user_id", "role_id").agg(F.sum("journal_interactions").alias("n"))
+        sj.track_active_agents(sj.landed_stream(spark, landing, "journal"), tables, run, f"{run}/checkpoint")
+    got = sj.active_agent_counts(spark, run)
     want = reports.active_agents(tables, mode="timeline")
     assert rows(got) == rows(want)
 
 
+def test_current_role_and_single_contact_streams_equal_batch(spark, data_dir):
+    src = os.path.join(data_dir, "odd")
+    tables = DeskTables(spark, src)
+    run, landing = _landing(spark, "test_small_streams")
+    pieces = _pieces(os.path.join(src, "journal.parquet"), 3)
+    for i, piece in enumerate(pieces + pieces[:1]):
+        pq.write_table(piece, f"{landing}/journal-{i}.parquet")
+        sj.track_current_roles(sj.landed_stream(spark, landing, "journal"), f"{run}/roles", f"{run}/ck_roles")
+        sj.track_single_contact(sj.landed_stream(spark, landing, "journal"), tables, f"{run}/sc", f"{run}/ck_sc")
+    timeline = jr.role_timeline(tables.journal)
+    want_roles = timeline.groupBy("object_id").agg(F.max(F.struct("valid_from", "role_id")).alias("b")).select(
+        "object_id", F.col("b.role_id").alias("role_id"), F.col("b.valid_from").alias("since")
+    )
+    assert rows(sj.current_roles(spark, f"{run}/roles")) == rows(want_roles)
+    flags = sj.single_contact_flags(spark, f"{run}/sc")
+    assert rows(flags, "id", "is_closed", "is_single_contact_resolution") == rows(reports.single_contact_resolution(tables))
+
+
 def test_refresh_stream_equals_merge_over_all_runs(spark, data_dir):
     src = os.path.join(data_dir, "sf0.01")
-    run = storage.new_run_folder(spark, "test_refresh")
-    landing = f"{run}/landing"
-    os.makedirs(landing)
+    run, landing = _landing(spark, "test_refresh")
     data = pq.read_table(os.path.join(src, "api_pages.parquet"))
     batches = sorted(set(data.column("batch_id").to_pylist()), reverse=True)
     for i, b in enumerate(batches):
@@ -84,26 +95,3 @@ def test_refresh_stream_equals_merge_over_all_runs(spark, data_dir):
     assert rows(got, *cols) == rows(want, *cols)
     audits = spark.read.parquet(f"{run}/load_audit")
     assert rows(audits.select("batch_id").distinct()) == rows(pg.load_audit(read_raw(spark, src, "api_pages")).select("batch_id"))
-
-
-def test_current_role_and_single_contact_streams_equal_batch(spark, data_dir):
-    src = os.path.join(data_dir, "odd")
-    tables = DeskTables(spark, src)
-    run = storage.new_run_folder(spark, "test_small_streams")
-    landing = f"{run}/landing"
-    os.makedirs(landing)
-    pieces = list(_land(os.path.join(src, "journal.parquet"), landing, 3))
-    for i, piece in pieces:
-        pq.write_table(piece, f"{landing}/journal-{i}.parquet")
-        stream = sj.landed_stream(spark, landing, "journal")
-        sj._run(stream, lambda b, e: sj.fold_current_roles(b, f"{run}/current_role", e), f"{run}/ck_roles")
-        stream = sj.landed_stream(spark, landing, "journal")
-        sj._run(stream, lambda b, e: sj.fold_single_contact(b, tables, f"{run}/sc", e), f"{run}/ck_sc")
-    roles = sj.read_or_empty(spark, f"{run}/current_role", sj.CURRENT_ROLE_SCHEMA)
-    timeline = jr.role_timeline(tables.journal)
-    want_roles = timeline.groupBy("object_id").agg(F.max(F.struct("valid_from", "role_id")).alias("b")).select(
-        "object_id", F.col("b.role_id").alias("role_id"), F.col("b.valid_from").alias("since")
-    )
-    assert rows(roles) == rows(want_roles)
-    flags = sj.read_or_empty(spark, f"{run}/sc/flags", sj.FLAGS_SCHEMA)
-    assert rows(flags, "id", "is_closed", "is_single_contact_resolution") == rows(reports.single_contact_resolution(tables))

@@ -1,10 +1,10 @@
 """Previous and next event of each row within its key, in time order.
 
 A window ``partitionBy(key).orderBy(time)`` sends a whole key to one task.
-Here rows are ordered inside ``(key, day)`` buckets, and the neighbour across
+Here rows are ordered inside ``(key, hour)`` buckets, and the neighbour across
 a bucket edge comes from the key's bucket summaries (first and last event of
-each day), ordered by a window whose size is the key's number of active
-days, not its number of rows.
+each hour), ordered by a window whose size is the key's number of active
+hours, not its number of rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Bucket width of the in-bucket ordering (see the as-of join for the trade-off).
+BUCKET = "hour"
 _B = "_seq_bucket"
 
 
@@ -22,7 +24,7 @@ def neighbours(df: DataFrame, keys: list[str], time: str, tiebreak: str, carry:
     identify a row within the key. Missing neighbours are null.
     """
     fields = [time, tiebreak] + [c for c in carry if c not in (time, tiebreak)]
-    rows = df.withColumn(_B, F.to_date(F.col(time)))
+    rows = df.withColumn(_B, F.date_trunc(BUCKET, F.col(time)))
     in_bucket = Window.partitionBy(*keys, _B).orderBy(time, tiebreak)
     local = rows.select(
         "*",

@@ -103,12 +103,6 @@ def with_targets(df: DataFrame, payload: str = "solution_params", first: str = "
     return listed.select(*keep, F.inline(F.array(targets)))
 
 
-def fragment_array(payload: Column) -> Column:
-    """Every fragmentId text of a well-formed payload, in document order; null when malformed."""
-    parsed = _parsed(payload)
-    return F.when(_well_formed(payload, parsed), _fragments(parsed))
-
-
 def payload_problem(payload: Column, needs_first: Column, needs_second: Column) -> Column:
     """Why a payload yields no usable target: the first applicable of
     ``null_payload``, ``malformed``, ``missing_target`` and ``not_guid``; null when usable.

@@ -37,9 +37,3 @@ def commit_version(df: DataFrame, base: str, version: int) -> None:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(f"{base}/version={version}")
     spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(_manifest(base))
-
-
-def read_or_empty(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest version, or an empty table of ``schema``."""
-    found = latest_version(spark, base, before)
-    return found if found is not None else spark.createDataFrame([], schema)

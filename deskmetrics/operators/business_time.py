@@ -202,3 +202,68 @@ def daily_working_span(scheduled: DataFrame) -> DataFrame:
 def hours_decimal(total_minutes: Column) -> Column:
     """Minutes as hours in ``DECIMAL(10,2)``, rounded half up."""
     return (total_minutes.cast("decimal(20,0)") / F.lit(60).cast("decimal(20,0)")).cast("decimal(10,2)")
+
+
+def weekly_windows(hours: DataFrame) -> DataFrame:
+    """One row per profile: arrays ``from_by_day`` and ``until_by_day`` indexed by weekday 1-7
+    (null where the weekday has no window)."""
+    grouped = hours.groupBy("profile_object_id").agg(
+        *[F.max(F.when(F.col("weekday") == k, F.col("from_min"))).alias(f"_f{k}") for k in range(1, 8)],
+        *[F.max(F.when(F.col("weekday") == k, F.col("until_min"))).alias(f"_u{k}") for k in range(1, 8)],
+    )
+    return grouped.select(
+        "profile_object_id",
+        F.array(*[F.col(f"_f{k}") for k in range(1, 8)]).alias("from_by_day"),
+        F.array(*[F.col(f"_u{k}") for k in range(1, 8)]).alias("until_by_day"),
+    )
+
+
+def _day_span(d: Column, f: Column, u: Column, s: Column, e: Column, d0: Column, d1: Column) -> tuple[Column, Column]:
+    """Minutes worked on date ``d`` with window ``[f, u]`` (null when no window), and 1 if it has one."""
+    f, u = f.cast("double"), u.cast("double")
+    start = F.when(d == d0, F.when(f > s, f).when(u < s, u).otherwise(s)).otherwise(f)
+    end = F.when(d == d1, F.when(u < e, u).when(f > e, f).otherwise(e)).otherwise(u)
+    has = f.isNotNull() & u.isNotNull()
+    return F.when(has, F.floor(end) - F.floor(start)).otherwise(F.lit(0)), has.cast("int")
+
+
+def working_time(
+    local_times: DataFrame, windows: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """Per ticket and profile: working ``minutes`` and ``days`` from local start to local end.
+
+    The same rules as :func:`daily_working_span` summed over the days, without
+    generating the days: only the first and last day depend on the ticket's
+    times, and every day between contributes its weekday's whole window, so
+    those are counted per weekday. A ticket open for years costs one row, not
+    one per day. Rows whose dates give no day within the calendar drop out.
+    """
+    d0, d1 = F.to_date("start_local"), F.to_date("end_local")
+    lo, hi = F.greatest(d0, F.lit(start)), F.least(d1, F.lit(end))
+    s, e = time_of_day_minutes(F.col("start_local")), time_of_day_minutes(F.col("end_local"))
+    rows = local_times.join(windows, "profile_object_id", "left").where(lo <= hi)
+
+    def window(d: Column, arr: str) -> Column:
+        return F.try_element_at(F.col(arr), iso_weekday(d))
+
+    lo_min, lo_has = _day_span(lo, window(lo, "from_by_day"), window(lo, "until_by_day"), s, e, d0, d1)
+    hi_min, hi_has = _day_span(hi, window(hi, "from_by_day"), window(hi, "until_by_day"), s, e, d0, d1)
+    # Days strictly between lo and hi: whole windows, counted per weekday.
+    a = F.date_add(lo, 1)
+    n = F.greatest(F.datediff(hi, lo) - 1, F.lit(0))
+    first_wd = iso_weekday(a)
+    mid_min, mid_days = F.lit(0), F.lit(0)
+    for k in range(1, 8):
+        count = F.floor(n / 7) + F.when(F.pmod(F.lit(k) - first_wd, F.lit(7)) < F.pmod(n, F.lit(7)), 1).otherwise(0)
+        f_k = F.try_element_at(F.col("from_by_day"), F.lit(k))
+        u_k = F.try_element_at(F.col("until_by_day"), F.lit(k))
+        has_k = f_k.isNotNull() & u_k.isNotNull()
+        mid_min = mid_min + F.when(has_k, count * (u_k - f_k)).otherwise(0)
+        mid_days = mid_days + F.when(has_k, count).otherwise(0)
+    same_day = lo == hi
+    minutes = F.when(same_day, lo_min).otherwise(lo_min + hi_min + mid_min)
+    days = F.when(same_day, lo_has).otherwise(lo_has + hi_has + mid_days)
+    return rows.select(
+        "id", "profile_object_id", "start_local", "end_local",
+        minutes.cast("bigint").alias("minutes"), days.cast("bigint").alias("days"),
+    )

@@ -359,8 +359,33 @@ def first_response_hours(tables: DeskTables, config: DeskConfig = DEFAULT) -> Da
     """Working hours from creation to the first acceptance, in the service level's local schedule."""
     accepts = tables.journal.where(F.col("action") == codes.ACCEPT).groupBy("object_id").agg(F.min("created_at").alias("end_at"))
     ends = tables.tickets.select("id", "object_id").join(accepts, "object_id").select("id", "end_at")
-    spans = reports.turnaround_days(tables, config, end_times=ends)
-    return spans.groupBy("id").agg(bt.hours_decimal(F.coalesce(F.sum("minutes"), F.lit(0))).alias("response_hours"))
+    totals = reports.working_totals(tables, config, end_times=ends)
+    return totals.groupBy("id").agg(bt.hours_decimal(F.sum("minutes")).alias("response_hours"))
+
+
+def open_ticket_aging(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Working hours each open recent ticket has waited so far, in its service level's schedule.
+
+    The clock runs from creation to ``as_of`` with the turnaround rules (local
+    days, daily window, first and last day clamped); several matching service
+    levels are summed. ``age_band`` groups the hours for a backlog report.
+    """
+    open_t = tables.tickets.where(F.col("closed_at").isNull()).select("id", ntz_literal(config.as_of).alias("end_at"))
+    totals = reports.working_totals(tables, config, end_times=open_t)
+    per = totals.groupBy("id").agg(
+        bt.hours_decimal(F.sum("minutes")).alias("working_hours_open"),
+        F.sum("days").alias("working_days_open"),
+    )
+    hours = F.col("working_hours_open")
+    band = (
+        F.when(hours < 8, "under 1 day")
+        .when(hours < 40, "1-5 days")
+        .when(hours < 160, "1-4 weeks")
+        .otherwise("over 4 weeks")
+    )
+    return per.join(tables.tickets.select("id", "sla_id", "priority"), "id").select(
+        "id", "sla_id", "priority", "working_hours_open", "working_days_open", band.alias("age_band")
+    )
 
 
 def turnaround_unmatched(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:

@@ -393,6 +393,11 @@ def turnaround_quantiles_approx(spark: SparkSession, location: str) -> DataFrame
     return an.turnaround_quantiles_approx(_tables(spark, location))
 
 
+def open_ticket_aging(spark: SparkSession, location: str) -> DataFrame:
+    """Working hours open tickets have waited so far, with an age band."""
+    return an.open_ticket_aging(_tables(spark, location))
+
+
 def first_response_hours(spark: SparkSession, location: str) -> DataFrame:
     """Working hours to first acceptance per ticket."""
     return an.first_response_hours(_tables(spark, location))

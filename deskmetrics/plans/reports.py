@@ -179,6 +179,21 @@ def turnaround_days(tables: DeskTables, config: DeskConfig = DEFAULT, end_times:
     return bt.daily_working_span(bt.scheduled_days(days, hours))
 
 
+def working_totals(tables: DeskTables, config: DeskConfig = DEFAULT, end_times: DataFrame | None = None) -> DataFrame:
+    """Per ticket and profile: working minutes and days from creation to closure (or ``end_at``),
+    computed per weekday rather than per generated day (see :func:`~deskmetrics.operators.business_time.working_time`).
+    """
+    profiles = bt.sla_profiles(tables.slas, tables.sla_levels, tables.time_profiles, tables.time_zones)
+    tickets = tables.tickets
+    end_col = "closed_at"
+    if end_times is not None:
+        tickets = tickets.join(end_times, "id", "inner")
+        end_col = "end_at"
+    local = bt.local_ticket_times(tickets, profiles, config, end_col=end_col)
+    windows = bt.weekly_windows(bt.working_hours(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight))
+    return bt.working_time(local, windows, config.calendar_start, config.calendar_end)
+
+
 def ticket_turnaround(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Working hours and working days from creation to closure per closed recent ticket.
 
@@ -186,10 +201,10 @@ def ticket_turnaround(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataF
     minutes. Several matching service levels are all summed, and the local
     times are the smallest. Tickets whose dates give no day have no row.
     """
-    spans = turnaround_days(tables, config)
-    return spans.groupBy("id").agg(
+    totals = working_totals(tables, config)
+    return totals.groupBy("id").agg(
         F.min("start_local").alias("start_local"),
         F.min("end_local").alias("end_local"),
-        bt.hours_decimal(F.coalesce(F.sum("minutes"), F.lit(0))).alias("net_hours"),
-        F.count("minutes").alias("net_days"),
+        bt.hours_decimal(F.sum("minutes")).alias("net_hours"),
+        F.sum("days").alias("net_days"),
     )

@@ -91,3 +91,26 @@ def test_matched_zone_without_iana_id_fails_the_job(spark):
     )
     with pytest.raises(Exception, match="no IANA zone id"):
         reports.ticket_turnaround(t).collect()
+
+
+def test_open_ticket_aging_stops_the_clock_at_the_reference_time(spark):
+    from deskmetrics.config import DeskConfig
+    from deskmetrics.plans import analytics
+
+    slots = [(PROFILE_OBJ, d, 480, 1020) for d in range(1, 6)]
+    t = tables(
+        spark,
+        tickets=[
+            ticket("open", created=utc(2024, 1, 8, 9, 0, 0), sla=SLA, priority=1),
+            ticket("done", created=utc(2024, 1, 8, 9, 0, 0), closed=utc(2024, 1, 8, 10, 0, 0), sla=SLA, priority=1),
+        ],
+        slas=[(SLA, SLA_OBJ, "gold")],
+        sla_levels=[(SLA_OBJ, 1, PROFILE)],
+        time_profiles=[(PROFILE, PROFILE_OBJ, 110, "office hours")],
+        time_zones=[(110, "W. Europe Standard Time", "Europe/Berlin")],
+        working_slots=slots,
+    )
+    config = DeskConfig(as_of=utc(2024, 1, 9, 10, 0, 0))
+    got = rows(analytics.open_ticket_aging(t, config), "id", "working_hours_open", "working_days_open", "age_band")
+    # Monday 09:00-17:00 and Tuesday 08:00-10:00, local time.
+    assert got == [(g("topen"), Decimal("10.00"), 2, "1-5 days")]

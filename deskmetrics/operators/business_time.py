@@ -145,6 +145,12 @@ def ticket_days(
     )
 
 
+def _profile_slots(time_profiles: DataFrame, working_slots: DataFrame) -> DataFrame:
+    """Slots with both ends set that belong to a known profile (a semi-join: no de-duplication needed)."""
+    slots = working_slots.where(F.col("start_min").isNotNull() & F.col("end_min").isNotNull())
+    return slots.join(time_profiles.select("object_id"), "object_id", "left_semi")
+
+
 def working_hours(time_profiles: DataFrame, working_slots: DataFrame, wrap_midnight: bool = True) -> DataFrame:
     """``(profile_object_id, weekday, from_min, until_min)``: earliest start and latest end per weekday.
 
@@ -152,9 +158,7 @@ def working_hours(time_profiles: DataFrame, working_slots: DataFrame, wrap_midni
     are ignored. With ``wrap_midnight`` (the default) both ends are taken modulo
     a day, so an end of 1440 becomes 0.
     """
-    slots = working_slots.where(F.col("start_min").isNotNull() & F.col("end_min").isNotNull())
-    profiles = time_profiles.select(F.col("object_id")).distinct()
-    grouped = slots.join(profiles, "object_id").groupBy(
+    grouped = _profile_slots(time_profiles, working_slots).groupBy(
         F.col("object_id").alias("profile_object_id"), "weekday"
     ).agg(F.min("start_min").alias("from_min"), F.max("end_min").alias("until_min"))
     if wrap_midnight:
@@ -204,17 +208,22 @@ def hours_decimal(total_minutes: Column) -> Column:
     return (total_minutes.cast("decimal(20,0)") / F.lit(60).cast("decimal(20,0)")).cast("decimal(10,2)")
 
 
-def weekly_windows(hours: DataFrame) -> DataFrame:
+def weekly_windows(time_profiles: DataFrame, working_slots: DataFrame, wrap_midnight: bool = True) -> DataFrame:
     """One row per profile: arrays ``from_by_day`` and ``until_by_day`` indexed by weekday 1-7
-    (null where the weekday has no window)."""
-    grouped = hours.groupBy("profile_object_id").agg(
-        *[F.max(F.when(F.col("weekday") == k, F.col("from_min"))).alias(f"_f{k}") for k in range(1, 8)],
-        *[F.max(F.when(F.col("weekday") == k, F.col("until_min"))).alias(f"_u{k}") for k in range(1, 8)],
+    (null where the weekday has no window), the same windows as :func:`working_hours`
+    built in one aggregate."""
+    def wrap(c: Column) -> Column:
+        return F.pmod(c, F.lit(MINUTES_PER_DAY)) if wrap_midnight else c
+
+    day = F.col("weekday")
+    grouped = _profile_slots(time_profiles, working_slots).groupBy(F.col("object_id").alias("profile_object_id")).agg(
+        *[F.min(F.when(day == k, F.col("start_min"))).alias(f"_f{k}") for k in range(1, 8)],
+        *[F.max(F.when(day == k, F.col("end_min"))).alias(f"_u{k}") for k in range(1, 8)],
     )
     return grouped.select(
         "profile_object_id",
-        F.array(*[F.col(f"_f{k}") for k in range(1, 8)]).alias("from_by_day"),
-        F.array(*[F.col(f"_u{k}") for k in range(1, 8)]).alias("until_by_day"),
+        F.array(*[wrap(F.col(f"_f{k}")) for k in range(1, 8)]).alias("from_by_day"),
+        F.array(*[wrap(F.col(f"_u{k}")) for k in range(1, 8)]).alias("until_by_day"),
     )
 
 

@@ -250,10 +250,8 @@ def _snapshot_columns(df: DataFrame) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, location: str) -> DataFrame:
-    """The merged ticket-activity snapshot over all landed runs (not stored), undeclared fields kept."""
-    pages = _pages(spark, location)
-    typed = exports.ticket_activities(pages, exports.undeclared_fields(pages))
-    return _snapshot_columns(exports.merge_snapshot(typed))
+    """The merged ticket-activity snapshot over all landed runs (not stored), declared columns."""
+    return _snapshot_columns(exports.merge_snapshot(exports.ticket_activities(_pages(spark, location))))
 
 
 def refresh_merge(spark: SparkSession, location: str) -> DataFrame:

@@ -190,7 +190,7 @@ def working_totals(tables: DeskTables, config: DeskConfig = DEFAULT, end_times:
         tickets = tickets.join(end_times, "id", "inner")
         end_col = "end_at"
     local = bt.local_ticket_times(tickets, profiles, config, end_col=end_col)
-    windows = bt.weekly_windows(bt.working_hours(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight))
+    windows = bt.weekly_windows(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight)
     return bt.working_time(local, windows, config.calendar_start, config.calendar_end)
 
 

@@ -20,10 +20,9 @@ def test_weekday_counting_equals_day_by_day_sum(spark):
                 start = rnd.choice([0, 360, 480, 540, 780, 1320, None])
                 end = rnd.choice([600, 720, 1020, 1439, 1440, 120, None])  # 120 after 1320 is an overnight slot
                 slots.append((f"p{p}", wd, start, end))
-    hours = bt.working_hours(
-        spark.createDataFrame([(f"p{p}",) for p in range(6)], "object_id STRING"),
-        spark.createDataFrame(slots, "object_id STRING, weekday INT, start_min INT, end_min INT"),
-    )
+    profiles = spark.createDataFrame([(f"p{p}",) for p in range(6)], "object_id STRING")
+    slots_df = spark.createDataFrame(slots, "object_id STRING, weekday INT, start_min INT, end_min INT")
+    hours = bt.working_hours(profiles, slots_df)
     base = dt.datetime(2024, 3, 20)
     tickets = []
     for i in range(300):
@@ -36,5 +35,6 @@ def test_weekday_counting_equals_day_by_day_sum(spark):
         .groupBy("id", "profile_object_id")
         .agg(F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("m"), F.count("minutes").alias("d"))
     )
-    by_weekday = bt.working_time(local, bt.weekly_windows(hours)).select("id", "profile_object_id", "minutes", "days")
+    windows = bt.weekly_windows(profiles, slots_df)
+    by_weekday = bt.working_time(local, windows).select("id", "profile_object_id", "minutes", "days")
     assert rows(by_weekday) == rows(by_day)

@@ -35,15 +35,20 @@ def relevant_roles(
     makes the test unknown, so then no non-first-level role is kept; an empty
     config excludes nothing. ``ignore_null_defaults`` drops null defaults first.
 
-    The defaults reach the filter as two scalar subqueries (the distinct set
-    and whether it holds a null), evaluated once; the first-level roles are a
+    The defaults reach the filter as one scalar subquery (the distinct set and
+    whether it holds a null), evaluated once; the first-level roles are a
     left join that Spark broadcasts when the role table is small.
     """
     defaults = default_roles(desk_config)
     if ignore_null_defaults:
         defaults = defaults.where(F.col("role_id").isNotNull())
-    default_set = defaults.select(F.collect_set("role_id")).scalar()
-    has_null_default = defaults.select(F.coalesce(F.max(F.col("role_id").isNull()), F.lit(False))).scalar()
+    summary = defaults.select(
+        F.struct(
+            F.collect_set("role_id").alias("roles"),
+            F.coalesce(F.max(F.col("role_id").isNull()), F.lit(False)).alias("has_null"),
+        )
+    ).scalar()
+    default_set, has_null_default = summary["roles"], summary["has_null"]
     fls = first_level_roles(support_roles, config).distinct().withColumn("is_first_level", F.lit(1))
     events = assignments.where(F.col("role_id").isNotNull()).join(fls, "role_id", "left")
     is_fls = F.col("is_first_level").isNotNull()

@@ -70,25 +70,46 @@ def role_backlog_daily(tables: DeskTables, start: dt.date, end: dt.date) -> Data
     """Open tickets per role at the end of each UTC day in ``start``..``end``.
 
     The role is the ticket's last timeline entry before the next midnight (a
-    ticket without role events takes its current role from creation).
+    ticket without role events takes its current role from creation). Each
+    timeline segment -- from one entry to the next, cut to the ticket's open
+    interval -- covers a run of day ends; it adds +1 to its role on the first
+    and -1 after the last, and a running sum per role over the change dates
+    gives the counts. The work grows with segments, not with tickets x days.
     """
     t = tables.tickets
-    first = F.greatest(F.to_date("created_at"), F.lit(start))
-    last_open = F.least(F.lit(end), F.coalesce(F.date_sub(F.to_date("closed_at"), 1), F.lit(end)))
-    forward = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at"))
-    open_days = t.where(forward).select(
-        "object_id", F.explode(F.when(first <= last_open, F.sequence(first, last_open))).alias("date")
-    )
-    probe = open_days.withColumn(
-        "_until", F.to_timestamp_ntz(F.date_add("date", 1).cast("string")) - F.expr("INTERVAL 1 MICROSECOND")
-    )
     timeline = rl.timeline_with_fallback(jr.role_timeline(tables.journal), t)
-    matched = asof_backward(probe, timeline, ["object_id"], "_until", "valid_from", "role_id", tiebreak="role_id")
-    return (
-        matched.where(F.col("role_id").isNotNull())
-        .groupBy("date", "role_id")
-        .agg(F.count(F.lit(1)).alias("n_open"))
+    segments = neighbours(timeline, ["object_id"], "valid_from", "role_id", []).select(
+        "object_id", "valid_from", "role_id", F.col("next_valid_from").alias("_until")
     )
+    forward = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at"))
+    life = t.where(forward).select("object_id", "created_at", "closed_at")
+    # Day d counts when valid_from and created_at are before d + 1 day, and the next entry and the
+    # closure (when present) are at or after it.
+    lo = F.greatest("valid_from", "created_at")
+    hi = F.least(F.col("_until"), F.col("closed_at"))
+    first = F.greatest(F.to_date(lo), F.lit(start))
+    last = F.least(F.coalesce(F.date_sub(F.to_date(hi), 1), F.lit(end)), F.lit(end))
+    spans = segments.join(life, "object_id").select("role_id", first.alias("first"), last.alias("last")).where(
+        F.col("first") <= F.col("last")
+    )
+    deltas = spans.select(
+        "role_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("first").alias("date"), F.lit(1).alias("d")),
+                F.struct(F.date_add("last", 1).alias("date"), F.lit(-1).alias("d")),
+            )
+        ).alias("e"),
+    ).groupBy("role_id", F.col("e.date").alias("date")).agg(F.sum("e.d").alias("delta"))
+    by_role = Window.partitionBy("role_id").orderBy("date")
+    levels = deltas.select(
+        "role_id",
+        "date",
+        F.sum("delta").over(by_role.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n_open"),
+        F.lead("date").over(by_role).alias("_next"),
+    ).where((F.col("n_open") > 0) & (F.col("date") <= F.lit(end)))
+    until = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(end)), F.lit(end))
+    return levels.select(F.explode(F.sequence("date", until)).alias("date"), "role_id", F.col("n_open").cast("bigint"))
 
 
 # --- first level -------------------------------------------------------------------------

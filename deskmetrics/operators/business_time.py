@@ -119,14 +119,12 @@ def local_ticket_times(
         F.col("sla_id").isNotNull() & F.col(end_col).isNotNull()
     )
     zone = checked_zone(F.col("iana_id"), F.col("zone_name"))
+    local = F.struct(to_local(F.col("created_at"), zone).alias("start_local"), to_local(F.col("_end"), zone).alias("end_local"))
+    # The converted times leave through a one-row generator, so the (costly) zone conversion runs
+    # once per row however many later expressions and filters read the local times.
     return scoped.select("id", "sla_id", "priority", "created_at", F.col(end_col).alias("_end")).join(
         profiles, ["sla_id", "priority"]
-    ).select(
-        "id",
-        "profile_object_id",
-        to_local(F.col("created_at"), zone).alias("start_local"),
-        to_local(F.col("_end"), zone).alias("end_local"),
-    )
+    ).select("id", "profile_object_id", F.inline(F.array(local)))
 
 
 def ticket_days(
@@ -220,19 +218,38 @@ def weekly_windows(time_profiles: DataFrame, working_slots: DataFrame, wrap_midn
         *[F.min(F.when(day == k, F.col("start_min"))).alias(f"_f{k}") for k in range(1, 8)],
         *[F.max(F.when(day == k, F.col("end_min"))).alias(f"_u{k}") for k in range(1, 8)],
     )
-    return grouped.select(
+    arrays = grouped.select(
         "profile_object_id",
         F.array(*[wrap(F.col(f"_f{k}")) for k in range(1, 8)]).alias("from_by_day"),
         F.array(*[wrap(F.col(f"_u{k}")) for k in range(1, 8)]).alias("until_by_day"),
     )
+    # Whole-window minutes and window days per weekday, then running sums over two weeks so
+    # that any run of consecutive weekdays is a difference of two entries.
+    day_minutes, day_has = [], []
+    for k in range(7):
+        f, u = F.col("from_by_day")[k], F.col("until_by_day")[k]
+        has = f.isNotNull() & u.isNotNull()
+        day_minutes.append(F.when(has, u - f).otherwise(F.lit(0)))
+        day_has.append(F.when(has, F.lit(1)).otherwise(F.lit(0)))
+    min_prefix, day_prefix = [F.lit(0)], [F.lit(0)]
+    for i in range(14):
+        min_prefix.append(min_prefix[-1] + day_minutes[i % 7])
+        day_prefix.append(day_prefix[-1] + day_has[i % 7])
+    return arrays.select(
+        "*",
+        F.array(*min_prefix).alias("minutes_prefix"),
+        F.array(*day_prefix).alias("days_prefix"),
+    )
 
 
-def _day_span(d: Column, f: Column, u: Column, s: Column, e: Column, d0: Column, d1: Column) -> tuple[Column, Column]:
-    """Minutes worked on date ``d`` with window ``[f, u]`` (null when no window), and 1 if it has one."""
-    f, u = f.cast("double"), u.cast("double")
-    start = F.when(d == d0, F.when(f > s, f).when(u < s, u).otherwise(s)).otherwise(f)
-    end = F.when(d == d1, F.when(u < e, u).when(f > e, f).otherwise(e)).otherwise(u)
-    has = f.isNotNull() & u.isNotNull()
+def _day_span(d: str, f: str, u: str) -> tuple[Column, Column]:
+    """Minutes worked on the date in column ``d`` with window ``[f, u]`` (0 when no window),
+    and 1 if it has a window; uses the staged columns of :func:`working_time`."""
+    day, fw, uw = F.col(d), F.col(f).cast("double"), F.col(u).cast("double")
+    s, e = F.col("_s"), F.col("_e")
+    start = F.when(day == F.col("_d0"), F.when(fw > s, fw).when(uw < s, uw).otherwise(s)).otherwise(fw)
+    end = F.when(day == F.col("_d1"), F.when(uw < e, uw).when(fw > e, fw).otherwise(e)).otherwise(uw)
+    has = fw.isNotNull() & uw.isNotNull()
     return F.when(has, F.floor(end) - F.floor(start)).otherwise(F.lit(0)), has.cast("int")
 
 
@@ -246,33 +263,53 @@ def working_time(
     times, and every day between contributes its weekday's whole window, so
     those are counted per weekday. A ticket open for years costs one row, not
     one per day. Rows whose dates give no day within the calendar drop out.
+
+    The steps are separate projections of named columns, which keeps each
+    generated expression small.
     """
-    d0, d1 = F.to_date("start_local"), F.to_date("end_local")
-    lo, hi = F.greatest(d0, F.lit(start)), F.least(d1, F.lit(end))
-    s, e = time_of_day_minutes(F.col("start_local")), time_of_day_minutes(F.col("end_local"))
-    rows = local_times.join(windows, "profile_object_id", "left").where(lo <= hi)
-
-    def window(d: Column, arr: str) -> Column:
-        return F.try_element_at(F.col(arr), iso_weekday(d))
-
-    lo_min, lo_has = _day_span(lo, window(lo, "from_by_day"), window(lo, "until_by_day"), s, e, d0, d1)
-    hi_min, hi_has = _day_span(hi, window(hi, "from_by_day"), window(hi, "until_by_day"), s, e, d0, d1)
-    # Days strictly between lo and hi: whole windows, counted per weekday.
-    a = F.date_add(lo, 1)
-    n = F.greatest(F.datediff(hi, lo) - 1, F.lit(0))
-    first_wd = iso_weekday(a)
-    mid_min, mid_days = F.lit(0), F.lit(0)
-    for k in range(1, 8):
-        count = F.floor(n / 7) + F.when(F.pmod(F.lit(k) - first_wd, F.lit(7)) < F.pmod(n, F.lit(7)), 1).otherwise(0)
-        f_k = F.try_element_at(F.col("from_by_day"), F.lit(k))
-        u_k = F.try_element_at(F.col("until_by_day"), F.lit(k))
-        has_k = f_k.isNotNull() & u_k.isNotNull()
-        mid_min = mid_min + F.when(has_k, count * (u_k - f_k)).otherwise(0)
-        mid_days = mid_days + F.when(has_k, count).otherwise(0)
-    same_day = lo == hi
-    minutes = F.when(same_day, lo_min).otherwise(lo_min + hi_min + mid_min)
-    days = F.when(same_day, lo_has).otherwise(lo_has + hi_has + mid_days)
-    return rows.select(
+    base = local_times.join(windows, "profile_object_id", "left").select(
+        "id", "profile_object_id", "start_local", "end_local", "from_by_day", "until_by_day",
+        "minutes_prefix", "days_prefix",
+        F.to_date("start_local").alias("_d0"),
+        F.to_date("end_local").alias("_d1"),
+        time_of_day_minutes(F.col("start_local")).alias("_s"),
+        time_of_day_minutes(F.col("end_local")).alias("_e"),
+    )
+    bounds = base.select(
+        "*",
+        F.greatest(F.col("_d0"), F.lit(start)).alias("_lo"),
+        F.least(F.col("_d1"), F.lit(end)).alias("_hi"),
+    ).where(F.col("_lo") <= F.col("_hi"))
+    # Days strictly between the first and the last: whole weeks times the weekly totals, plus
+    # the leftover run of weekdays read from the running sums.
+    counted = bounds.select(
+        "*",
+        F.greatest(F.datediff("_hi", "_lo") - 1, F.lit(0)).alias("_n"),
+        F.weekday(F.date_add("_lo", 1)).alias("_wd0"),
+        F.try_element_at("from_by_day", iso_weekday(F.col("_lo"))).alias("_f_lo"),
+        F.try_element_at("until_by_day", iso_weekday(F.col("_lo"))).alias("_u_lo"),
+        F.try_element_at("from_by_day", iso_weekday(F.col("_hi"))).alias("_f_hi"),
+        F.try_element_at("until_by_day", iso_weekday(F.col("_hi"))).alias("_u_hi"),
+    )
+    weeks, rest = (F.col("_n") / 7).cast("int"), F.pmod(F.col("_n"), F.lit(7))
+
+    def run_of_days(prefix: str) -> Column:
+        total = F.try_element_at(prefix, F.lit(8))
+        upto = F.try_element_at(prefix, F.col("_wd0") + rest + 1) - F.try_element_at(prefix, F.col("_wd0") + 1)
+        return F.coalesce(weeks * total + upto, F.lit(0))
+
+    mid_min, mid_days = run_of_days("minutes_prefix"), run_of_days("days_prefix")
+    lo_min, lo_has = _day_span("_lo", "_f_lo", "_u_lo")
+    hi_min, hi_has = _day_span("_hi", "_f_hi", "_u_hi")
+    parts = counted.select(
+        "id", "profile_object_id", "start_local", "end_local",
+        (F.col("_lo") == F.col("_hi")).alias("_same"),
+        lo_min.alias("_lo_min"), lo_has.alias("_lo_has"), hi_min.alias("_hi_min"), hi_has.alias("_hi_has"),
+        mid_min.alias("_mid_min"), mid_days.alias("_mid_days"),
+    )
+    minutes = F.when(F.col("_same"), F.col("_lo_min")).otherwise(F.col("_lo_min") + F.col("_hi_min") + F.col("_mid_min"))
+    days = F.when(F.col("_same"), F.col("_lo_has")).otherwise(F.col("_lo_has") + F.col("_hi_has") + F.col("_mid_days"))
+    return parts.select(
         "id", "profile_object_id", "start_local", "end_local",
         minutes.cast("bigint").alias("minutes"), days.cast("bigint").alias("days"),
     )

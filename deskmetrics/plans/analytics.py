@@ -205,7 +205,7 @@ def top_agents_by_month(tables: DeskTables, config: DeskConfig = DEFAULT, k: int
 
 def distinct_agents_daily(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Exact distinct agents and interactions per day and (current) role."""
-    rows = reports.active_agents(tables, config, mode="current")
+    rows = reports.active_agents(tables, config, mode="current", ordered=False)
     return rows.groupBy("date", "role_id").agg(
         F.count_distinct("user_id").alias("n_agents"),
         F.sum("journal_interactions").cast("bigint").alias("n_interactions"),

@@ -71,12 +71,21 @@ def attributed_interactions(tables: DeskTables, config: DeskConfig = DEFAULT, mo
     raise ValueError(f"unknown mode {mode!r}; use 'current' or 'timeline'")
 
 
-def active_agents(tables: DeskTables, config: DeskConfig = DEFAULT, mode: str = "current") -> DataFrame:
-    """Interactions per UTC day, user and role, newest day first."""
+def active_agents(
+    tables: DeskTables, config: DeskConfig = DEFAULT, mode: str = "current", ordered: bool | None = None
+) -> DataFrame:
+    """Interactions per UTC day, user and role.
+
+    ``ordered`` sorts newest day first, then user and role (a global sort: one
+    sampling pass and a range shuffle); by default only the current-role
+    report is sorted, as the desk's report is.
+    """
     counted = attributed_interactions(tables, config, mode).groupBy(
         F.to_date("at").alias("date"), "user_id", "role_id"
     ).agg(F.count(F.lit(1)).alias("journal_interactions"))
-    return counted.orderBy(F.desc("date"), "user_id", "role_id")
+    if ordered if ordered is not None else mode == "current":
+        return counted.orderBy(F.desc("date"), "user_id", "role_id")
+    return counted
 
 
 def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:

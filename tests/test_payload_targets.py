@@ -1,3 +1,5 @@
+"""Target extraction from journal payloads; every payload here, broken ones included, is made up."""
+
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.xml import fragment_targets, payload_problem

@@ -20,7 +20,7 @@ from deskmetrics.functions.columns import hours_between, month_start, ntz_litera
 from deskmetrics.operators import business_time as bt
 from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
-from deskmetrics.operators.asof import asof_backward
+from deskmetrics.operators.asof import asof_backward, asof_forward
 from deskmetrics.operators.scope import is_reportable, recent_rows, ticket_kind
 from deskmetrics.operators.sequence import neighbours
 from deskmetrics.plans import reports
@@ -409,6 +409,55 @@ def open_ticket_aging(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataF
     )
 
 
+def agent_handle_time(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Working time from each agent's accept to the ticket's next forward, close or resolve,
+    in the service level's local schedule, per agent and month of the accept.
+
+    Accepts are distinct per ticket, instant and agent, recent, on reportable
+    tickets with an SLA. The next ending action at or after the accept is
+    found with a forward as-of match; accepts with none (still in hand) count
+    in ``n_accepts`` but not in the hours.
+    """
+    reportable = tables.tickets.where(is_reportable()).select("object_id")
+    accepts = (
+        recent_rows(tables.journal, "created_at", config)
+        .where((F.col("action") == codes.ACCEPT) & F.col("creator").isNotNull())
+        .join(reportable, "object_id", "left_semi")
+        .select("object_id", F.col("created_at").alias("at"), F.col("creator").alias("user_id"))
+        .distinct()
+    )
+    endings = tables.journal.where(F.col("action").isin(*codes.FORWARD_ACTIONS, codes.CLOSE, codes.RESOLVE)).select(
+        "object_id", F.col("created_at").alias("end_at")
+    )
+    handled = asof_forward(accepts, endings.withColumn("_t", F.col("end_at")), ["object_id"], "at", "_t", "end_at")
+    t = tables.tickets.select("object_id", "sla_id", "priority")
+    profiles = bt.sla_profiles(tables.slas, tables.sla_levels, tables.time_profiles, tables.time_zones)
+    zone = bt.checked_zone(F.col("iana_id"), F.col("zone_name"))
+    spans = (
+        handled.where(F.col("end_at").isNotNull())
+        .join(t, "object_id")
+        .join(profiles, ["sla_id", "priority"])
+        .select(
+            F.concat_ws("|", "object_id", F.col("at").cast("string"), "user_id").alias("id"),
+            "profile_object_id",
+            F.inline(F.array(F.struct(bt.to_local(F.col("at"), zone).alias("start_local"), bt.to_local(F.col("end_at"), zone).alias("end_local")))),
+        )
+    )
+    windows = bt.weekly_windows(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight)
+    per_accept = bt.working_time(spans, windows, config.calendar_start, config.calendar_end).groupBy("id").agg(
+        F.sum("minutes").alias("minutes")
+    )
+    keyed = handled.select(
+        F.concat_ws("|", "object_id", F.col("at").cast("string"), "user_id").alias("id"), "user_id", "at"
+    )
+    return keyed.join(per_accept, "id", "left").groupBy("user_id", month_start(F.col("at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_accepts"),
+        F.count("minutes").alias("n_handled"),
+        bt.hours_decimal(F.coalesce(F.sum("minutes"), F.lit(0))).alias("handle_hours"),
+        F.try_divide(F.sum("minutes").cast("double"), F.count("minutes").cast("double") * F.lit(60.0)).alias("avg_handle_hours"),
+    )
+
+
 def turnaround_unmatched(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Closed recent tickets the turnaround report loses, with the first applicable reason."""
     t = recent_rows(tables.tickets, "created_at", config).where(F.col("closed_at").isNotNull())

@@ -391,6 +391,11 @@ def turnaround_quantiles_approx(spark: SparkSession, location: str) -> DataFrame
     return an.turnaround_quantiles_approx(_tables(spark, location))
 
 
+def agent_handle_time(spark: SparkSession, location: str) -> DataFrame:
+    """Working hours from each accept to the ticket's next forward, close or resolve, per agent and month."""
+    return an.agent_handle_time(_tables(spark, location))
+
+
 def open_ticket_aging(spark: SparkSession, location: str) -> DataFrame:
     """Working hours open tickets have waited so far, with an age band."""
     return an.open_ticket_aging(_tables(spark, location))

@@ -49,3 +49,20 @@ def test_neighbours_match_brute_force(spark):
         for i, (t, r) in enumerate(seq):
             want.append((k, t, r, seq[i - 1][1] if i else None, seq[i + 1][0] if i + 1 < len(seq) else None))
     assert got == sorted(want)
+
+
+def test_forward_asof_matches_brute_force(spark):
+    from deskmetrics.operators.asof import asof_forward
+
+    for seed in range(2):
+        events, probes = _random_rows(seed)
+        right = spark.createDataFrame([(k, t, t) for k, t, r in events], "k STRING, t TIMESTAMP_NTZ, v TIMESTAMP_NTZ")
+        left = spark.createDataFrame(probes, "k STRING, at TIMESTAMP_NTZ, user STRING")
+        got = sorted(
+            (r.k, r.at, r.user, r.v) for r in asof_forward(left, right, ["k"], "at", "t", "v").collect()
+        )
+        want = []
+        for k, at, user in probes:
+            later = [t for kk, t, _ in events if kk == k and t >= at]
+            want.append((k, at, user, min(later) if later else None))
+        assert got == sorted(want, key=lambda r: (r[0], r[1], r[2], r[3] or dt.datetime.min))

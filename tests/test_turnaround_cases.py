@@ -114,3 +114,32 @@ def test_open_ticket_aging_stops_the_clock_at_the_reference_time(spark):
     got = rows(analytics.open_ticket_aging(t, config), "id", "working_hours_open", "working_days_open", "age_band")
     # Monday 09:00-17:00 and Tuesday 08:00-10:00, local time.
     assert got == [(g("topen"), Decimal("10.00"), 2, "1-5 days")]
+
+
+def test_agent_handle_time(spark):
+    from deskmetrics.plans import analytics
+    from tests.builders import entry
+
+    u1, u2 = g("u1"), g("u2")
+    t = tables(
+        spark,
+        tickets=[
+            ticket("h1", created=utc(2024, 1, 8, 8, 0, 0), sla=SLA, priority=1),
+            ticket("h2", created=utc(2024, 1, 8, 8, 0, 0), sla=SLA, priority=1),
+        ],
+        journal=[
+            entry("h1", utc(2024, 1, 8, 9, 0, 0), 7, u1),
+            entry("h1", utc(2024, 1, 8, 9, 0, 0), 11, u1),  # an e-mail at the same instant is not an accept
+            entry("h1", utc(2024, 1, 8, 11, 30, 0), 3, u1, "<parameters />"),
+            entry("h1", utc(2024, 1, 9, 9, 0, 0), 7, u2),
+            entry("h1", utc(2024, 1, 9, 10, 0, 0), 8, u2),
+            entry("h2", utc(2024, 1, 8, 9, 0, 0), 7, u1),
+        ],
+        slas=[(SLA, SLA_OBJ, "gold")],
+        sla_levels=[(SLA_OBJ, 1, PROFILE)],
+        time_profiles=[(PROFILE, PROFILE_OBJ, 110, "office hours")],
+        time_zones=[(110, "W. Europe Standard Time", "Europe/Berlin")],
+        working_slots=[(PROFILE_OBJ, d, 480, 1020) for d in range(1, 6)],
+    )
+    got = rows(analytics.agent_handle_time(t), "user_id", "n_accepts", "n_handled", "handle_hours", "avg_handle_hours")
+    assert got == sorted([(u1, 2, 1, Decimal("2.50"), 2.5), (u2, 1, 1, Decimal("1.00"), 1.0)])

@@ -906,6 +906,48 @@ q2 AS (
 SELECT id, object_id, action, reason FROM q2 WHERE reason IS NOT NULL
 """
 
+
+OPEN_TICKET_AGING = f"""
+WITH {TICKETS_CTE}, {PROFILES_CTE}, {_local_times(_AS_OF, "t.closed_at IS NULL")},
+per AS (
+  SELECT id, CAST(coalesce(sum(minutes), 0) / 60.0 AS DECIMAL(10, 2)) AS h, count(minutes) AS d FROM mins GROUP BY id
+)
+SELECT per.id, t.sla_id, t.priority, per.h AS working_hours_open, per.d AS working_days_open,
+       CASE WHEN per.h < 8 THEN 'under 1 day' WHEN per.h < 40 THEN '1-5 days'
+            WHEN per.h < 160 THEN '1-4 weeks' ELSE 'over 4 weeks' END AS age_band
+FROM per JOIN t ON per.id = t.id
+"""
+
+AGENT_HANDLE_TIME = f"""
+WITH {JOURNAL_FRAGMENTS_CTE},
+tk AS (
+  SELECT lower(object_id) AS object_id, lower(sla_id) AS sla_id, priority,
+         (as_ticket IS NOT NULL OR as_incident IS NOT NULL OR as_service_request IS NOT NULL) AS reportable
+  FROM tickets
+),
+acc AS (
+  SELECT DISTINCT jf.object_id, jf.created_at AS at_, jf.creator AS user_id
+  FROM jf JOIN tk ON jf.object_id = tk.object_id
+  WHERE jf.action = 7 AND jf.creator IS NOT NULL AND jf.created_at >= {_LOOKBACK} AND tk.reportable
+),
+ends AS (SELECT object_id, created_at AS end_at FROM jf WHERE action IN (2, 3, 30, 74, 8, 84)),
+handled AS (
+  SELECT acc.*, (SELECT min(end_at) FROM ends WHERE ends.object_id = acc.object_id AND ends.end_at >= acc.at_) AS end_at
+  FROM acc
+),
+t AS (
+  SELECT h.object_id || '|' || CAST(h.at_ AS VARCHAR) || '|' || h.user_id AS id, h.at_ AS created_at,
+         h.end_at AS closed_at, tk.sla_id, tk.priority
+  FROM handled h JOIN tk ON h.object_id = tk.object_id WHERE h.end_at IS NOT NULL
+), {PROFILES_CTE}, {_local_times("t.closed_at", "t.closed_at IS NOT NULL")},
+per AS (SELECT id, coalesce(sum(minutes), 0) AS m FROM mins GROUP BY id)
+SELECT h.user_id, CAST(date_trunc('month', h.at_) AS DATE) AS month, count(*) AS n_accepts, count(per.m) AS n_handled,
+       CAST(coalesce(sum(per.m), 0) / 60.0 AS DECIMAL(10, 2)) AS handle_hours,
+       CASE WHEN count(per.m) > 0 THEN sum(per.m) / (count(per.m) * 60.0) END AS avg_handle_hours
+FROM handled h LEFT JOIN per ON h.object_id || '|' || CAST(h.at_ AS VARCHAR) || '|' || h.user_id = per.id
+GROUP BY 1, 2
+"""
+
 BY_NAME: dict[str, str] = {
     "journal_targets": JOURNAL_TARGETS,
     "role_assignments": ROLE_ASSIGNMENTS,
@@ -969,4 +1011,6 @@ BY_NAME: dict[str, str] = {
     "export_reconciliation": EXPORT_RECONCILIATION,
     "busiest_tickets_approx": BUSIEST_TICKETS_APPROX,
     "journal_payload_quarantine": JOURNAL_PAYLOAD_QUARANTINE,
+    "open_ticket_aging": OPEN_TICKET_AGING,
+    "agent_handle_time": AGENT_HANDLE_TIME,
 }

@@ -1,8 +1,8 @@
 """Predictions on top of the reports.
 
 * :func:`escalation_risk` scores, from what is known at the end of a ticket's
-  first day, how likely a ticket created for first-level support is to be
-  escalated out of it. It is a logistic regression trained with Spark ML on
+  first day, how likely a ticket created for first-level support and still
+  there is to be escalated out of it later. It is a logistic regression trained with Spark ML on
   the earlier tickets and scored on all of them; the later ones are held out.
 * :func:`turnaround_forecast` forecasts the working-hour turnaround of open
   tickets as the median turnaround of similar closed tickets (same SLA,
@@ -35,15 +35,26 @@ NUMERIC = [
 
 
 def first_day_features(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
-    """Per ticket created for first level: features known 24 hours after creation, and the label.
+    """Per ticket created for first level and still there 24 hours later: features known at that
+    point, and the label (escalated afterwards).
 
     Label: ``is_escalated`` of the first-level report. Features: kind, intake
     channel, priority, SLA, the first relevant role, hour and weekday of
-    creation, and counts of journal actions and acting users in the first day.
+    creation, and counts of journal actions (forwards within first level
+    included) and acting users in the first day.
     """
     flags = reports.first_level_flags_by_ticket(tables, config).where(F.col("is_created_for_fls") == 1)
     relevant = reports.relevant_role_events(tables, config)
-    first_role = relevant.groupBy("object_id").agg(F.min(F.struct("valid_from", "role_id"))["role_id"].alias("first_role"))
+    per_ticket = relevant.groupBy("object_id").agg(
+        F.min(F.struct("valid_from", "role_id"))["role_id"].alias("first_role"),
+        F.min(F.when(F.col("is_first_level") == 0, F.col("valid_from"))).alias("_escalated_at"),
+    )
+    # Only tickets still in first level a day after creation are scored: an escalation on the
+    # first day is already known then, and would leak into the first-day features.
+    flags = flags.join(per_ticket, "object_id", "left").where(
+        F.col("_escalated_at").isNull() | (F.col("_escalated_at") >= F.col("created_at") + F.expr("INTERVAL 1 DAY"))
+    )
+    first_role = per_ticket.select("object_id", "first_role")
     t = tables.tickets.select(
         "id", "object_id", "priority", "sla_id", ticket_kind().alias("kind"), F.col("created_at").alias("_c")
     )

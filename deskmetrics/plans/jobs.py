@@ -445,7 +445,7 @@ def calendar_install(spark: SparkSession, location: str) -> DataFrame:
 
 
 def escalation_risk_model(spark: SparkSession, location: str) -> DataFrame:
-    """Escalation risk from the first day of each ticket created for first level.
+    """Risk that a ticket still in first level after its first day is escalated later, from that day.
 
     The features are stored once in the shared folder and the model trains
     and scores from that copy, so the journal is parsed once.

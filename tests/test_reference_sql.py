@@ -39,3 +39,17 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     got = _sorted(getattr(jobs, name)(spark, location).collect())
     want = _sorted(_duck(location).execute(BY_NAME[name]).fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_expanded_records_match_field_extraction(spark, data_dir, folder):
+    """Field columns come from the data, so the SQL side is built from the discovered field names."""
+    from deskmetrics.plans.reference_sql import PAGES_CTE
+
+    location = os.path.join(data_dir, folder)
+    wide = jobs.expand_records(spark, location)
+    fields = wide.columns[3:]
+    assert fields
+    extract = ", ".join(f"json_extract_string(record, '$.\"{f}\"')" for f in fields)
+    want = _duck(location).execute(f"WITH {PAGES_CTE} SELECT batch_id, page, pos, {extract} FROM objs").fetchall()
+    assert _sorted(wide.collect()) == _sorted(want)

@@ -1,6 +1,7 @@
 """Physical plans: built-in operators only, no nested-loop joins, single scans where promised."""
 
 import os
+import re
 
 import pytest
 
@@ -44,3 +45,20 @@ def test_payloads_are_parsed_once(spark, data_dir, name):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Each parse emits its targets through one generator; other uses read a reused shuffle.
     assert plan.count("Generate inline") == 1
+
+
+def test_bucketed_log_reads_only_the_touched_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from deskmetrics import storage
+    from deskmetrics.streaming.changelog import read_buckets, write_epoch
+
+    base = storage.new_run_folder(spark, "test_buckets") + "/log"
+    rows_ = spark.range(2000).select(F.concat(F.lit("t"), F.col("id") % 500).alias("object_id"), F.col("id").alias("v"))
+    write_epoch(rows_.where("v < 1000"), base, 0, bucket_by="object_id")
+    write_epoch(rows_.where("v >= 1000"), base, 1, bucket_by="object_id")
+    touched = spark.createDataFrame([("t7",), ("t123",)], "object_id STRING")
+    got = read_buckets(spark, base, touched, "object_id")
+    assert sorted(r.v for r in got.collect()) == sorted(v for v in range(2000) if v % 500 in (7, 123))
+    scan = [line for line in _plan(got).splitlines() if "FileScan" in line][0]
+    assert re.search(r"bucket#\d+ IN \(\d+,\s?\d+\)", scan)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.config import DEFAULT, DeskConfig
+from deskmetrics.operators.sequence import position_in_key
 
 
 def first_level_roles(support_roles: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
@@ -62,9 +63,14 @@ def relevant_roles(
 
 
 def ranked_roles(relevant: DataFrame) -> DataFrame:
-    """Number each ticket's relevant events by ``(valid_from, role_id)``, from 1."""
-    w = Window.partitionBy("object_id").orderBy("valid_from", "role_id")
-    return relevant.select("object_id", "valid_from", "role_id", F.row_number().over(w).alias("rank"))
+    """Number each ticket's relevant events by ``(valid_from, role_id)``, from 1.
+
+    The numbering is computed per (ticket, hour) with offsets from the
+    ticket's earlier hours, so a ticket with very many events is not ranked
+    in one task.
+    """
+    events = relevant.select("object_id", "valid_from", "role_id")
+    return position_in_key(events, ["object_id"], "valid_from", "role_id", out="rank")
 
 
 def ticket_role_stats(relevant: DataFrame) -> DataFrame:

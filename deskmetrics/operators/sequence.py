@@ -55,3 +55,19 @@ def neighbours(df: DataFrame, keys: list[str], time: str, tiebreak: str, carry:
             )
         )
     return joined.select(*out)
+
+
+def position_in_key(df: DataFrame, keys: list[str], time: str, tiebreak: str, out: str = "rank") -> DataFrame:
+    """``df`` plus the 1-based position of each row within its key, ordered by ``(time, tiebreak)``.
+
+    Equal to ``row_number()`` over the key, but the row-level window runs per
+    ``(key, hour)``; each bucket's offset is the row count of the key's earlier
+    buckets, a running sum over the key's buckets.
+    """
+    rows = df.withColumn(_B, F.date_trunc(BUCKET, F.col(time)))
+    local = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, _B).orderBy(time, tiebreak)))
+    sizes = rows.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, _B, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, [*keys, _B])
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_rn")).cast("int").alias(out))

@@ -66,3 +66,21 @@ def test_forward_asof_matches_brute_force(spark):
             later = [t for kk, t, _ in events if kk == k and t >= at]
             want.append((k, at, user, min(later) if later else None))
         assert got == sorted(want, key=lambda r: (r[0], r[1], r[2], r[3] or dt.datetime.min))
+
+
+def test_position_in_key_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from deskmetrics.operators.sequence import position_in_key
+
+    events, _ = _random_rows(5)
+    distinct = sorted({(k, t, r) for k, t, r in events if r is not None})
+    df = spark.createDataFrame(distinct, "k STRING, t TIMESTAMP_NTZ, role STRING")
+    got = rows_of(position_in_key(df, ["k"], "t", "role"))
+    want = rows_of(df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("t", "role"))))
+    assert got == want
+
+
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())

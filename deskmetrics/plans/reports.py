@@ -83,9 +83,8 @@ def active_agents(
     counted = attributed_interactions(tables, config, mode).groupBy(
         F.to_date("at").alias("date"), "user_id", "role_id"
     ).agg(F.count(F.lit(1)).alias("journal_interactions"))
-    if ordered if ordered is not None else mode == "current":
-        return counted.orderBy(F.desc("date"), "user_id", "role_id")
-    return counted
+    sort = mode == "current" if ordered is None else ordered
+    return counted.orderBy(F.desc("date"), "user_id", "role_id") if sort else counted
 
 
 def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
@@ -99,8 +98,9 @@ def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT) -> Da
     )
 
 
-def first_level_resolution(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
-    """First-level flags per recent reportable ticket with a state row and a relevant role event.
+def first_level_flags_by_ticket(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """First-level flags per recent reportable ticket with a state row and a relevant role event,
+    with the ticket's ``object_id`` and ``created_at`` kept for rollups.
 
     ``is_created_for_fls``: the first relevant role is first-level.
     ``is_fls_resolution``: that, no relevant role outside first level, and closed.
@@ -111,6 +111,8 @@ def first_level_resolution(tables: DeskTables, config: DeskConfig = DEFAULT) ->
     started = F.col("started_in_fls")
     return scope.join(stats, "object_id", "inner").select(
         "id",
+        "object_id",
+        "created_at",
         "is_closed",
         started.alias("is_created_for_fls"),
         F.when((started == 1) & (F.col("has_non_fls") == 0) & (F.col("is_closed") == 1), 1)
@@ -120,21 +122,11 @@ def first_level_resolution(tables: DeskTables, config: DeskConfig = DEFAULT) ->
     )
 
 
-def first_level_flags_by_ticket(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
-    """First-level flags with the ticket's ``object_id`` and ``created_at`` kept for rollups."""
-    stats = rl.ticket_role_stats(relevant_role_events(tables, config))
-    scope = report_scope(tables.tickets, tables.ticket_states, config)
-    started = F.col("started_in_fls")
-    return scope.join(stats, "object_id", "inner").select(
-        "id",
-        "object_id",
-        "created_at",
-        "is_closed",
-        started.alias("is_created_for_fls"),
-        F.when((started == 1) & (F.col("has_non_fls") == 0) & (F.col("is_closed") == 1), 1)
-        .otherwise(0)
-        .alias("is_fls_resolution"),
-        F.when((started == 1) & (F.col("has_non_fls") == 1), 1).otherwise(0).alias("is_escalated"),
+def first_level_resolution(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """``(id, is_closed, is_created_for_fls, is_fls_resolution, is_escalated)``; see
+    :func:`first_level_flags_by_ticket`."""
+    return first_level_flags_by_ticket(tables, config).select(
+        "id", "is_closed", "is_created_for_fls", "is_fls_resolution", "is_escalated"
     )
 
 
@@ -170,37 +162,31 @@ def single_contact_resolution(tables: DeskTables, config: DeskConfig = DEFAULT)
     return single_contact_flags(tables, config).select("id", "is_closed", "is_single_contact_resolution")
 
 
+def _local_times(tables: DeskTables, config: DeskConfig, end_times: DataFrame | None) -> DataFrame:
+    profiles = bt.sla_profiles(tables.slas, tables.sla_levels, tables.time_profiles, tables.time_zones)
+    if end_times is None:
+        return bt.local_ticket_times(tables.tickets, profiles, config, end_col="closed_at")
+    return bt.local_ticket_times(tables.tickets.join(end_times, "id", "inner"), profiles, config, end_col="end_at")
+
+
 def turnaround_days(tables: DeskTables, config: DeskConfig = DEFAULT, end_times: DataFrame | None = None) -> DataFrame:
     """Per ticket, profile and local day: the working window and the minutes worked.
 
     ``end_times`` optionally replaces closure with another end instant
     (``id, end_at``); by default the ticket's closure is used.
     """
-    profiles = bt.sla_profiles(tables.slas, tables.sla_levels, tables.time_profiles, tables.time_zones)
-    tickets = tables.tickets
-    end_col = "closed_at"
-    if end_times is not None:
-        tickets = tickets.join(end_times, "id", "inner")
-        end_col = "end_at"
-    local = bt.local_ticket_times(tickets, profiles, config, end_col=end_col)
-    days = bt.ticket_days(local, config.calendar_start, config.calendar_end)
+    days = bt.ticket_days(_local_times(tables, config, end_times), config.calendar_start, config.calendar_end)
     hours = bt.working_hours(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight)
     return bt.daily_working_span(bt.scheduled_days(days, hours))
 
 
 def working_totals(tables: DeskTables, config: DeskConfig = DEFAULT, end_times: DataFrame | None = None) -> DataFrame:
     """Per ticket and profile: working minutes and days from creation to closure (or ``end_at``),
-    computed per weekday rather than per generated day (see :func:`~deskmetrics.operators.business_time.working_time`).
+    counted per weekday rather than per generated day (see
+    :func:`~deskmetrics.operators.business_time.working_time`).
     """
-    profiles = bt.sla_profiles(tables.slas, tables.sla_levels, tables.time_profiles, tables.time_zones)
-    tickets = tables.tickets
-    end_col = "closed_at"
-    if end_times is not None:
-        tickets = tickets.join(end_times, "id", "inner")
-        end_col = "end_at"
-    local = bt.local_ticket_times(tickets, profiles, config, end_col=end_col)
     windows = bt.weekly_windows(tables.time_profiles, tables.working_slots, wrap_midnight=config.wrap_midnight)
-    return bt.working_time(local, windows, config.calendar_start, config.calendar_end)
+    return bt.working_time(_local_times(tables, config, end_times), windows, config.calendar_start, config.calendar_end)
 
 
 def ticket_turnaround(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:

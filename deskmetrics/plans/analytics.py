@@ -41,22 +41,24 @@ def open_backlog_daily(tables: DeskTables, start: dt.date, end: dt.date) -> Data
     window over the requested days only.
     """
     t = tables.tickets.select(F.to_date("created_at").alias("c"), F.to_date("closed_at").alias("x"), "created_at", "closed_at")
-    forward = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at"))
-    created = t.groupBy(F.col("c").alias("date")).agg(F.count(F.lit(1)).alias("created"))
-    closed = t.where(F.col("x").isNotNull()).groupBy(F.col("x").alias("date")).agg(F.count(F.lit(1)).alias("closed"))
-    deltas = t.where(forward).select(
+    forward = (F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("created_at"))).cast("int")
+    # One event per creation and per closure, each carrying its three counters; one aggregate.
+    events = t.select(
         F.explode(
             F.array(
-                F.struct(F.col("c").alias("date"), F.lit(1).alias("d")),
-                F.struct(F.col("x").alias("date"), F.lit(-1).alias("d")),
+                F.struct(F.col("c").alias("date"), F.lit(1).alias("cr"), F.lit(0).alias("cl"), forward.alias("d")),
+                F.struct(F.col("x").alias("date"), F.lit(0).alias("cr"), F.lit(1).alias("cl"), (-forward).alias("d")),
             )
         ).alias("e")
-    ).where(F.col("e.date").isNotNull()).groupBy(F.col("e.date").alias("date")).agg(F.sum("e.d").alias("delta"))
+    ).where(F.col("e.date").isNotNull())
+    deltas = events.groupBy(F.col("e.date").alias("date")).agg(
+        F.sum("e.cr").alias("created"), F.sum("e.cl").alias("closed"), F.sum("e.d").alias("delta")
+    )
     opening = deltas.where(F.col("date") < F.lit(start)).select(F.coalesce(F.sum("delta"), F.lit(0))).scalar()
     days = bt.calendar_from_bounds(
         deltas.sparkSession.range(1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
     ).select("date")
-    series = days.join(deltas, "date", "left").join(created, "date", "left").join(closed, "date", "left")
+    series = days.join(deltas, "date", "left")
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.select(
         "date",

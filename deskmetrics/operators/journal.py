@@ -109,9 +109,11 @@ def payload_quarantine(journal: DataFrame) -> DataFrame:
     Entries are distinct by id.
     """
     needed = (*codes.ROLE_EVENT_ACTIONS, codes.FORWARD_TO_USER)
-    rows = journal.where(F.col("action").isin(*needed)).dropDuplicates(["id"])
     action = F.col("action")
     needs_first = action.isin(1, 19, 3, 2, 30)
     needs_second = action.isin(74, 30)
     reason = payload_problem(F.col("solution_params"), needs_first, needs_second)
-    return rows.select("id", "object_id", "action", reason.alias("reason")).where(F.col("reason").isNotNull())
+    # Judge each row where it is read, then de-duplicate the small result rows by id
+    # (copies of an id are identical), so payloads are never shuffled.
+    judged = journal.where(action.isin(*needed)).select("id", "object_id", "action", reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull()).dropDuplicates(["id"])

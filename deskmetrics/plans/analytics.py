@@ -492,8 +492,10 @@ def ticket_scan(tables: DeskTables) -> DataFrame:
         ("journal", "orphan_journal", j.select("object_id").join(t.select("object_id"), "object_id", "left_anti")),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(tn).alias("table_name"), F.lit(ck).alias("check"), "violations") for tn, ck, df in checks]
-    cols = j.columns
-    repeated = j.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).agg(
+    # Exact repeats share the id and a SHA-256 of the whole row (its JSON form keeps nulls apart),
+    # so only (id, digest) is shuffled, not the payloads.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in j.columns])), 256)
+    repeated = j.groupBy("id", digest.alias("_row")).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations")
     ).select(F.lit("journal").alias("table_name"), F.lit("repeated_rows").alias("check"), "violations")
     out = parts[0]

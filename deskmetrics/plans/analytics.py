@@ -303,8 +303,11 @@ def role_dwell_hours(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFr
     t = tables.tickets.select("object_id", F.coalesce("closed_at", ntz_literal(config.as_of)).alias("_end"))
     spells = seq.join(t, "object_id")
     until = F.coalesce(F.col("next_valid_from"), F.greatest(F.col("_end"), F.col("valid_from")))
+    # Whole microseconds are summed exactly and divided once, so the hours do not depend on
+    # the order in which partial sums meet.
+    micros = F.timestamp_diff("MICROSECOND", F.col("valid_from"), until)
     return spells.groupBy("object_id", "role_id").agg(
-        F.sum(hours_between(F.col("valid_from"), until)).alias("hours"), F.count(F.lit(1)).alias("n_spells")
+        (F.sum(micros).cast("double") / F.lit(3_600_000_000.0)).alias("hours"), F.count(F.lit(1)).alias("n_spells")
     )
 
 

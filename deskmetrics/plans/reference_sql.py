@@ -646,8 +646,8 @@ FROM sq WHERE prev_role IS NOT NULL AND prev_role <> role_id GROUP BY 1, 2
 ROLE_DWELL_HOURS = f"""
 WITH {_SEQ_CTE}, {TICKETS_CTE}
 SELECT sq.object_id, sq.role_id,
-       sum((epoch_us(coalesce(sq.next_at, greatest(coalesce(t.closed_at, {_AS_OF}), sq.valid_from)))
-            - epoch_us(sq.valid_from)) / 3600000000.0) AS hours,
+       sum(epoch_us(coalesce(sq.next_at, greatest(coalesce(t.closed_at, {_AS_OF}), sq.valid_from)))
+           - epoch_us(sq.valid_from)) / 3600000000.0 AS hours,
        count(*) AS n_spells
 FROM sq JOIN t ON sq.object_id = t.object_id
 GROUP BY 1, 2

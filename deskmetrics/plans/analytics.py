@@ -359,7 +359,7 @@ def turnaround_by_sla_priority(tables: DeskTables, config: DeskConfig = DEFAULT)
     ta = reports.ticket_turnaround(tables, config).join(tables.tickets.select("id", "sla_id", "priority"), "id")
     stats = ta.groupBy("sla_id", "priority").agg(
         F.count(F.lit(1)).alias("n_tickets"),
-        F.avg(F.col("net_hours").cast("double")).alias("avg_net_hours"),
+        (F.sum("net_hours").cast("double") / F.count(F.lit(1))).alias("avg_net_hours"),
         F.max("net_hours").alias("max_net_hours"),
         F.sum("net_days").cast("bigint").alias("sum_net_days"),
     )

@@ -397,7 +397,7 @@ ta AS (
 j AS (SELECT ta.*, t.sla_id, t.priority FROM ta JOIN t ON ta.id = t.id),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY sla_id, priority ORDER BY net_hours) AS rn,
                   count(*) OVER (PARTITION BY sla_id, priority) AS n FROM j)
-SELECT sla_id, priority, count(*) AS n_tickets, avg(CAST(net_hours AS DOUBLE)) AS avg_net_hours,
+SELECT sla_id, priority, count(*) AS n_tickets, CAST(sum(net_hours) AS DOUBLE) / count(*) AS avg_net_hours,
        max(net_hours) AS max_net_hours,
        max(CASE WHEN rn = CAST(ceil(n / 2.0) AS BIGINT) THEN net_hours END) AS median_net_hours,
        sum(net_days) AS sum_net_days

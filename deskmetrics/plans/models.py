@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics import config as codes
@@ -126,22 +127,19 @@ def escalation_risk(feats: DataFrame, holdout_share: float = 0.2) -> DataFrame:
 
 
 def held_out_auc(scores: DataFrame) -> float | None:
-    """Area under the ROC curve of the held-out scores (rank statistic, ties averaged)."""
+    """Area under the ROC curve of the held-out scores; None when one class is missing.
+
+    Spark ML's evaluator sorts the scores distributedly; ``numBins=0`` keeps
+    every distinct score (no down-sampling), so the area is exact.
+    """
     test = scores.where(F.col("split") == "test")
-    ranked = test.groupBy("risk").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")
-    )
-    w = Window.orderBy("risk").rowsBetween(Window.unboundedPreceding, -1)
-    with_rank = ranked.withColumn("below", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    agg = with_rank.agg(
-        F.sum(F.col("pos") * (F.col("below") + (F.col("n") + 1) / 2)).alias("rank_sum"),
-        F.sum("pos").alias("p"),
-        F.sum("n").alias("total"),
-    ).first()
-    p, total = agg["p"], agg["total"]
-    if not p or p == total:
+    classes = test.agg(F.count_distinct("label")).first()[0]
+    if classes < 2:
         return None
-    return (agg["rank_sum"] - p * (p + 1) / 2) / (p * (total - p))
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="risk", labelCol="label", metricName="areaUnderROC", numBins=0
+    )
+    return evaluator.evaluate(test)
 
 
 def turnaround_forecast(tables: DeskTables, config: DeskConfig = DEFAULT, accuracy: int = 10000) -> DataFrame:

@@ -5,7 +5,6 @@ import re
 import uuid
 import xml.etree.ElementTree as ET
 
-from pyspark.sql import functions as F
 
 from deskmetrics.functions.xml import with_targets
 

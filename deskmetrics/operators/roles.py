@@ -73,19 +73,35 @@ def ranked_roles(relevant: DataFrame) -> DataFrame:
     return position_in_key(events, ["object_id"], "valid_from", "role_id", out="rank")
 
 
-def ticket_role_stats(relevant: DataFrame) -> DataFrame:
-    """``(object_id, started_in_fls, has_non_fls)`` per ticket with a relevant event.
+def ticket_role_summary(relevant: DataFrame) -> DataFrame:
+    """Per ticket with a relevant event: its first relevant event, its first event outside first
+    level, and the two first-level indicators, all from one aggregate.
 
-    The first event is ``min`` of ``(valid_from, role_id, is_first_level)``, a
-    plain aggregate with a map-side partial step, so no per-ticket sort is needed.
+    Columns: ``object_id, started_in_fls, has_non_fls, first_role, first_at, escalated_role,
+    escalated_at``. The first events are ``min`` of ``(valid_from, role_id)`` structs, so repeated
+    events change nothing and no per-ticket sort is needed.
     """
     first = F.min(F.struct("valid_from", "role_id", "is_first_level"))
-    return relevant.groupBy("object_id").agg(
-        first["is_first_level"].alias("started_in_fls"),
-        F.max(1 - F.col("is_first_level")).alias("has_non_fls"),
+    outside = F.min(F.when(F.col("is_first_level") == 0, F.struct("valid_from", "role_id")))
+    agg = relevant.groupBy("object_id").agg(
+        first.alias("_first"), outside.alias("_out"), F.max(1 - F.col("is_first_level")).alias("has_non_fls")
+    )
+    return agg.select(
+        "object_id",
+        F.col("_first.is_first_level").alias("started_in_fls"),
+        "has_non_fls",
+        F.col("_first.role_id").alias("first_role"),
+        F.col("_first.valid_from").alias("first_at"),
+        F.col("_out.role_id").alias("escalated_role"),
+        F.col("_out.valid_from").alias("escalated_at"),
     )
 
 
+def ticket_role_stats(relevant: DataFrame) -> DataFrame:
+    """``(object_id, started_in_fls, has_non_fls)`` per ticket with a relevant event."""
+    return ticket_role_summary(relevant).select("object_id", "started_in_fls", "has_non_fls")
+
+
 def first_relevant_role(relevant: DataFrame) -> DataFrame:
     """``(object_id, role_id, valid_from)`` of each ticket's first relevant event."""
     first = F.min(F.struct("valid_from", "role_id"))
@@ -97,7 +113,8 @@ def first_relevant_role(relevant: DataFrame) -> DataFrame:
 def padded_roles(assignments: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per ticket with a current role and a role event: that role, dated at the last event.
 
-    Null-role events count as events here.
+    Null-role events count as events here. Repeated events change nothing (a
+    ``max``), so the events need not be de-duplicated first.
     """
     last_event = assignments.groupBy("object_id").agg(F.max("valid_from").alias("valid_from"))
     current = tickets.where(F.col("recipient_role").isNotNull()).select(

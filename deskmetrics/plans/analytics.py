@@ -119,10 +119,8 @@ def role_backlog_daily(tables: DeskTables, start: dt.date, end: dt.date) -> Data
 
 def fls_rates_by_role(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Resolution and escalation rates of tickets created for first level, per first relevant role."""
-    relevant = reports.relevant_role_events(tables, config)
-    first = rl.first_relevant_role(relevant).select("object_id", "role_id")
     flags = reports.first_level_flags_by_ticket(tables, config).where(F.col("is_created_for_fls") == 1)
-    g = flags.join(first, "object_id").groupBy("role_id").agg(
+    g = flags.groupBy(F.col("first_role").alias("role_id")).agg(
         F.count(F.lit(1)).alias("n_created_for_fls"),
         F.sum("is_fls_resolution").cast("bigint").alias("n_resolved"),
         F.sum("is_escalated").cast("bigint").alias("n_escalated"),
@@ -136,19 +134,14 @@ def fls_rates_by_role(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataF
 
 def escalation_details(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Per escalated ticket: its first relevant role, the first non-first-level role, and the hours between."""
-    relevant = reports.relevant_role_events(tables, config)
-    firsts = relevant.groupBy("object_id").agg(
-        F.min(F.struct("valid_from", "role_id")).alias("f"),
-        F.min(F.when(F.col("is_first_level") == 0, F.struct("valid_from", "role_id"))).alias("x"),
-    )
     escalated = reports.first_level_flags_by_ticket(tables, config).where(F.col("is_escalated") == 1)
-    return escalated.join(firsts, "object_id").select(
+    return escalated.select(
         "id",
-        F.col("f.role_id").alias("first_fls_role"),
-        F.col("f.valid_from").alias("first_at"),
-        F.col("x.role_id").alias("escalated_role"),
-        F.col("x.valid_from").alias("escalated_at"),
-        hours_between(F.col("f.valid_from"), F.col("x.valid_from")).alias("hours_to_escalation"),
+        F.col("first_role").alias("first_fls_role"),
+        "first_at",
+        "escalated_role",
+        "escalated_at",
+        hours_between(F.col("first_at"), F.col("escalated_at")).alias("hours_to_escalation"),
     )
 
 

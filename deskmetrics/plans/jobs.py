@@ -111,7 +111,7 @@ def ticket_role_stats(spark: SparkSession, location: str) -> DataFrame:
 def padded_roles(spark: SparkSession, location: str) -> DataFrame:
     """Each ticket's current role dated at its last role event."""
     t = _tables(spark, location)
-    return rl.padded_roles(jr.role_assignments(t.journal), t.tickets)
+    return rl.padded_roles(jr.role_events(t.journal), t.tickets)
 
 
 def role_as_of(spark: SparkSession, location: str) -> DataFrame:

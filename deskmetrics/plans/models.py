@@ -45,17 +45,11 @@ def first_day_features(tables: DeskTables, config: DeskConfig = DEFAULT) -> Data
     included) and acting users in the first day.
     """
     flags = reports.first_level_flags_by_ticket(tables, config).where(F.col("is_created_for_fls") == 1)
-    relevant = reports.relevant_role_events(tables, config)
-    per_ticket = relevant.groupBy("object_id").agg(
-        F.min(F.struct("valid_from", "role_id"))["role_id"].alias("first_role"),
-        F.min(F.when(F.col("is_first_level") == 0, F.col("valid_from"))).alias("_escalated_at"),
-    )
     # Only tickets still in first level a day after creation are scored: an escalation on the
     # first day is already known then, and would leak into the first-day features.
-    flags = flags.join(per_ticket, "object_id", "left").where(
-        F.col("_escalated_at").isNull() | (F.col("_escalated_at") >= F.col("created_at") + F.expr("INTERVAL 1 DAY"))
+    flags = flags.where(
+        F.col("escalated_at").isNull() | (F.col("escalated_at") >= F.col("created_at") + F.expr("INTERVAL 1 DAY"))
     )
-    first_role = per_ticket.select("object_id", "first_role")
     t = tables.tickets.select(
         "id", "object_id", "priority", "sla_id", ticket_kind().alias("kind"), F.col("created_at").alias("_c")
     )
@@ -80,9 +74,8 @@ def first_day_features(tables: DeskTables, config: DeskConfig = DEFAULT) -> Data
         F.lit("unknown"),
     )
     feats = (
-        flags.select("object_id", "created_at", F.col("is_escalated").cast("double").alias("label"))
+        flags.select("object_id", "created_at", "first_role", F.col("is_escalated").cast("double").alias("label"))
         .join(t.drop("_c"), "object_id")
-        .join(first_role, "object_id", "left")
         .join(per, "object_id", "left")
     )
     counts = ["n_first_day", "n_accepts", "n_emails", "n_edits", "n_forwards", "n_users"]

@@ -59,7 +59,7 @@ def attributed_interactions(tables: DeskTables, config: DeskConfig = DEFAULT, mo
     """
     interactions = jr.distinct_interactions(tables.journal, tables.tickets, config)
     if mode == "current":
-        padded = rl.padded_roles(jr.role_assignments(tables.journal), tables.tickets)
+        padded = rl.padded_roles(jr.role_events(tables.journal), tables.tickets)
         joined = interactions.join(padded, "object_id", "inner").where(F.col("valid_from") <= F.col("at"))
         return joined.select("object_id", "at", "user_id", "role_id")
     if mode == "timeline":
@@ -87,10 +87,15 @@ def active_agents(
     return counted.orderBy(F.desc("date"), "user_id", "role_id") if sort else counted
 
 
-def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
-    """Distinct role events that count for first-level analysis, with ``is_first_level``."""
+def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT, distinct: bool = True) -> DataFrame:
+    """Role events that count for first-level analysis, with ``is_first_level``.
+
+    ``distinct=False`` keeps repeated events; callers that only take ``min`` or
+    ``max`` per ticket use it to save the de-duplicating shuffle.
+    """
+    events = jr.role_assignments(tables.journal) if distinct else jr.role_events(tables.journal)
     return rl.relevant_roles(
-        jr.role_assignments(tables.journal),
+        events,
         tables.support_roles,
         tables.desk_config,
         config,
@@ -100,16 +105,17 @@ def relevant_role_events(tables: DeskTables, config: DeskConfig = DEFAULT) -> Da
 
 def first_level_flags_by_ticket(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """First-level flags per recent reportable ticket with a state row and a relevant role event,
-    with the ticket's ``object_id`` and ``created_at`` kept for rollups.
+    with the ticket's ``object_id``, ``created_at``, first relevant role and first role outside
+    first level kept for rollups.
 
     ``is_created_for_fls``: the first relevant role is first-level.
     ``is_fls_resolution``: that, no relevant role outside first level, and closed.
     ``is_escalated``: created for first level and some relevant role is not (open or closed).
     """
-    stats = rl.ticket_role_stats(relevant_role_events(tables, config))
+    summary = rl.ticket_role_summary(relevant_role_events(tables, config, distinct=False))
     scope = report_scope(tables.tickets, tables.ticket_states, config)
     started = F.col("started_in_fls")
-    return scope.join(stats, "object_id", "inner").select(
+    return scope.join(summary, "object_id", "inner").select(
         "id",
         "object_id",
         "created_at",
@@ -119,6 +125,10 @@ def first_level_flags_by_ticket(tables: DeskTables, config: DeskConfig = DEFAULT
         .otherwise(0)
         .alias("is_fls_resolution"),
         F.when((started == 1) & (F.col("has_non_fls") == 1), 1).otherwise(0).alias("is_escalated"),
+        "first_role",
+        "first_at",
+        "escalated_role",
+        "escalated_at",
     )
 
 

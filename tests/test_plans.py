@@ -35,7 +35,9 @@ def test_one_journal_scan(spark, data_dir, name):
     assert plan.count("journal.parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["active_agents_timeline", "role_backlog_daily", "first_level_resolution"])
+@pytest.mark.parametrize(
+    "name", ["active_agents_timeline", "role_backlog_daily", "first_level_resolution", "fls_rates_by_role", "escalation_details"]
+)
 def test_payloads_are_parsed_once(spark, data_dir, name):
     # Without adaptive execution, shuffle reuse is decided when planning and shows in the plan.
     spark.conf.set("spark.sql.adaptive.enabled", "false")

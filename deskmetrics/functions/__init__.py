@@ -7,7 +7,7 @@ from deskmetrics.functions.columns import (
     ntz_literal,
     time_of_day_minutes,
 )
-from deskmetrics.functions.xml import fragment_targets, payload_problem
+from deskmetrics.functions.xml import fragment_targets, payload_problem, with_targets
 
 __all__ = [
     "guid",
@@ -17,4 +17,5 @@ __all__ = [
     "time_of_day_minutes",
     "fragment_targets",
     "payload_problem",
+    "with_targets",
 ]

@@ -948,6 +948,39 @@ FROM handled h LEFT JOIN per ON h.object_id || '|' || CAST(h.at_ AS VARCHAR) ||
 GROUP BY 1, 2
 """
 
+
+CALENDAR_INSTALL = """
+SELECT CAST(date_diff('day', DATE '2010-01-01', CAST(g.d AS DATE)) AS INTEGER) AS day_index, CAST(g.d AS DATE) AS date,
+       CAST(isodow(CAST(g.d AS DATE)) AS INTEGER) AS weekday
+FROM generate_series(TIMESTAMP '2010-01-01', TIMESTAMP '2099-12-31', INTERVAL 1 DAY) AS g(d)
+"""
+
+# The streams end with the same rows as the batch queries over the whole landed data.
+JOURNAL_INGEST_STREAM = """
+SELECT lower(id) AS id, any_value(lower(object_id)) AS object_id, any_value(created_at) AS created_at,
+       any_value(lower(creator)) AS creator, any_value(action) AS action, any_value(solution_params) AS solution_params
+FROM journal GROUP BY lower(id)
+"""
+
+CURRENT_ROLE_STREAM = f"""
+WITH {JOURNAL_FRAGMENTS_CTE}, {ROLE_EVENTS_CTE},
+r AS (
+  SELECT object_id, role_id, valid_from,
+         row_number() OVER (PARTITION BY object_id ORDER BY valid_from DESC, role_id DESC) AS rn
+  FROM ra WHERE role_id IS NOT NULL
+)
+SELECT object_id, role_id, valid_from AS since FROM r WHERE rn = 1
+"""
+
+SINGLE_CONTACT_STREAM = SINGLE_CONTACT_RESOLUTION
+
+ACTIVE_AGENTS_STREAM = ACTIVE_AGENTS_TIMELINE
+
+REFRESH_STREAM = f"""
+WITH {TYPED_CTE}
+SELECT Id, LastChangeDate, ClosedDate, CreatedDate, State_Value, RefreshTimestampUTC FROM snap
+"""
+
 BY_NAME: dict[str, str] = {
     "journal_targets": JOURNAL_TARGETS,
     "role_assignments": ROLE_ASSIGNMENTS,
@@ -1013,4 +1046,10 @@ BY_NAME: dict[str, str] = {
     "journal_payload_quarantine": JOURNAL_PAYLOAD_QUARANTINE,
     "open_ticket_aging": OPEN_TICKET_AGING,
     "agent_handle_time": AGENT_HANDLE_TIME,
+    "calendar_install": CALENDAR_INSTALL,
+    "journal_ingest_stream": JOURNAL_INGEST_STREAM,
+    "current_role_stream": CURRENT_ROLE_STREAM,
+    "single_contact_stream": SINGLE_CONTACT_STREAM,
+    "active_agents_stream": ACTIVE_AGENTS_STREAM,
+    "refresh_stream": REFRESH_STREAM,
 }

@@ -9,6 +9,7 @@ import pytest
 
 from deskmetrics.plans import jobs
 from deskmetrics.plans.reference_sql import BY_NAME
+from deskmetrics.streaming import jobs as stream_jobs
 
 
 def _norm(v):
@@ -36,7 +37,8 @@ def _duck(folder):
 @pytest.mark.parametrize("name", sorted(BY_NAME))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     location = os.path.join(data_dir, folder)
-    got = _sorted(getattr(jobs, name)(spark, location).collect())
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    got = _sorted(job(spark, location).collect())
     want = _sorted(_duck(location).execute(BY_NAME[name]).fetchall())
     assert got == want
 

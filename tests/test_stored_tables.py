@@ -41,3 +41,15 @@ def test_quarantine_tables_read_back_whole(spark, data_dir):
     }
     unmatched = jobs.turnaround_unmatched(spark, location)
     assert unmatched.count() == unmatched.select("id").distinct().count()
+
+
+def test_snapshot_does_not_depend_on_the_order_of_runs(spark, data_dir):
+    rows_all = exports.ticket_activities(read_raw(spark, os.path.join(data_dir, "sf0.01"), "api_pages"))
+    batches = sorted(r[0] for r in rows_all.select("batch_id").distinct().collect())
+    cols = ["Id", "LastChangeDate", "RefreshTimestampUTC", "State_Value", "ClosedDate"]
+    want = rows(exports.merge_snapshot(rows_all), *cols)
+    for order in (batches, list(reversed(batches))):
+        snap = exports.merge_snapshot(rows_all.where(F.col("batch_id") == order[0]))
+        for b in order[1:]:
+            snap = exports.upsert(snap, rows_all.where(F.col("batch_id") == b))
+        assert rows(snap, *cols) == want

@@ -53,3 +53,11 @@ def test_snapshot_does_not_depend_on_the_order_of_runs(spark, data_dir):
         for b in order[1:]:
             snap = exports.upsert(snap, rows_all.where(F.col("batch_id") == b))
         assert rows(snap, *cols) == want
+
+
+def test_calendar_series_bounds(spark):
+    from deskmetrics.operators import business_time as bt
+
+    assert bt.calendar_series(spark, dt.date(2024, 2, 1), dt.date(2024, 1, 31)).count() == 0
+    days = rows(bt.calendar_series(spark, dt.date(2024, 2, 28), dt.date(2024, 3, 1)))
+    assert days == [(0, dt.date(2024, 2, 28), 3), (1, dt.date(2024, 2, 29), 4), (2, dt.date(2024, 3, 1), 5)]

@@ -88,8 +88,13 @@ def latent_vectors(sample: DataFrame, weights: np.ndarray, dimensions: int, roun
                 words = np.stack(batch["sample"].to_numpy(zero_copy_only=False))
                 scale = weights[words]
                 scale = scale / np.linalg.norm(scale, axis=1, keepdims=True)
-                for i, (word, value) in enumerate(zip(words, scale)):
-                    np.add.at(product, word, np.outer(value, value @ block[word]).astype(np.float32))
+                for start in range(0, len(words), 500):
+                    word, value = words[start : start + 500], scale[start : start + 500]
+                    spread = value[:, :, None] * np.einsum("np,npd->nd", value, block[word])[:, None]
+                    order = np.argsort(word.ravel(), kind="stable")
+                    own = word.ravel()[order]
+                    new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                    product[own[new]] += np.add.reduceat(spread.reshape(-1, block.shape[1])[order], new, axis=0)
             yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["product"])
 
         products = rows.mapInArrow(multiply, "product binary").collect()
@@ -106,6 +111,10 @@ class Items:
         self.words = [words[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
         self.latent = np.array([vectors[[w % FEATURES for w in own]].sum(axis=0) for own in self.words], np.float32)
         self.latent /= np.maximum(np.linalg.norm(self.latent, axis=1, keepdims=True), 1e-9)
+        self.holds = np.zeros((len(rows), FEATURES), bool)
+        for holds, own in zip(self.holds, self.words):
+            holds[[w % FEATURES for w in own]] = True
+        self.sizes = np.array([len(own) for own in self.words])
         self.masks = [self._mask(own) for own in self.words]
         self.endings = [self._mask(own[-ending:]) for own in self.words]
 
@@ -137,9 +146,9 @@ def find_leaks(
     item_column: str = "item_id",
     passage: int = 32,
     stride: int = 8,
-    dimensions: int = 64,
+    dimensions: int = 128,
     fit_passages: int = 20_000,
-    least_cosine: float = 0.6,
+    least_cosine: float = 0.5,
     least_common: float = 0.7,
     ending: int = 6,
     least_ending: float = 0.5,
@@ -161,7 +170,7 @@ def find_leaks(
     weights = np.full(FEATURES, np.log(1 + total), np.float32)
     for word, n in counted.items():
         weights[word] = np.log((1 + total) / (1 + n))
-    weights += 1e-3
+    weights = weights**2 + 1e-3  # squared, so that common words don't make unrelated passages alike
     sample = statistics.where("rank IS NOT NULL").orderBy("rank").limit(fit_passages).select("sample")
     vectors = latent_vectors(sample, weights, dimensions)
 
@@ -180,16 +189,24 @@ def find_leaks(
                 words, first = _words(batch["text"])
                 if items is None or not len(words):
                     continue
+                features = (words % FEATURES).astype(np.int64)
                 running = np.zeros((len(words) + 1, dimensions), np.float32)
-                np.cumsum(vectors[(words % FEATURES).astype(np.int64)], axis=0, out=running[1:])
+                np.cumsum(vectors[features], axis=0, out=running[1:])
                 left = np.repeat(first[:-1], np.diff(first))
                 at = np.flatnonzero((np.arange(len(words)) - left) % stride == 0)
                 text = np.searchsorted(first, at, side="right") - 1
                 window = running[np.minimum(at + passage, first[text + 1])] - running[at]
                 window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
                 cosines = window @ items.latent.T
+                features = np.append(features, np.zeros(passage, np.int64))
+                near, item = np.nonzero(cosines >= least_cosine)
+                # A window that lacks most of the item's words can't hold them in order either.
+                shared = np.zeros(len(near), np.int32)
+                for step in range(passage):
+                    shared += items.holds[item, features[at[near] + step]]
+                enough = 2 * shared >= np.minimum(items.sizes[item], passage)
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for i, j in zip(*np.nonzero(cosines >= least_cosine)):
+                for i, j in zip(near[enough], item[enough]):
                     own, size = int(text[i]), len(items.words[j])
                     around = words[max(first[own], at[i] - size) : min(first[own + 1], at[i] + passage + size)].tolist()
                     common = items.common(items.masks[j], around)

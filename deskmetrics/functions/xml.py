@@ -28,8 +28,11 @@ PAYLOAD_SCHEMA = (
 )
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
+_MISC = r"(?:\s++|<!--(?s:.*?)-->)*+"  # white space and comments, which may surround the document element
 # The document element must be <parameters>, optionally after an XML declaration.
-_ROOT_PATTERN = r"^\s*(<\?xml[^>]*\?>)?\s*<parameters[\s/>]"
+_ROOT_PATTERN = rf"^\s*(?:<\?xml[^>]*\?>)?{_MISC}<parameters[\s/>]"
+# Anything else after its end, such as text or a second element, makes the payload malformed.
+_TRAILING_PATTERN = rf"</parameters\s*>{_MISC}[^\s]"
 
 
 def _parsed(payload: Column) -> Column:
@@ -51,8 +54,12 @@ def _fragments(parsed: Column) -> Column:
     return F.flatten(per_param)
 
 
+def _has_one_root(payload: Column) -> Column:
+    return payload.rlike(_ROOT_PATTERN) & ~payload.rlike(_TRAILING_PATTERN)
+
+
 def _well_formed(payload: Column, parsed: Column) -> Column:
-    return payload.rlike(_ROOT_PATTERN) & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    return _has_one_root(payload) & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 
 def _as_guid(text: Column) -> Column:
@@ -60,24 +67,6 @@ def _as_guid(text: Column) -> Column:
     return F.when(trimmed.rlike(GUID_PATTERN), F.lower(trimmed))
 
 
-def fragment_targets(payload: Column) -> tuple[Column, Column]:
-    """``(fragment_1, fragment_2)`` as column expressions: the first and second target GUIDs,
-    lower-cased, or null.
-
-    Inside one ``select`` this is fine; when the targets feed several
-    expressions or a filter, use :func:`with_targets`, which parses each
-    payload exactly once.
-    """
-    frags = _guarded_fragments(payload)
-    return _as_guid(F.try_element_at(frags, F.lit(1))), _as_guid(F.try_element_at(frags, F.lit(2)))
-
-
-def _guarded_fragments(payload: Column) -> Column:
-    has_fragments = F.instr(payload, "fragmentId") > 0
-    parsed = _parsed(payload)
-    return F.when(has_fragments & _well_formed(payload, parsed), _fragments(parsed))
-
-
 def with_targets(df: DataFrame, payload: str = "solution_params", first: str = "fragment_1", second: str = "fragment_2") -> DataFrame:
     """``df`` plus the first and second target GUIDs of its payload column, parsing each payload once.
 
@@ -89,7 +78,7 @@ def with_targets(df: DataFrame, payload: str = "solution_params", first: str = "
     targets cannot be pushed below the generator that emits them.
     """
     p = F.col(payload)
-    candidate = (F.instr(p, "fragmentId") > 0) & p.rlike(_ROOT_PATTERN)
+    candidate = (F.instr(p, "fragmentId") > 0) & _has_one_root(p)
     parsed = df.withColumn("_xml", F.when(candidate, _parsed(p)))
     listed = parsed.withColumn(
         "_frags", F.when(F.col("_xml").isNotNull() & F.col("_xml")["_corrupt_record"].isNull(), _fragments(F.col("_xml")))
@@ -116,7 +105,7 @@ def payload_problem(payload: Column, needs_first: Column, needs_second: Column)
         needs_second & ~F.coalesce(F.trim(f2).rlike(GUID_PATTERN), F.lit(False))
     )
     return (
-        F.when(payload.isNull() | (F.length(F.trim(payload)) == 0), F.lit("null_payload"))
+        F.when(payload.isNull() | (payload == ""), F.lit("null_payload"))
         .when(~_well_formed(payload, parsed), F.lit("malformed"))
         .when(missing, F.lit("missing_target"))
         .when(bad, F.lit("not_guid"))

@@ -74,24 +74,27 @@ def participant_counts(participants: DataFrame) -> DataFrame:
     )
 
 
+def _manual_actions(journal: DataFrame, config: DeskConfig) -> DataFrame:
+    acts = recent_rows(journal, "created_at", config).where(
+        F.col("creator").isNotNull() & F.col("action").isin(*config.interaction_actions)
+    )
+    return acts.select("object_id", F.col("created_at").alias("at"), F.col("creator").alias("user_id"))
+
+
 def agent_interactions(journal: DataFrame, tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
     """``(object_id, at, user_id)`` of recent manual actions on reportable tickets.
 
     One row per journal row; repeated journal rows repeat. The ticket side is a
     left-semi join, so a ticket is never multiplied.
     """
-    acts = recent_rows(journal, "created_at", config).where(
-        F.col("creator").isNotNull() & F.col("action").isin(*config.interaction_actions)
-    )
     reportable = tickets.where(is_reportable()).select("object_id")
-    return acts.join(reportable, "object_id", "left_semi").select(
-        "object_id", F.col("created_at").alias("at"), F.col("creator").alias("user_id")
-    )
+    return _manual_actions(journal, config).join(reportable, "object_id", "left_semi")
 
 
 def distinct_interactions(journal: DataFrame, tickets: DataFrame, config: DeskConfig = DEFAULT) -> DataFrame:
     """Agent interactions with one row per ticket, instant and user (several actions count once)."""
-    return agent_interactions(journal, tickets, config).distinct()
+    acts = _manual_actions(journal, config).distinct()  # before the join, so that a busy ticket is spread and shrunk first
+    return acts.join(tickets.where(is_reportable()).select("object_id"), "object_id", "left_semi")
 
 
 def journal_dedup(journal: DataFrame) -> DataFrame:

@@ -207,10 +207,10 @@ def distinct_agents_daily(tables: DeskTables, config: DeskConfig = DEFAULT) -> D
     )
 
 
-def distinct_agents_daily_approx(tables: DeskTables, config: DeskConfig = DEFAULT, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct agents per UTC day (HyperLogLog++, relative error ``rsd``)."""
+def distinct_agents_daily_approx(tables: DeskTables, config: DeskConfig = DEFAULT, precision: int = 14) -> DataFrame:
+    """Estimated distinct agents per UTC day, from HyperLogLog sketches of 2 ** ``precision`` registers."""
     ia = jr.distinct_interactions(tables.journal, tables.tickets, config)
-    return ia.groupBy(F.to_date("at").alias("date")).agg(F.approx_count_distinct("user_id", rsd).alias("approx_agents"))
+    return ia.groupBy(F.to_date("at").alias("date")).agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision))).alias("approx_agents"))
 
 
 def role_activity_monthly(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
@@ -416,7 +416,7 @@ def agent_handle_time(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataF
     found with a forward as-of match; accepts with none (still in hand) count
     in ``n_accepts`` but not in the hours.
     """
-    reportable = tables.tickets.where(is_reportable()).select("object_id")
+    reportable = tables.tickets.where(is_reportable() & F.col("sla_id").isNotNull()).select("object_id")
     accepts = (
         recent_rows(tables.journal, "created_at", config)
         .where((F.col("action") == codes.ACCEPT) & F.col("creator").isNotNull())
@@ -451,7 +451,8 @@ def agent_handle_time(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataF
     return keyed.join(per_accept, "id", "left").groupBy("user_id", month_start(F.col("at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_accepts"),
         F.count("minutes").alias("n_handled"),
-        bt.hours_decimal(F.coalesce(F.sum("minutes"), F.lit(0))).alias("handle_hours"),
+        # Wider than one ticket's hours: an automation account's month may hold millions of accepts.
+        (F.coalesce(F.sum("minutes"), F.lit(0)).cast("decimal(20,0)") / F.lit(60).cast("decimal(20,0)")).cast("decimal(18,2)").alias("handle_hours"),
         F.try_divide(F.sum("minutes").cast("double"), F.count("minutes").cast("double") * F.lit(60.0)).alias("avg_handle_hours"),
     )
 

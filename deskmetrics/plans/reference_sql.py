@@ -922,7 +922,8 @@ AGENT_HANDLE_TIME = f"""
 WITH {JOURNAL_FRAGMENTS_CTE},
 tk AS (
   SELECT lower(object_id) AS object_id, lower(sla_id) AS sla_id, priority,
-         (as_ticket IS NOT NULL OR as_incident IS NOT NULL OR as_service_request IS NOT NULL) AS reportable
+         (as_ticket IS NOT NULL OR as_incident IS NOT NULL OR as_service_request IS NOT NULL)
+         AND sla_id IS NOT NULL AS reportable
   FROM tickets
 ),
 acc AS (

@@ -13,39 +13,49 @@ silently cuts the run short; :func:`page_cutoff` reproduces that and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RECORD_ARRAY = "array<string>"
 
+def element_count(body: Column) -> Column:
+    """Elements of a page's JSON array; null when the body is anything else, as an array with text after it."""
+    # Inside another array a valid body is exactly one element.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone, F.json_array_length(body))
 
-def parsed_elements(body) -> object:
-    """The page body as an array of element texts; null when it is not a JSON array."""
-    return F.from_json(body, RECORD_ARRAY)
+
+def elements(body: Column) -> Column:
+    """The page's elements as structs of their JSON text ``record`` and ``is_object``; null for other bodies."""
+
+    def element(text: Column, value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        # Plain parsing drops the quotes of strings but keeps the key order of objects.
+        record = F.when(kind == "STRING", F.to_json(value)).otherwise(F.coalesce(text, F.lit("null")))
+        return F.struct(record.alias("record"), F.coalesce(kind.startswith("OBJECT"), F.lit(False)).alias("is_object"))
+
+    both = F.zip_with(F.from_json(body, "array<string>"), F.from_json(body, "array<variant>"), element)
+    return F.when(element_count(body).isNotNull(), both)
+
+
+def _positioned(pages: DataFrame) -> DataFrame:
+    listed = pages.select("batch_id", "page", F.posexplode(elements(F.col("body"))).alias("pos", "element"))
+    return listed.select("batch_id", "page", F.col("pos").cast("int").alias("pos"), "element.record", "element.is_object")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """``(batch_id, page, pos, record)``: one row per array element, repeats kept, no cutoff.
 
-    ``record`` is the element's JSON text (objects compact with key order kept;
-    a JSON null element reads ``null``). Null or non-array bodies give no rows.
+    ``record`` is the element's JSON text: objects compact with key order kept, strings in
+    their quotes, a JSON null as ``null``. Null or non-array bodies give no rows.
     """
-    return pages.select(
-        "batch_id", "page", F.posexplode(parsed_elements(F.col("body"))).alias("pos", "record")
-    ).select("batch_id", "page", F.col("pos").cast("int").alias("pos"), F.coalesce("record", F.lit("null")).alias("record"))
+    return _positioned(pages).drop("is_object")
 
 
 def page_status(pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``n_elements`` (null when failed) and a ``failed`` / ``empty`` flag.
-
-    The element count comes from ``json_array_length``, which validates the
-    body without building its elements; only kept pages are fully parsed later.
-    """
-    return (
-        pages.dropDuplicates(["batch_id", "page"])
-        .withColumn("n_elements", F.json_array_length(F.col("body")))
-        .withColumn("failed", F.col("n_elements").isNull())
-        .withColumn("empty", F.col("n_elements") == 0)
+    """Each page once, without its body: ``n_elements`` (null when failed) and a ``failed`` / ``empty`` flag."""
+    counted = pages.select("batch_id", "page", element_count(F.col("body")).alias("n_elements"))
+    return counted.dropDuplicates(["batch_id", "page"]).withColumns(
+        {"failed": F.col("n_elements").isNull(), "empty": F.coalesce(F.col("n_elements") == 0, F.lit(False))}
     )
 
 
@@ -88,18 +98,14 @@ def page_cutoff(pages: DataFrame) -> DataFrame:
     """The pages each run kept: those below its first failed, empty or missing page (all when none),
     unchanged, plus ``stop_page``.
     """
-    status = page_status(pages)
-    stops = stop_pages(status)
-    kept = status.join(stops, "batch_id", "left").where(
-        F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
-    )
+    stops = stop_pages(page_status(pages))
+    kept = pages.join(stops, "batch_id", "left").where(F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
     return kept.select(*pages.columns, "stop_page")
 
 
 def kept_records(pages: DataFrame) -> DataFrame:
     """``(batch_id, page, pos, record)`` of the JSON-object elements of kept pages."""
-    recs = page_records(page_cutoff(pages).drop("stop_page"))
-    return recs.where(F.json_object_keys(F.col("record")).isNotNull())
+    return _positioned(page_cutoff(pages)).where("is_object").drop("is_object")
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -120,15 +126,31 @@ def field_names(records: DataFrame) -> list[str]:
     return [r["field"] for r in record_fields(records).orderBy("rank").collect()]
 
 
+def column_names(fields: list[str], taken: list[str]) -> list[str]:
+    """A column name for each field: its own, or with ``_2``, ``_3``, ... added when one that differs
+    at most in case is ``taken`` or came earlier."""
+    used, names = {name.lower() for name in taken}, []
+    for field in fields:
+        name, number = field, 1
+        while name.lower() in used:
+            number += 1
+            name = f"{field}_{number}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def expand_records(records: DataFrame, fields: list[str]) -> DataFrame:
     """One string column per field, holding its JSON value as text; null where a record lacks it.
 
     Strings come unquoted, numbers and booleans as their JSON text, JSON null
-    as null. No records give an empty table with the three key columns.
+    as null. Fields whose names clash are renamed by :func:`column_names`. No
+    records give an empty table with the three key columns.
     """
-    as_map = F.from_json(F.col("record"), "map<string,string>")
-    parsed = records.select("batch_id", "page", "pos", as_map.alias("_m"))
-    return parsed.select("batch_id", "page", "pos", *[F.col("_m").getItem(f).alias(f) for f in fields])
+    keys = ["batch_id", "page", "pos"]
+    parsed = records.select(*keys, F.from_json(F.col("record"), "map<string,string>").alias("_m"))
+    named = zip(fields, column_names(fields, keys))
+    return parsed.select(*keys, *[F.col("_m").getItem(field).alias(name) for field, name in named])
 
 
 def load_audit(pages: DataFrame) -> DataFrame:
@@ -136,15 +158,14 @@ def load_audit(pages: DataFrame) -> DataFrame:
     status = page_status(pages)
     stops = stop_pages(status)
     executed = pages.groupBy("batch_id").agg(F.max("fetched_at").alias("executed_at"))
-    kept = status.join(stops, "batch_id", "left").where(
+    objects = F.size(F.filter(elements(F.col("body")), lambda element: element["is_object"]))
+    counted = pages.select("batch_id", "page", objects.alias("n_objects")).dropDuplicates(["batch_id", "page"])
+    kept = status.join(counted, ["batch_id", "page"]).join(stops, "batch_id", "left").where(
         F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
     )
-    objects = F.size(
-        F.filter(parsed_elements(F.col("body")), lambda e: F.json_object_keys(e).isNotNull())
-    )
     loaded = kept.groupBy("batch_id").agg(
         F.count(F.when(F.col("n_elements") > 0, F.lit(1))).alias("pages_fetched"),
-        F.sum(objects).cast("bigint").alias("rows_fetched"),
+        F.sum("n_objects").cast("bigint").alias("rows_fetched"),
     )
     return (
         executed.join(stops, "batch_id", "left")

@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.streaming.changelog import is_missing_path
+
 
 def _manifest(base: str) -> str:
     return f"{base}/_manifest"
@@ -22,7 +24,9 @@ def latest_version(spark: SparkSession, base: str, before: int | None = None) ->
     """The newest committed version (below ``before`` when given), or None when there is none."""
     try:
         manifest = spark.read.parquet(_manifest(base))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     if before is not None:
         manifest = manifest.where(F.col("version") < before)

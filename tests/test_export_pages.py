@@ -73,3 +73,28 @@ def test_refresh_window(spark):
     snap = exports.merge_snapshot(_typed(spark, "b1", [open_old, at_start, at_end], F0))
     kept = exports.refresh_window(snap, dt.datetime(2024, 8, 1), dt.datetime(2024, 9, 1))
     assert rows(kept, "Id") == [("o",), ("s",)]
+
+
+def test_text_after_the_array_fails_the_page(spark):
+    p = pages(spark, "b6", ['[{"a":1}]', '[{"a":2}] junk', '[{"a":3}]'])
+    assert rows(pg.page_cutoff(p), "page", "stop_page") == [(0, 1)]
+    assert rows(pg.load_audit(p), "pages_fetched", "rows_fetched", "truncated") == [(1, 1, True)]
+    assert rows(pg.page_records(p), "page", "record") == [(0, '{"a":1}'), (2, '{"a":3}')]
+
+
+def test_strings_keep_their_quotes_and_are_no_records(spark):
+    p = pages(spark, "b7", ['["x", "null", null, 1.5, "{\\"Id\\":1}", {"Id":2}]', "[]"])
+    texts = ['"x"', '"null"', "null", "1.5", '"{\\"Id\\":1}"', '{"Id":2}']
+    assert [r.record for r in pg.page_records(p).orderBy("pos").collect()] == texts
+    assert rows(pg.kept_records(p), "record") == [('{"Id":2}',)]
+    assert rows(pg.load_audit(p), "pages_fetched", "rows_fetched") == [(1, 1)]
+
+
+def test_clashing_field_names_are_numbered(spark):
+    p = pages(spark, "b8", ['[{"Id":1,"id":2,"page":3}]', "[]"])
+    recs = pg.kept_records(p)
+    wide = pg.expand_records(recs, pg.field_names(recs))
+    assert wide.columns == ["batch_id", "page", "pos", "Id", "id_2", "page_2"]
+    assert rows(wide, "Id", "id_2", "page_2") == [("1", "2", "3")]
+    typed = exports.ticket_activities(p, exports.undeclared_fields(p))
+    assert {"id_2", "page"} <= set(typed.columns)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.xml import fragment_targets, payload_problem
+from deskmetrics.functions.xml import payload_problem, with_targets
 from tests.builders import g, payload
 
 A, B = g("a"), g("b")
@@ -10,8 +10,8 @@ A, B = g("a"), g("b")
 
 def targets(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, p STRING")
-    f1, f2 = fragment_targets(F.col("p"))
-    return [(r[1], r[2]) for r in df.select("i", f1, f2).orderBy("i").collect()]
+    found = with_targets(df, "p").select("i", "fragment_1", "fragment_2")
+    return [(r[1], r[2]) for r in found.orderBy("i").collect()]
 
 
 def test_separate_parameters_with_a_fragmentless_one_between(spark):
@@ -56,3 +56,12 @@ def test_payload_problem_reasons(spark):
     df = spark.createDataFrame([(i, c[0], c[1], c[2]) for i, c in enumerate(cases)], "i INT, p STRING, a BOOLEAN, b BOOLEAN")
     got = [r[0] for r in df.orderBy("i").select(payload_problem(F.col("p"), F.col("a"), F.col("b"))).collect()]
     assert got == [c[3] for c in cases]
+
+
+def test_only_comments_and_white_space_may_surround_the_root(spark):
+    good = ["<!-- note -->" + payload(A), '<?xml version="1.0"?>\n<!-- a --><!-- b -->\n' + payload(A) + "\n<!-- end -->\n"]
+    bad = [payload(A) + "trailing text", payload(A) + payload(B), payload(A) + "<!-- note --><more/>"]
+    assert targets(spark, good + bad) == [(A, None)] * 2 + [(None, None)] * 3
+    df = spark.createDataFrame([(i, text) for i, text in enumerate([*good, *bad, "  "])], "i INT, p STRING")
+    reasons = df.orderBy("i").select(payload_problem(F.col("p"), F.lit(True), F.lit(False))).collect()
+    assert [r[0] for r in reasons] == [None] * 2 + ["malformed"] * 4

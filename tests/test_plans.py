@@ -60,7 +60,7 @@ def test_bucketed_log_reads_only_the_touched_buckets(spark):
     write_epoch(rows_.where("v < 1000"), base, 0, bucket_by="object_id")
     write_epoch(rows_.where("v >= 1000"), base, 1, bucket_by="object_id")
     touched = spark.createDataFrame([("t7",), ("t123",)], "object_id STRING")
-    got = read_buckets(spark, base, touched, "object_id")
+    got = read_buckets(spark, base, rows_.schema, touched, "object_id")
     assert sorted(r.v for r in got.collect()) == sorted(v for v in range(2000) if v % 500 in (7, 123))
     scan = [line for line in _plan(got).splitlines() if "FileScan" in line][0]
     assert re.search(r"bucket#\d+ IN \(\d+,\s?\d+\)", scan)

@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics import storage
@@ -12,6 +13,7 @@ from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 from deskmetrics.streaming import jobs as sj
 from deskmetrics.streaming.changelog import read_log
+from deskmetrics.streaming.versioned import latest_version
 from tests.builders import rows
 
 
@@ -95,3 +97,35 @@ def test_refresh_stream_equals_merge_over_all_runs(spark, data_dir):
     assert rows(got, *cols) == rows(want, *cols)
     audits = spark.read.parquet(f"{run}/load_audit")
     assert rows(audits.select("batch_id").distinct()) == rows(pg.load_audit(read_raw(spark, src, "api_pages")).select("batch_id"))
+
+
+def test_streams_read_files_and_folders_of_part_files_alike(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    run = storage.new_run_folder(spark, "test_layouts")
+    for table in ("journal", "tickets", "ticket_states", "api_pages"):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(2).write.parquet(f"{run}/{table}.parquet")
+    for job in (sj.journal_ingest_stream, sj.current_role_stream, sj.single_contact_stream, sj.refresh_stream):
+        from_files = rows(job(spark, src))
+        assert from_files and rows(job(spark, run)) == from_files, job.__name__
+
+
+def test_first_batch_without_participants_passes(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    run, landing = _landing(spark, "test_creations_first")
+    tables = DeskTables(spark, src)
+    data = pq.read_table(os.path.join(src, "journal.parquet"))
+    creations = [action == 18 for action in data.column("action").to_pylist()]
+    for i, keep in enumerate((creations, [not c for c in creations])):
+        pq.write_table(data.filter(keep), f"{landing}/journal-{i}.parquet")
+        sj.track_single_contact(sj.landed_stream(spark, landing, "journal"), tables, run, f"{run}/checkpoint")
+    flags = sj.single_contact_flags(spark, run)
+    assert rows(flags, "id", "is_closed", "is_single_contact_resolution") == rows(reports.single_contact_resolution(tables))
+
+
+def test_an_unreadable_log_fails_instead_of_looking_empty(spark):
+    run, landing = _landing(spark, "test_unreadable")
+    os.makedirs(f"{run}/_manifest")
+    with open(f"{run}/_manifest/part-0.parquet", "w") as file:
+        file.write("made-up text that is no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        latest_version(spark, run)

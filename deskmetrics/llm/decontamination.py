@@ -47,7 +47,8 @@ def passage_statistics(docs: DataFrame, text_column: str, passage: int, offered:
             word = (words % FEATURES).astype(np.int64)
             start = np.repeat(first[:-1], np.diff(first))
             number = np.cumsum(np.append(True, ((np.arange(len(words)) - start) % passage == 0)[1:])) - 1
-            pairs = np.unique(number * FEATURES + word)
+            pairs = np.sort(number * FEATURES + word)
+            pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
             seen += np.bincount(pairs % FEATURES, minlength=FEATURES)
             total += int(number[-1]) + 1
             at = np.flatnonzero((np.arange(len(words)) - start) % passage == 0)
@@ -163,6 +164,8 @@ def find_leaks(
     ``items_at_once`` at a time, so their number is not bounded. Null and empty texts and items
     match nothing; repeated rows and null ids give a pair each; other columns are ignored.
     """
+    if passage % stride:
+        raise ValueError("passage must be a multiple of stride")
     spark = docs.sparkSession
     statistics = write_table(passage_statistics(docs, text_column, passage, 1_000), new_run_folder(spark, "passages"))
     counted = {row["word"]: row["n"] for row in statistics.where("word IS NOT NULL").groupBy("word").agg(F.sum("passages").alias("n")).collect()}
@@ -190,12 +193,15 @@ def find_leaks(
                 if items is None or not len(words):
                     continue
                 features = (words % FEATURES).astype(np.int64)
-                running = np.zeros((len(words) + 1, dimensions), np.float32)
-                np.cumsum(vectors[features], axis=0, out=running[1:])
                 left = np.repeat(first[:-1], np.diff(first))
                 at = np.flatnonzero((np.arange(len(words)) - left) % stride == 0)
                 text = np.searchsorted(first, at, side="right") - 1
-                window = running[np.minimum(at + passage, first[text + 1])] - running[at]
+                # A window is the sum of the next passage / stride strides of its text.
+                sums = np.add.reduceat(vectors[features], at, axis=0)
+                window = sums.copy()
+                for ahead in range(1, passage // stride):
+                    same = text[ahead:] == text[:-ahead]
+                    window[:-ahead][same] += sums[ahead:][same]
                 window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
                 cosines = window @ items.latent.T
                 features = np.append(features, np.zeros(passage, np.int64))

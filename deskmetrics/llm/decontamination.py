@@ -18,7 +18,7 @@ from deskmetrics.llm.texts import slices, utf8, word_hashes
 from deskmetrics.storage import new_run_folder, write_table
 
 #: Number of hashed words that vectors tell apart.
-FEATURES = 1 << 15
+FEATURES = 1 << 14
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -73,7 +73,7 @@ def passage_statistics(docs: DataFrame, text_column: str, passage: int, offered:
     return docs.select(F.col(text_column).alias("text")).mapInArrow(work, "word int, passages long, sample array<int>, rank long")
 
 
-def latent_vectors(sample: DataFrame, weights: np.ndarray, dimensions: int, rounds: int = 2, parts: int = 8) -> np.ndarray:
+def latent_vectors(sample: DataFrame, weights: np.ndarray, dimensions: int, rounds: int = 2, parts: int = 4) -> np.ndarray:
     """The leading right singular vectors of the sampled TF-IDF matrix, times the word weights.
 
     Each round multiplies a random block by the matrix and its transpose in ``parts`` tasks;
@@ -98,8 +98,9 @@ def latent_vectors(sample: DataFrame, weights: np.ndarray, dimensions: int, roun
                     product[own[new]] += np.add.reduceat(spread.reshape(-1, block.shape[1])[order], new, axis=0)
             yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["product"])
 
-        products = rows.mapInArrow(multiply, "product binary").collect()
-        block = sum(np.frombuffer(row["product"], np.float32) for row in products).reshape(FEATURES, dimensions)
+        block = np.zeros((FEATURES, dimensions), np.float32)
+        for row in rows.mapInArrow(multiply, "product binary").toLocalIterator():
+            block += np.frombuffer(row["product"], np.float32).reshape(block.shape)
     return (np.linalg.qr(block)[0] * weights[:, None]).astype(np.float32)
 
 

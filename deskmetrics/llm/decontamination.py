@@ -147,7 +147,7 @@ def find_leaks(
     text_column: str = "text",
     item_column: str = "item_id",
     passage: int = 32,
-    stride: int = 8,
+    stride: int = 16,
     dimensions: int = 128,
     fit_passages: int = 20_000,
     least_cosine: float = 0.5,

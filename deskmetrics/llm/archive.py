@@ -53,7 +53,7 @@ def write_archive(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         F.when(revisits, F.col("first_id")).alias("refers_to"),
         F.when(revisits, _header("revisit", refers)).otherwise(_header("response")).alias("header"),
-    ).write.parquet(f"{folder}/records")
+    ).write.parquet(f"{folder}/records")
 
     # One copy of each payload: equal ones meet on their digest, with one row per task and digest at most.
     bodies = source.select(F.sha2("payload", 256).alias("payload_digest"), "payload")
@@ -68,7 +68,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(
         F.when(intact, F.col("payload_digest")).otherwise(damaged.cast("string")).alias("payload_digest"),
         "payload", F.length("payload").cast("long").alias("stored_bytes"),
-    )
+    )
 
 
 def read_records(spark: SparkSession, folder: str, *, with_payload: bool = True) -> DataFrame:
@@ -83,4 +83,4 @@ def read_records(spark: SparkSession, folder: str, *, with_payload: bool = True)
     return records.join(payloads, "payload_digest").select(
         "id", F.col("stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", "header",
         *(["payload"] if with_payload else []),
-    )
+    )

@@ -63,12 +63,12 @@ def passage_statistics(docs: DataFrame, text_column: str, passage: int, offered:
         yield pa.RecordBatch.from_arrays([
             pa.array(np.append(there, -1).astype(np.int32)), pa.array(np.append(seen[there], total)),
             pa.nulls(len(there) + 1, pa.list_(pa.int32())), pa.nulls(len(there) + 1, pa.int64()),
-        ], ["word", "passages", "sample", "rank"])
+        ], ["word", "passages", "sample", "rank"])
         if len(kept):
             yield pa.RecordBatch.from_arrays([
                 pa.nulls(len(kept), pa.int32()), pa.nulls(len(kept), pa.int64()),
                 pa.array(list(kept), pa.list_(pa.int32())), pa.array(ranks.view(np.int64)),
-            ], ["word", "passages", "sample", "rank"])
+            ], ["word", "passages", "sample", "rank"])
 
     return docs.select(F.col(text_column).alias("text")).mapInArrow(work, "word int, passages long, sample array<int>, rank long")
 

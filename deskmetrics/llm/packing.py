@@ -60,7 +60,7 @@ def pack_documents(
         T.StructField("ids_crc32", T.LongType()), T.StructField("doc_tokens", T.LongType()),
         T.StructField("task", T.IntegerType()), T.StructField("in_task", T.LongType()),
         *([T.StructField("token_ids", T.BinaryType())] if with_ids else []),
-    ])
+    ])
 
     def cut(batches):
         encode, task = token_ids(path), TaskContext.get().partitionId()
@@ -97,4 +97,4 @@ def pack_documents(
         (shorter + F.col("before") + F.col("in_task")).cast("long").alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
         *(["token_ids"] if with_ids else []),
-    )
+    )

@@ -26,7 +26,7 @@ KINDS = ("email", "ip", "card", "phone", "secret", "number")
 GAZETTEER = (
     "account", "card", "contraseña", "iban", "id", "key", "konto", "login", "passport", "password",
     "passwort", "phone", "pin", "secret", "tel", "telefon", "teléfono", "token", "user",
-)
+)
 
 SPAN = "struct<kind: string, start: int, end: int>"
 _CANDIDATE = "struct<kind: string, start: int, end: int, votes: string, features: string>"

@@ -70,7 +70,7 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.sort_array(F.coalesce(windows, F.array())).alias("windows"),
-    )
+    )
 
     def equal(a: F.Column, i: F.Column) -> F.Column:
         return F.coalesce(a["window"] == F.get("windows", i)["window"], F.lit(False))
@@ -157,5 +157,5 @@ def judge_quality(
     judged = measured.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (1 / (1 + F.exp(-score))).alias("quality"),
-    )
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))

@@ -112,5 +112,5 @@ def write_shards(
     shards = placed.select(
         F.floor(F.col("slot") / per_shard).cast("long").alias("shard"), "slot",
         (F.col("slot") % per_shard * (2 * length)).alias("byte_offset"), "documents", "n_tokens", "ids",
-    )
+    )
     return write_table(shards.repartitionByRange("shard").sortWithinPartitions("slot"), folder)

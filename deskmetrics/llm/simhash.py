@@ -83,7 +83,7 @@ def near_links(codes: DataFrame, segments: int = 16) -> DataFrame:
             F.lit(by).alias("by"),
         )
         for i, by in steps
-    ])
+    ])
     touched = embedded.select("code", "id", F.inline(reached))
     shared = touched.groupBy("cell").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
     candidates = touched.join(shared.select("cell"), "cell", "left_semi")
@@ -96,7 +96,7 @@ def near_links(codes: DataFrame, segments: int = 16) -> DataFrame:
         return F.array_compact(F.array(*[
             F.when((F.col("code").bitwiseAND(F.lit(bit)) != 0).cast("int") == wanted, F.col("code").bitwiseXOR(F.lit(bit)))
             for bit in bits
-        ]))
+        ]))
 
     centres = F.array(F.col("code"))
     for i, by in steps[1:]:

@@ -198,7 +198,7 @@ def remove_earlier(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             (i, 0, number, pack_sorted(block.suffix[a:b]), _pack(block.segment[a:b], 6), _pack(block.first[a:b]))
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
             if b > a
-        ])
+        ])
 
     def ask_strings(row: dict, replies: dict) -> pa.Table:
         if 0 not in replies:
@@ -209,7 +209,7 @@ def remove_earlier(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             (i, 1, number, pack_sorted(block.strings[a:b]), b"", _pack(block.string_first[a:b]))
             for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
             if b > a
-        ])
+        ])
 
     def scan(asked: pa.Table) -> pa.Table:
         """Build the range's levels from all batches, then look each batch up in them."""

@@ -102,4 +102,4 @@ def judge_urls(
         F.col("id").alias(id_column), "host", "path", "rule",
         F.coalesce("listed", F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")).alias("verdict"),
         F.when(F.col("listed").isNull(), F.col("confidence")).alias("confidence"),
-    )
+    )

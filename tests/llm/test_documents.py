@@ -103,7 +103,7 @@ def test_shards_hold_every_token_once_in_permuted_slots(spark, corpus):
 
 def test_reworded_items_are_found_and_clean_texts_are_not(spark, corpus):
     rng = random.Random(6)
-    make = lambda n: [f"w{int(rng.paretovariate(0.4)) % 5000}x" for _ in range(n)]
+    make = lambda n: [f"w{int(rng.paretovariate(0.4)) % 5000}x" for _ in range(n)]
     items = [(i, " ".join(make(36))) for i in range(8)] + [(90, None), (91, " ")]
     rows = [(i, " ".join(make(300))) for i in range(80)]
     for i in range(8):  # every ninth word is another one

@@ -19,7 +19,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def texts():
     rng = random.Random(5)
     words = ["ab", "é", "c.", "中文", "d", "longer"]
-    make = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    make = lambda n: " ".join(rng.choice(words) for _ in range(n))
     shared = make(30)
     rows = [(i, f"{make(rng.randint(0, 25))} {shared[rng.randint(0, 20) :]}\n{make(5)}") for i in range(30)]
     odd = [(40, None), (41, ""), (42, " \t\n"), (43, "a" * 3000), (44, "a" * 200), (45, rows[3][1]), (45, rows[3][1]), (None, rows[4][1]), (None, None)]
@@ -43,7 +43,7 @@ def test_repeated_windows_match_brute_force(corpus, texts):
 
 def test_earlier_strings_match_brute_force(corpus, texts):
     length, split = 25, [(i, (text or "").encode()) for i, text in texts]
-    order = lambda i: float("inf") if i is None else i
+    order = lambda i: float("inf") if i is None else i
     first = {}
     for i, data in split:
         for j in range(len(data) - length + 1):
@@ -98,7 +98,7 @@ def test_components_of_chains_and_stars(spark):
     rng = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 240)] + [(rng.randint(300, 360), rng.randint(300, 360)) for _ in range(40)]
     parent = {}
-    root = lambda i: i if parent.setdefault(i, i) == i else root(parent[i])
+    root = lambda i: i if parent.setdefault(i, i) == i else root(parent[i])
     for a, b in links:
         low, high = sorted((root(a), root(b)))
         parent[high] = low

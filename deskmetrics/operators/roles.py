@@ -102,14 +102,6 @@ def ticket_role_stats(relevant: DataFrame) -> DataFrame:
     return ticket_role_summary(relevant).select("object_id", "started_in_fls", "has_non_fls")
 
 
-def first_relevant_role(relevant: DataFrame) -> DataFrame:
-    """``(object_id, role_id, valid_from)`` of each ticket's first relevant event."""
-    first = F.min(F.struct("valid_from", "role_id"))
-    return relevant.groupBy("object_id").agg(first.alias("f")).select(
-        "object_id", F.col("f.role_id").alias("role_id"), F.col("f.valid_from").alias("valid_from")
-    )
-
-
 def padded_roles(assignments: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per ticket with a current role and a role event: that role, dated at the last event.
 

@@ -176,7 +176,8 @@ def find_leaks(
         weights[word] = np.log((1 + total) / (1 + n))
     weights = weights**2 + 1e-3  # squared, so that common words don't make unrelated passages alike
     sample = statistics.where("rank IS NOT NULL").orderBy("rank").limit(fit_passages).select("sample")
-    vectors = latent_vectors(sample, weights, dimensions)
+    # One more row, of zeros, for places that hold no word.
+    vectors = np.pad(latent_vectors(sample, weights, dimensions), ((0, 1), (0, 0)))
 
     texts = benchmark.select(F.col(item_column).alias("item"), F.col("text")).where("text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
     rounds = max(1, -(-texts.count() // items_at_once))
@@ -197,8 +198,14 @@ def find_leaks(
                 left = np.repeat(first[:-1], np.diff(first))
                 at = np.flatnonzero((np.arange(len(words)) - left) % stride == 0)
                 text = np.searchsorted(first, at, side="right") - 1
+                # A stride that its text cuts short is filled up with the word of no weight.
+                place = at[:, None] + np.arange(stride)
+                strides = np.append(features, np.full(stride, FEATURES))[place]
+                strides[place >= np.append(at[1:], len(words))[:, None]] = FEATURES
+                sums = vectors[strides[:, 0]]
+                for step in range(1, stride):
+                    sums += vectors[strides[:, step]]
                 # A window is the sum of the next passage / stride strides of its text.
-                sums = np.add.reduceat(vectors[features], at, axis=0)
                 window = sums.copy()
                 for ahead in range(1, passage // stride):
                     same = text[ahead:] == text[:-ahead]

@@ -48,6 +48,17 @@ def role_timeline(journal: DataFrame) -> DataFrame:
     return role_assignments(journal).where(F.col("role_id").isNotNull())
 
 
+def intake_channels(journal: DataFrame) -> DataFrame:
+    """``(object_id, channel)``: how each ticket came in (desk, portal, mail), by its earliest creation entry."""
+    first = (
+        journal.where(F.col("action").isin(*codes.CHANNELS))
+        .groupBy("object_id")
+        .agg(F.min(F.struct("created_at", "action")).alias("_first"))
+    )
+    names = F.create_map(*[F.lit(x) for pair in codes.CHANNELS.items() for x in pair])
+    return first.select("object_id", F.element_at(names, F.col("_first.action")).alias("channel"))
+
+
 def ticket_participants(journal: DataFrame) -> DataFrame:
     """Distinct ``(object_id, user_id)``: acting users and forward targets; null users stay."""
     acts = journal.where(

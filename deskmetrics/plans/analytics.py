@@ -145,13 +145,45 @@ def escalation_details(tables: DeskTables, config: DeskConfig = DEFAULT) -> Data
     )
 
 
+def escalation_paths(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Role sequences of closed escalated tickets, with their number and median working hours.
+
+    A path joins the ticket's relevant roles up to its closure by ``>``, repeats in a row
+    merged. Only paths that begin in first level and leave it count. ``n_timed`` tickets have
+    a turnaround; ``median_net_hours`` is their lower median. The most frequent paths come first.
+    """
+    closed = tables.tickets.where(F.col("closed_at").isNotNull()).select("object_id", "closed_at")
+    scope = reports.report_scope(tables.tickets, tables.ticket_states, config).select("id", "object_id")
+    events = reports.relevant_role_events(tables, config).join(closed, "object_id").where(F.col("valid_from") <= F.col("closed_at"))
+    seq = neighbours(events.select("object_id", "valid_from", "role_id", "is_first_level"), ["object_id"], "valid_from", "role_id", [])
+    turn = F.struct("valid_from", "role_id", "is_first_level")
+    per_ticket = (
+        seq.where(F.col("prev_role_id").isNull() | (F.col("prev_role_id") != F.col("role_id")))
+        .groupBy("object_id")
+        .agg(F.array_sort(F.collect_list(turn)).alias("_turns"), F.min("is_first_level").alias("_inside"))
+        .where((F.col("_turns")[0]["is_first_level"] == 1) & (F.col("_inside") == 0))
+        .select("object_id", F.array_join("_turns.role_id", ">").alias("path"))
+    )
+    hours = reports.ticket_turnaround(tables, config).select("id", "net_hours")
+    timed = scope.join(per_ticket, "object_id").join(hours, "id", "left")
+
+    # The median comes from counts per distinct value, so no window runs over the tickets of a path.
+    hist = timed.groupBy("path", "net_hours").agg(F.count(F.lit(1)).alias("_c"), F.count("net_hours").alias("_t"))
+    upto = Window.partitionBy("path").orderBy(F.asc_nulls_last("net_hours")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumns({"_cum": F.sum("_t").over(upto), "_n": F.sum("_t").over(Window.partitionBy("path"))})
+    return ranked.groupBy("path").agg(
+        F.sum("_c").alias("n_tickets"),
+        F.sum("_t").alias("n_timed"),
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") / 2), F.col("net_hours"))).alias("median_net_hours"),
+    ).orderBy(F.desc("n_tickets"), "path")
+
+
 # --- single contact ----------------------------------------------------------------------
 
 
-def single_contact_rate_by_month(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
-    """Share of closed tickets resolved by a single contact, per month of creation."""
-    flags = reports.single_contact_flags(tables, config)
-    g = flags.groupBy(month_start(F.col("created_at")).alias("month")).agg(
+def _single_contact_rates(flags: DataFrame, *more_keys: str) -> DataFrame:
+    """Counts and single-contact rate per month of creation and ``more_keys``."""
+    g = flags.groupBy(month_start(F.col("created_at")).alias("month"), *more_keys).agg(
         F.count(F.lit(1)).alias("n_tickets"),
         F.sum("is_closed").cast("bigint").alias("n_closed"),
         F.sum("is_single_contact_resolution").cast("bigint").alias("n_single"),
@@ -161,6 +193,17 @@ def single_contact_rate_by_month(tables: DeskTables, config: DeskConfig = DEFAUL
     )
 
 
+def single_contact_rate_by_month(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Share of closed tickets resolved by a single contact, per month of creation."""
+    return _single_contact_rates(reports.single_contact_flags(tables, config))
+
+
+def single_contact_rate_by_channel(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Share of closed tickets resolved by a single contact, per month of creation and intake channel."""
+    flags = reports.single_contact_flags(tables, config).join(jr.intake_channels(tables.journal), "object_id", "left")
+    return _single_contact_rates(flags.withColumn("channel", F.coalesce("channel", F.lit("unknown"))), "channel")
+
+
 # --- agent workload ----------------------------------------------------------------------
 
 
@@ -228,20 +271,11 @@ def role_activity_monthly(tables: DeskTables, config: DeskConfig = DEFAULT) -> D
 
 def ticket_type_mix_monthly(tables: DeskTables) -> DataFrame:
     """Tickets created per month, kind and intake channel (desk, portal, mail, unknown)."""
-    creation = (
-        tables.journal.where(F.col("action").isin(*codes.CHANNELS))
-        .groupBy("object_id")
-        .agg(F.min(F.struct("created_at", "action")).alias("_first"))
-    )
-    channel = F.coalesce(
-        F.element_at(F.create_map(*[x for a, n in codes.CHANNELS.items() for x in (F.lit(a), F.lit(n))]), F.col("_first.action")),
-        F.lit("unknown"),
-    )
-    t = tables.tickets.join(creation, "object_id", "left")
+    t = tables.tickets.join(jr.intake_channels(tables.journal), "object_id", "left")
     return t.groupBy(
         month_start(F.col("created_at")).alias("month"),
         F.coalesce(ticket_kind(), F.lit("other")).alias("kind"),
-        channel.alias("channel"),
+        F.coalesce("channel", F.lit("unknown")).alias("channel"),
     ).agg(F.count(F.lit(1)).alias("n_tickets"))
 
 
@@ -476,6 +510,38 @@ def turnaround_unmatched(tables: DeskTables, config: DeskConfig = DEFAULT) -> Da
     )
 
 
+# --- one row per ticket ------------------------------------------------------------------
+
+
+def ticket_report_mart(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
+    """Every recent reportable ticket with the measures of all ticket reports side by side.
+
+    A measure is null where its report has no row for the ticket; ``is_closed`` is null for
+    a ticket without a state row.
+    """
+    states = tables.ticket_states.select(
+        "object_id", F.when(F.col("state") == config.closed_state, 1).otherwise(0).alias("is_closed")
+    )
+    t = recent_rows(tables.tickets, "created_at", config).where(is_reportable()).select(
+        "id", "object_id", month_start(F.col("created_at")).alias("month"), ticket_kind().alias("kind"),
+        "sla_id", "priority", "recipient_role",
+    )
+    by_id = [
+        reports.first_level_resolution(tables, config).drop("is_closed"),
+        reports.single_contact_resolution(tables, config).drop("is_closed"),
+        reports.ticket_turnaround(tables, config).select("id", "net_hours", "net_days"),
+        first_response_hours(tables, config),
+    ]
+    mart = t.join(states, "object_id", "left").join(jr.intake_channels(tables.journal), "object_id", "left")
+    for measures in by_id:
+        mart = mart.join(measures, "id", "left")
+    return mart.select(
+        "id", "month", "kind", F.coalesce("channel", F.lit("unknown")).alias("channel"), "sla_id", "priority", "recipient_role",
+        "is_closed", "is_created_for_fls", "is_fls_resolution", "is_escalated", "is_single_contact_resolution",
+        "net_hours", F.col("net_days").cast("bigint").alias("net_days"), "response_hours",
+    )
+
+
 # --- table checks ------------------------------------------------------------------------
 
 

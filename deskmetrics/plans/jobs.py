@@ -23,6 +23,7 @@ from deskmetrics.plans import analytics as an
 from deskmetrics.plans import exports, models, reports
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
+from deskmetrics.streaming.versioned import commit_version, latest_version, next_version
 
 
 def _tables(spark: SparkSession, location: str) -> DeskTables:
@@ -321,6 +322,28 @@ def single_contact_rate_by_month(spark: SparkSession, location: str) -> DataFram
     return an.single_contact_rate_by_month(_tables(spark, location))
 
 
+def single_contact_rate_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    """Single-contact resolution rate per month of creation and intake channel."""
+    return an.single_contact_rate_by_channel(_tables(spark, location))
+
+
+def escalation_paths(spark: SparkSession, location: str) -> DataFrame:
+    """Role sequences of closed escalated tickets, the most frequent first."""
+    return an.escalation_paths(_tables(spark, location))
+
+
+def ticket_report_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Store the dashboard's table, one folder per month, as a new version and read it back.
+
+    Readers take the newest complete version (:func:`~deskmetrics.streaming.versioned.latest_version`),
+    so a rerun replaces the mart without doubling rows or disturbing them.
+    """
+    mart = an.ticket_report_mart(_tables(spark, location))
+    base = f"{storage.shared_root(spark)}/ticket_report_mart"
+    commit_version(mart, base, next_version(spark, base), partition_by=["month"])
+    return latest_version(spark, base).select(mart.columns)
+
+
 def agent_weekly_workload(spark: SparkSession, location: str) -> DataFrame:
     """Interactions, tickets and active days per agent and ISO week."""
     return an.agent_weekly_workload(_tables(spark, location))

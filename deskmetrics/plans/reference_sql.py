@@ -518,6 +518,28 @@ FROM flags JOIN f ON flags.object_id = f.object_id JOIN x ON flags.object_id = x
 WHERE flags.is_escalated = 1
 """
 
+ESCALATION_PATHS = f"""
+WITH {_FLS_FLAGS_CTE},
+e AS (
+  SELECT flags.id, rel.valid_from, rel.role_id, rel.is_first_level,
+         lag(rel.role_id) OVER (PARTITION BY flags.id ORDER BY rel.valid_from, rel.role_id) AS before
+  FROM flags JOIN t ON t.id = flags.id JOIN rel ON rel.object_id = flags.object_id
+  WHERE flags.is_escalated = 1 AND rel.valid_from <= t.closed_at
+),
+p AS (
+  SELECT id, string_agg(role_id, '>' ORDER BY valid_from, role_id) AS path FROM e
+  WHERE before IS DISTINCT FROM role_id GROUP BY id HAVING min(is_first_level) = 0
+),
+h AS (
+  SELECT p.path, tt.net_hours, row_number() OVER (PARTITION BY p.path ORDER BY tt.net_hours) AS rn,
+         count(*) OVER (PARTITION BY p.path) AS n
+  FROM p JOIN ({TICKET_TURNAROUND}) tt ON tt.id = p.id
+),
+m AS (SELECT path, max(n) AS n_timed, max(CASE WHEN rn = (n + 1) // 2 THEN net_hours END) AS med FROM h GROUP BY path)
+SELECT p.path, count(*) AS n_tickets, coalesce(max(m.n_timed), 0) AS n_timed, max(m.med) AS median_net_hours
+FROM p LEFT JOIN m ON m.path = p.path GROUP BY p.path
+"""
+
 SINGLE_CONTACT_RATE_BY_MONTH = f"""
 WITH {JOURNAL_FRAGMENTS_CTE}, {TICKETS_CTE},
 pa AS (
@@ -536,6 +558,42 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS n_tic
 FROM sc GROUP BY 1
 """
 
+SINGLE_CONTACT_RATE_BY_CHANNEL = f"""
+WITH sc AS ({SINGLE_CONTACT_RESOLUTION}),
+ch AS (
+  SELECT lower(object_id) AS object_id, arg_min(action, (created_at, action)) AS action
+  FROM journal WHERE action IN (1, 18, 19) GROUP BY 1
+)
+SELECT CAST(date_trunc('month', t.created_at) AS DATE) AS month,
+       CASE ch.action WHEN 1 THEN 'desk' WHEN 19 THEN 'portal' WHEN 18 THEN 'mail' ELSE 'unknown' END AS channel,
+       count(*) AS n_tickets, sum(sc.is_closed) AS n_closed, sum(sc.is_single_contact_resolution) AS n_single,
+       CASE WHEN sum(sc.is_closed) > 0 THEN sum(sc.is_single_contact_resolution) / sum(sc.is_closed) END AS single_contact_rate
+FROM sc JOIN tickets t ON lower(t.id) = sc.id LEFT JOIN ch ON ch.object_id = lower(t.object_id)
+GROUP BY 1, 2
+"""
+
+TICKET_REPORT_MART = f"""
+WITH ch AS (
+  SELECT lower(object_id) AS object_id, arg_min(action, (created_at, action)) AS action
+  FROM journal WHERE action IN (1, 18, 19) GROUP BY 1
+)
+SELECT lower(t.id) AS id, CAST(date_trunc('month', t.created_at) AS DATE) AS month,
+       CASE WHEN as_ticket IS NOT NULL THEN 'ticket' WHEN as_incident IS NOT NULL THEN 'incident' ELSE 'service_request' END AS kind,
+       CASE ch.action WHEN 1 THEN 'desk' WHEN 19 THEN 'portal' WHEN 18 THEN 'mail' ELSE 'unknown' END AS channel,
+       lower(t.sla_id) AS sla_id, t.priority, lower(t.recipient_role) AS recipient_role,
+       CASE WHEN s.object_id IS NOT NULL THEN CASE WHEN s.state = 204 THEN 1 ELSE 0 END END AS is_closed,
+       f.is_created_for_fls, f.is_fls_resolution, f.is_escalated, sc.is_single_contact_resolution,
+       tt.net_hours, tt.net_days, fr.response_hours
+FROM tickets t
+LEFT JOIN ch ON ch.object_id = lower(t.object_id)
+LEFT JOIN ticket_states s ON lower(s.object_id) = lower(t.object_id)
+LEFT JOIN ({FIRST_LEVEL_RESOLUTION}) f ON f.id = lower(t.id)
+LEFT JOIN ({SINGLE_CONTACT_RESOLUTION}) sc ON sc.id = lower(t.id)
+LEFT JOIN ({TICKET_TURNAROUND}) tt ON tt.id = lower(t.id)
+LEFT JOIN ({FIRST_RESPONSE_HOURS}) fr ON fr.id = lower(t.id)
+WHERE t.created_at >= {_LOOKBACK} AND (as_ticket IS NOT NULL OR as_incident IS NOT NULL OR as_service_request IS NOT NULL)
+"""
+
 # --- agents ------------------------------------------------------------------------------
 
 AGENT_WEEKLY_WORKLOAD = f"""
@@ -1021,6 +1079,9 @@ BY_NAME: dict[str, str] = {
     "fls_rates_by_role": FLS_RATES_BY_ROLE,
     "escalation_details": ESCALATION_DETAILS,
     "single_contact_rate_by_month": SINGLE_CONTACT_RATE_BY_MONTH,
+    "single_contact_rate_by_channel": SINGLE_CONTACT_RATE_BY_CHANNEL,
+    "escalation_paths": ESCALATION_PATHS,
+    "ticket_report_mart": TICKET_REPORT_MART,
     "agent_weekly_workload": AGENT_WEEKLY_WORKLOAD,
     "interactions_per_ticket": INTERACTIONS_PER_TICKET,
     "top_agents_by_month": TOP_AGENTS_BY_MONTH,

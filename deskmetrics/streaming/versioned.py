@@ -1,4 +1,4 @@
-"""Tables that a stream rewrites once per micro-batch.
+"""Tables that a stream rewrites once per micro-batch, or a job once per run.
 
 Version ``n`` of a table is written to ``<base>/version=<n>`` when micro-batch
 ``n`` commits, then recorded in ``<base>/_manifest``. A micro-batch that is
@@ -20,8 +20,8 @@ def _manifest(base: str) -> str:
     return f"{base}/_manifest"
 
 
-def latest_version(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``before`` when given), or None when there is none."""
+def _committed(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """The highest recorded version (below ``before`` when given), or None when there is none."""
     try:
         manifest = spark.read.parquet(_manifest(base))
     except AnalysisException as error:
@@ -30,14 +30,23 @@ def latest_version(spark: SparkSession, base: str, before: int | None = None) ->
         return None
     if before is not None:
         manifest = manifest.where(F.col("version") < before)
-    row = manifest.agg(F.max("version").alias("v")).collect()[0]
-    if row["v"] is None:
-        return None
-    return spark.read.parquet(f"{base}/version={row['v']}")
+    return manifest.agg(F.max("version")).first()[0]
+
+
+def latest_version(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (below ``before`` when given), or None when there is none."""
+    version = _committed(spark, base, before)
+    return None if version is None else spark.read.parquet(f"{base}/version={version}")
+
+
+def next_version(spark: SparkSession, base: str) -> int:
+    """The number after the newest committed version, 0 for a new table."""
+    version = _committed(spark, base)
+    return 0 if version is None else version + 1
 
 
-def commit_version(df: DataFrame, base: str, version: int) -> None:
-    """Write ``df`` as version ``version`` and record it."""
+def commit_version(df: DataFrame, base: str, version: int, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as version ``version``, in folders by ``partition_by`` if given, and record it."""
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{base}/version={version}")
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(f"{base}/version={version}")
     spark.createDataFrame([(version,)], "version BIGINT").write.mode("append").parquet(_manifest(base))

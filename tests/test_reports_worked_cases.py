@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from deskmetrics.plans import reports
+from deskmetrics.plans import analytics, reports
 from tests.builders import T0, entry, g, payload, rows, state, tables, ticket
 
 H = dt.timedelta(hours=1)
@@ -168,3 +168,36 @@ def test_resolution_rates_by_other_keys(spark):
     flags = reports.first_level_flags_by_ticket(t)
     got = rows(reports.resolution_rates(flags, by=["is_closed"]))
     assert got == [(1, 1, 1, 1.0, 0.0)]
+
+
+# --- rollups -----------------------------------------------------------------------------
+
+
+def test_escalation_paths_merge_repeats_and_stop_at_closure(spark):
+    closed = T0 + 10 * H
+    moves = {"p1": [L1, L1, R1], "p2": [L1, R1], "p3": [L1, L2], "p4": [R1, L1]}
+    journal = [entry(tid, T0 + i * H, 1 if i == 0 else 3, U1, payload(r)) for tid, roles in moves.items() for i, r in enumerate(roles)]
+    t = tables(
+        spark,
+        tickets=[ticket(tid, closed=closed) for tid in moves],
+        ticket_states=[state(tid, 204) for tid in moves],
+        journal=journal + [entry("p3", closed + H, 3, U1, payload(R1))],  # left first level only after closure
+        support_roles=[(L1, "first", 10), (L2, "second", 10), (R1, "other", 20)],
+        desk_config=[(D, D, D)],
+    )
+    assert [tuple(r) for r in analytics.escalation_paths(t).collect()] == [(f"{L1}>{R1}", 2, 0, None)]
+
+
+def test_single_contact_rate_takes_the_earliest_channel(spark):
+    t = tables(
+        spark,
+        tickets=[ticket("c1"), ticket("c2"), ticket("c3")],
+        ticket_states=[state("c1", 204), state("c2", 204), state("c3", 201)],
+        journal=[
+            entry("c1", T0, 18, U1), entry("c1", T0 + H, 1, U1), entry("c1", T0 + H, 8, U1),
+            entry("c2", T0, 18, U1), entry("c2", T0, 7, U1), entry("c2", T0 + H, 8, U2),
+            entry("c3", T0, 7, U1),
+        ],
+    )
+    month = dt.date(2024, 1, 1)
+    assert rows(analytics.single_contact_rate_by_channel(t)) == [(month, "mail", 2, 2, 1, 0.5), (month, "unknown", 1, 0, 0, None)]

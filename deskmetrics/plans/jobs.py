@@ -338,10 +338,7 @@ def ticket_report_mart(spark: SparkSession, location: str) -> DataFrame:
     Readers take the newest complete version (:func:`~deskmetrics.streaming.versioned.latest_version`),
     so a rerun replaces the mart without doubling rows or disturbing them.
     """
-    mart = an.ticket_report_mart(_tables(spark, location))
-    base = f"{storage.shared_root(spark)}/ticket_report_mart"
-    commit_version(mart, base, next_version(spark, base), partition_by=["month"])
-    return latest_version(spark, base).select(mart.columns)
+    return _store_version(an.ticket_report_mart(_tables(spark, location)), "ticket_report_mart", partition_by=["month"])
 
 
 def agent_weekly_workload(spark: SparkSession, location: str) -> DataFrame:
@@ -451,16 +448,22 @@ def ticket_scan(spark: SparkSession, location: str) -> DataFrame:
     return an.ticket_scan(_tables(spark, location))
 
 
+def _store_version(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the newest version of the shared table ``name`` and read it back; older versions stay."""
+    spark = df.sparkSession
+    base = f"{storage.shared_root(spark)}/{name}"
+    commit_version(df, base, next_version(spark, base), partition_by)
+    return latest_version(spark, base).select(df.columns)
+
+
 def calendar_install(spark: SparkSession, location: str) -> DataFrame:
-    """Store the 2010-2099 calendar (replacing any earlier copy) and read it back.
+    """Store the 2010-2099 calendar (readers then take this copy) and read it back.
 
     Ticket dates outside the calendar are counted into a coverage table beside it.
     """
-    target = f"{storage.shared_root(spark)}/calendar"
-    cal = bt.calendar_series(spark, DEFAULT.calendar_start, DEFAULT.calendar_end)
-    stored = storage.write_table(cal, target)
+    stored = _store_version(bt.calendar_series(spark, DEFAULT.calendar_start, DEFAULT.calendar_end), "calendar")
     t = _tables(spark, location).tickets.select("created_at", "closed_at")
-    storage.write_table(bt.calendar_coverage(t, DEFAULT.calendar_start, DEFAULT.calendar_end), f"{target}_coverage")
+    _store_version(bt.calendar_coverage(t, DEFAULT.calendar_start, DEFAULT.calendar_end), "calendar_coverage")
     return stored
 
 

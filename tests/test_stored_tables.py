@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmetrics import storage
 from deskmetrics.plans import exports, jobs
 from deskmetrics.sources.tables import read_raw
+from deskmetrics.streaming.versioned import latest_version
 from tests.builders import rows
 
 
@@ -19,10 +20,18 @@ def test_calendar_install_replaces_and_reports_coverage(spark, data_dir):
     assert second.count() == 32872
     assert second.agg(F.min("date"), F.max("date")).first() == (dt.date(2010, 1, 1), dt.date(2099, 12, 31))
     assert rows(second.where(F.col("date") == dt.date(2024, 1, 8))) == [(5120, dt.date(2024, 1, 8), 1)]
-    coverage = spark.read.parquet(f"{storage.shared_root(spark)}/calendar_coverage").first()
+    coverage = latest_version(spark, f"{storage.shared_root(spark)}/calendar_coverage").first()
     assert coverage["n_outside"] == 0
 
 
+def test_rerun_of_the_report_table_keeps_one_row_per_ticket(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.001")
+    first = rows(jobs.ticket_report_mart(spark, location))
+    again = jobs.ticket_report_mart(spark, location)
+    assert rows(again) == first
+    assert again.count() == again.select("id").distinct().count() > 0
+
+
 def test_stored_snapshot_is_a_fixed_point_of_the_merge(spark, data_dir):
     location = os.path.join(data_dir, "sf0.01")
     stored = storage.write_table(jobs.snapshot(spark, location), storage.new_run_folder(spark, "test_snapshot"))

@@ -55,59 +55,41 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle: int
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(scan, schema)
 
 
-def _cell(counts: list[F.Column], changed: int | None = None, by: int = 0) -> F.Column:
-    """The number of a grid cell: the embedding, one coordinate moved, hashed to 64 bits."""
-    return F.xxhash64(*[count + by if i == changed else count for i, count in enumerate(counts)])
-
-
-def near_links(codes: DataFrame, segments: int = 16) -> DataFrame:
+def near_links(codes: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints (column ``code``) within two bits, copies merged.
 
-    Links name each distinct code by its smallest ``id``.
+    Links name each distinct code by its smallest ``id``. The embedding counts the ones of
+    each four-bit segment; its 16 counts are themselves the 16 hexadecimal digits of a cell.
     """
-    width = 64 // segments
-    masks = [((1 << width) - 1) << width * i for i in range(segments)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     distinct = codes.where("id IS NOT NULL").groupBy("code").agg(F.min("id").alias("id"))
-    counts = [F.col(f"ones{i}") for i in range(segments)]
-    embedded = distinct.select(
-        "code", "id", *[F.bit_count(F.col("code").bitwiseAND(F.lit(mask))).alias(f"ones{i}") for i, mask in enumerate(signed)]
+    even = F.col("code").bitwiseAND(F.lit(0x5555555555555555))
+    odd = F.shiftrightunsigned("code", 1).bitwiseAND(F.lit(0x5555555555555555))
+    pairs = F.shiftleft(even.bitwiseAND(odd), 1).bitwiseOR(even.bitwiseXOR(odd))  # ones of each two bits
+    low = F.lit(0x3333333333333333)
+    embedded = distinct.select("code", "id", pairs.alias("pairs")).select(
+        "code", "id", (F.col("pairs").bitwiseAND(low) + F.shiftrightunsigned("pairs", 2).bitwiseAND(low)).alias("home")
     )
 
-    # Per cell within distance 1: the segment that changes on the way to it, and the direction.
-    steps = [(None, 0)] + [(i, by) for i in range(segments) for by in (-1, 1)]
-    reached = F.array(*[
-        F.struct(
-            _cell(counts, i, by).alias("cell"),
-            F.lit(-1 if i is None else i).alias("segment"),
-            F.lit(by).alias("by"),
-        )
-        for i, by in steps
-    ])
-    touched = embedded.select("code", "id", F.inline(reached))
-    shared = touched.groupBy("cell").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low <> high")
+    # The own cell (by 0) and those that one bit turned on (1) or off (-1) in a segment leads to.
+    steps = F.array(*[F.struct(F.lit(i).alias("segment"), F.lit(by).alias("by")) for i in range(16) for by in (-1, 1)])
+    steps = F.concat(F.array(F.struct(F.lit(0).alias("segment"), F.lit(0).alias("by"))), steps)
+    touched = embedded.select("code", "id", "home", F.inline(steps)).select(
+        "code", "id", "segment", "by", F.expr("home + by * shiftleft(1L, 4 * segment)").alias("cell")
+    )
+    shared = touched.groupBy("cell").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     candidates = touched.join(shared.select("cell"), "cell", "left_semi")
 
     # The codes of that cell which differ from the fingerprint in at most that one bit.
-    def flipped(row_segment: int, by: int) -> F.Column:
-        bits = [1 << b for b in range(row_segment * width, (row_segment + 1) * width)]
-        bits = [bit - (1 << 64) if bit >> 63 else bit for bit in bits]
-        wanted = 0 if by == 1 else 1  # a bit turns on in the upper neighbour, off in the lower one
-        return F.array_compact(F.array(*[
-            F.when((F.col("code").bitwiseAND(F.lit(bit)) != 0).cast("int") == wanted, F.col("code").bitwiseXOR(F.lit(bit)))
-            for bit in bits
-        ]))
-
-    centres = F.array(F.col("code"))
-    for i, by in steps[1:]:
-        centres = F.when((F.col("segment") == i) & (F.col("by") == by), flipped(i, by)).otherwise(centres)
-    around = candidates.select("id", F.explode(centres).alias("centre"))
+    bits = candidates.select("id", "code", "by", F.explode(F.expr("sequence(4 * segment, 4 * segment + 3)")).alias("bit"))
+    around = bits.where(
+        "CASE by WHEN 0 THEN bit = 0 WHEN 1 THEN getbit(code, bit) = 0 ELSE getbit(code, bit) = 1 END"
+    ).select("id", F.expr("CASE by WHEN 0 THEN code ELSE code ^ shiftleft(1L, bit) END").alias("centre"))
     nearest = around.groupBy("centre").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b <> most")
     return around.join(nearest, "centre").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def near_duplicates(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, segments: int = 16
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3
 ) -> DataFrame:
     """Fingerprint every document and group those linked by chains of at most two differing bits.
 
@@ -120,7 +102,7 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     codes = write_table(fingerprints(docs, id_column, text_column, shingle), new_run_folder(spark, "fingerprints"))
-    components = smallest_reachable(near_links(codes, segments))
+    components = smallest_reachable(near_links(codes))
     distinct = codes.groupBy("code").agg(F.min("id").alias("node"))
     grouped = distinct.join(components, "node", "left").select(
         "code", F.coalesce("component", "node").alias("component_id")

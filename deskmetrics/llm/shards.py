@@ -108,9 +108,14 @@ def write_shards(
     tasks = stored.groupBy("task").agg(F.count("*").alias("n"))
     total = tasks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     before = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))  # a row per task
-    placed = stored.join(before, "task").withColumn("slot", slot(F.col("before") + F.col("in_task"), total, key))
+    # Two numbers per encoding task: some megabytes for a million tasks, so the sequences needn't move to meet them.
+    placed = stored.join(F.broadcast(before), "task").withColumn("slot", slot(F.col("before") + F.col("in_task"), total, key))
     shards = placed.select(
         F.floor(F.col("slot") / per_shard).cast("long").alias("shard"), "slot",
         (F.col("slot") % per_shard * (2 * length)).alias("byte_offset"), "documents", "n_tokens", "ids",
     )
-    return write_table(shards.repartitionByRange("shard").sortWithinPartitions("slot"), folder)
+    # Slots have no gaps, so equal ranges of shards are known without sampling the rows.
+    count = max(1, -(-total // per_shard))
+    ranges = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    part = F.expr(f"cast(shard * {ranges} div {count} as int)")
+    return write_table(shards.repartitionById(ranges, part).sortWithinPartitions("slot"), folder)

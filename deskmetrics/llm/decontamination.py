@@ -3,7 +3,7 @@
 Passages become TF-IDF vectors over hashed words. A randomised singular value
 decomposition, whose products are computed by Spark tasks, gives a latent space in which
 every window of every document is compared with every item by cosine. Pairs above a
-threshold are then checked word by word: the longest common subsequence must hold most of
+threshold, and places that repeat an item's opening, are then checked word by word: the longest common subsequence must hold most of
 the item, and most of its ending, which is where its answer stands.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.texts import slices, utf8, word_hashes
+from deskmetrics.llm.texts import slices, span_hashes, utf8, word_hashes
 from deskmetrics.storage import new_run_folder, write_table
 
 #: Number of hashed words that vectors tell apart.
@@ -119,6 +119,12 @@ class Items:
         self.sizes = np.array([len(own) for own in self.words])
         self.masks = [self._mask(own) for own in self.words]
         self.endings = [self._mask(own[-ending:]) for own in self.words]
+        # Up to eight words of each item by their number and hash, without the first and last word, which may touch other text.
+        self.openings: dict[int, dict[int, list[int]]] = {}
+        for j, own in enumerate(self.words):
+            inner = np.array((own[1:-1] or own)[:8], np.uint64)
+            key = int(span_hashes(inner, np.array([0]), np.array([len(inner)]))[0])
+            self.openings.setdefault(len(inner), {}).setdefault(key, []).append(j)
 
     @staticmethod
     def _mask(words: list[int]) -> tuple[int, dict[int, int]]:
@@ -127,6 +133,18 @@ class Items:
             places[word] = places.get(word, 0) | 1 << i
         return len(words), places
 
+    def copies(self, words: np.ndarray) -> list[tuple[int, int]]:
+        """Where an item's opening stands word by word, and the item."""
+        found = []
+        for size, openings in self.openings.items():
+            start = np.arange(max(0, len(words) - size + 1))
+            hashes = span_hashes(words, start, start + size)
+            marked = np.zeros(1 << 16, bool)
+            marked[[key & 0xFFFF for key in openings]] = True
+            at = np.flatnonzero(marked[hashes & np.uint64(0xFFFF)])
+            found += [(place, j) for place, key in zip(at.tolist(), hashes[at].tolist()) for j in openings.get(key, ())]
+        return found
+
     @staticmethod
     def common(mask: tuple[int, dict[int, int]], passage: list[int]) -> float:
         """The share of the mask's words in its longest common subsequence with the passage."""
@@ -147,10 +165,10 @@ def find_leaks(
     text_column: str = "text",
     item_column: str = "item_id",
     passage: int = 32,
-    stride: int = 16,
+    stride: int = 8,
     dimensions: int = 128,
     fit_passages: int = 20_000,
-    least_cosine: float = 0.5,
+    least_cosine: float = 0.3,
     least_common: float = 0.7,
     ending: int = 6,
     least_ending: float = 0.5,
@@ -161,7 +179,8 @@ def find_leaks(
     Returns the id column, ``item_id``, ``cosine`` of the best window, ``common`` (share of
     the item's words in the longest common subsequence) and ``ending`` (the same for its last
     ``ending`` words). Word counts and the search cover all windows of all documents; only the
-    latent space is fitted on at most ``fit_passages`` passages. Items are searched
+    latent space is fitted on at most ``fit_passages`` passages. Places that repeat an item's
+    opening word by word are checked whatever their cosine, so exact copies are always found. Items are searched
     ``items_at_once`` at a time, so their number is not bounded. Null and empty texts and items
     match nothing; repeated rows and null ids give a pair each; other columns are ignored.
     """
@@ -219,8 +238,10 @@ def find_leaks(
                 for step in range(passage):
                     shared += items.holds[item, features[at[near] + step]]
                 enough = 2 * shared >= np.minimum(items.sizes[item], passage)
+                pairs = set(zip(near[enough].tolist(), item[enough].tolist()))
+                pairs.update((int(np.searchsorted(at, place, side="right")) - 1, j) for place, j in items.copies(words))
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for i, j in zip(near[enough], item[enough]):
+                for i, j in sorted(pairs):
                     own, size = int(text[i]), len(items.words[j])
                     around = words[max(first[own], at[i] - size) : min(first[own + 1], at[i] + passage + size)].tolist()
                     common = items.common(items.masks[j], around)

@@ -114,6 +114,16 @@ def test_reworded_items_are_found_and_clean_texts_are_not(spark, corpus):
     assert len(found & {(100 + i, i) for i in range(8)}) >= 7 and all(doc >= 100 for doc, _ in found)
 
 
+def test_copied_items_are_found_among_rarer_words(spark, corpus):
+    rng = random.Random(7)
+    common = [f"c{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choice(common) for _ in range(15))) for i in range(10)]
+    rows = [(i, " ".join(rng.choice(common) for _ in range(200))) for i in range(100)]
+    rows += [(100 + i, " ".join([*(f"rare{i}x{j}" for j in range(25 + i)), text, *(f"rare{i}y{j}" for j in range(40))])) for i, text in items]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(corpus(rows), spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()}
+    assert {(100 + i, i) for i in range(10)} <= found
+
+
 def test_archive_gives_every_page_back(spark):
     long = "long body é " * 20
     rows = [(3, "http://a/1", long), (1, "http://a/2", long), (2, None, "short"), (4, "u\r\nv", "short"), (5, "x", None), (None, "y", long), (6, "z", "")]

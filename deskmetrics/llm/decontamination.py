@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.texts import slices, span_hashes, utf8, word_hashes
-from deskmetrics.storage import new_run_folder, write_table
+from deskmetrics.llm.texts import mix, slices, span_hashes, utf8, word_hashes
 
 #: Number of hashed words that vectors tell apart.
 FEATURES = 1 << 14
@@ -30,78 +29,80 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(_LOWER[data], offsets)
 
 
-def passage_statistics(docs: DataFrame, text_column: str, passage: int, offered: int) -> DataFrame:
-    """Per task, in how many passages each hashed word occurs, and some passages to fit on.
+def _passages(first: np.ndarray, count: int, size: int) -> np.ndarray:
+    """Where passages of ``size`` words start, counted from the beginning of each text."""
+    return np.flatnonzero((np.arange(count) - np.repeat(first[:-1], np.diff(first))) % size == 0)
 
-    Rows hold either ``word`` and ``passages``, or the ``sample`` of a passage's words with
-    the ``rank`` by which passages are chosen: each task offers the ``offered`` lowest ranks.
-    """
+
+def passage_counts(docs: DataFrame, text_column: str, passage: int) -> DataFrame:
+    """Per task, in how many ``passages`` each hashed ``word`` occurs; word -1 counts all passages."""
 
     def work(batches):
-        seen, kept, ranks = np.zeros(FEATURES, np.int64), np.zeros((0, passage), np.int32), np.zeros(0, np.uint64)
-        total = 0
+        seen, total = np.zeros(FEATURES, np.int64), 0
         for batch in slices(batches, "text", 1 << 20):
             words, first = _words(batch["text"])
             if not len(words):
                 continue
-            word = (words % FEATURES).astype(np.int64)
-            start = np.repeat(first[:-1], np.diff(first))
-            number = np.cumsum(np.append(True, ((np.arange(len(words)) - start) % passage == 0)[1:])) - 1
-            pairs = np.sort(number * FEATURES + word)
+            at = _passages(first, len(words), passage)
+            number = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(words))))
+            pairs = np.sort(number * FEATURES + (words % FEATURES).astype(np.int64))
             pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
             seen += np.bincount(pairs % FEATURES, minlength=FEATURES)
-            total += int(number[-1]) + 1
-            at = np.flatnonzero((np.arange(len(words)) - start) % passage == 0)
-            whole = at[np.repeat(first[1:], np.diff(first))[at] - at >= passage]
-            rank = words[whole] ^ words[whole + passage - 1]
-            best = np.argsort(rank)[:offered]
-            kept = np.concatenate([kept, word[whole[best, None] + np.arange(passage)].astype(np.int32)])
-            ranks = np.concatenate([ranks, rank[best]])
-            best = np.argsort(ranks)[:offered]
-            kept, ranks = kept[best], ranks[best]
+            total += len(at)
         there = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.append(there, -1).astype(np.int32)), pa.array(np.append(seen[there], total)),
-            pa.nulls(len(there) + 1, pa.list_(pa.int32())), pa.nulls(len(there) + 1, pa.int64()),
-        ], ["word", "passages", "sample", "rank"])
-        if len(kept):
-            yield pa.RecordBatch.from_arrays([
-                pa.nulls(len(kept), pa.int32()), pa.nulls(len(kept), pa.int64()),
-                pa.array(list(kept), pa.list_(pa.int32())), pa.array(ranks.view(np.int64)),
-            ], ["word", "passages", "sample", "rank"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(there, -1).astype(np.int32)), pa.array(np.append(seen[there], total))], ["word", "passages"])
 
-    return docs.select(F.col(text_column).alias("text")).mapInArrow(work, "word int, passages long, sample array<int>, rank long")
+    return docs.select(F.col(text_column).alias("text")).mapInArrow(work, "word int, passages long")
 
 
-def latent_vectors(sample: DataFrame, weights: np.ndarray, dimensions: int, rounds: int = 2, parts: int = 4) -> np.ndarray:
-    """The leading right singular vectors of the sampled TF-IDF matrix, times the word weights.
+def latent_vectors(docs: DataFrame, id_column: str, text_column: str, passage: int, weights: np.ndarray, dimensions: int, parts: int = 16) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF matrix of all passages, times the word weights.
 
-    Each round multiplies a random block by the matrix and its transpose in ``parts`` tasks;
-    the driver adds up ``parts`` products of a fixed size and orthogonalises.
+    The matrix is multiplied by random signs from the left: every passage is added to or
+    subtracted from one of 2 x ``dimensions`` rows, drawn by its document's id and its place.
+    Tasks add up their passages, ``parts`` further tasks add up those sums row by row, and the
+    driver decomposes the total, whose size is fixed.
     """
-    block = np.random.default_rng(7).standard_normal((FEATURES, dimensions)).astype(np.float32)
-    rows = sample.repartition(parts)
-    for _ in range(rounds):
-
-        def multiply(batches, block=np.linalg.qr(block)[0].astype(np.float32)):
-            product = np.zeros_like(block)
-            for batch in batches:
-                words = np.stack(batch["sample"].to_numpy(zero_copy_only=False))
-                scale = weights[words]
-                scale = scale / np.linalg.norm(scale, axis=1, keepdims=True)
-                for start in range(0, len(words), 500):
-                    word, value = words[start : start + 500], scale[start : start + 500]
-                    spread = value[:, :, None] * np.einsum("np,npd->nd", value, block[word])[:, None]
-                    order = np.argsort(word.ravel(), kind="stable")
-                    own = word.ravel()[order]
-                    new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                    product[own[new]] += np.add.reduceat(spread.reshape(-1, block.shape[1])[order], new, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()])], ["product"])
-
-        block = np.zeros((FEATURES, dimensions), np.float32)
-        for row in rows.mapInArrow(multiply, "product binary").toLocalIterator():
-            block += np.frombuffer(row["product"], np.float32).reshape(block.shape)
-    return (np.linalg.qr(block)[0] * weights[:, None]).astype(np.float32)
+    width = 2 * dimensions
+
+    def project(batches):
+        sums = np.zeros(width * FEATURES, np.float32)
+        for batch in slices(batches, "text", 1 << 20):
+            words, first = _words(batch["text"])
+            if not len(words):
+                continue
+            at = _passages(first, len(words), passage)
+            text, sizes = np.searchsorted(first, at, side="right") - 1, np.diff(np.append(at, len(words)))
+            seeds = batch["seed"].to_numpy().view(np.uint64)[text]
+            drawn = mix(seeds + mix((at - first[text]).astype(np.uint64)))
+            word = (words % FEATURES).astype(np.int64)
+            value = weights[word]
+            sign = np.where(drawn >> np.uint64(63), 1, -1) / np.sqrt(np.add.reduceat(value**2, at))
+            row = (drawn % np.uint64(width)).astype(np.int64) * FEATURES
+            np.add.at(sums, np.repeat(row, sizes) + word, value * np.repeat(sign.astype(np.float32), sizes))
+        yield from rows(dict(enumerate(sums.reshape(width, FEATURES))))
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, values in zip(batch["row"].to_pylist(), batch["sums"]):
+                sums[row] = sums.get(row, 0) + np.frombuffer(values.as_buffer(), np.float32)
+        yield from rows(sums)
+
+    def rows(sums: dict[int, np.ndarray]):
+        used = [row for row, values in sums.items() if values.any()]
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([sums[row].tobytes() for row in used], pa.binary())], ["row", "sums"])
+
+    source = docs.select(F.xxhash64(id_column).alias("seed"), F.col(text_column).alias("text"))
+    added = source.mapInArrow(project, "row int, sums binary").repartition(parts, "row").mapInArrow(add, "row int, sums binary")
+    matrix = np.zeros((width, FEATURES))
+    for row in added.collect():
+        matrix[row["row"]] = np.frombuffer(row["sums"], np.float32)
+    squares, left = np.linalg.eigh(matrix @ matrix.T)
+    squares, left = squares[-dimensions:], left[:, -dimensions:]
+    there = squares > 1e-9 * max(squares[-1], 1e-9)
+    right = matrix.T @ (left * np.where(there, 1 / np.sqrt(np.where(there, squares, 1)), 0))
+    return (right * weights[:, None]).astype(np.float32)
 
 
 class Items:
@@ -167,7 +168,6 @@ def find_leaks(
     passage: int = 32,
     stride: int = 8,
     dimensions: int = 128,
-    fit_passages: int = 20_000,
     least_cosine: float = 0.3,
     least_common: float = 0.7,
     ending: int = 6,
@@ -178,25 +178,23 @@ def find_leaks(
 
     Returns the id column, ``item_id``, ``cosine`` of the best window, ``common`` (share of
     the item's words in the longest common subsequence) and ``ending`` (the same for its last
-    ``ending`` words). Word counts and the search cover all windows of all documents; only the
-    latent space is fitted on at most ``fit_passages`` passages. Places that repeat an item's
-    opening word by word are checked whatever their cosine, so exact copies are always found. Items are searched
-    ``items_at_once`` at a time, so their number is not bounded. Null and empty texts and items
-    match nothing; repeated rows and null ids give a pair each; other columns are ignored.
+    ``ending`` words). Word counts, the latent space and the search cover all passages of all
+    documents. Places that repeat an item's opening word by word are checked whatever their
+    cosine, so exact copies are always found. Items are searched ``items_at_once`` at a time, so
+    their number is not bounded. Null and empty texts and items match nothing; repeated rows and
+    null ids give a pair each; other columns are ignored.
     """
     if passage % stride:
         raise ValueError("passage must be a multiple of stride")
-    spark = docs.sparkSession
-    statistics = write_table(passage_statistics(docs, text_column, passage, 1_000), new_run_folder(spark, "passages"))
-    counted = {row["word"]: row["n"] for row in statistics.where("word IS NOT NULL").groupBy("word").agg(F.sum("passages").alias("n")).collect()}
+    counts = passage_counts(docs, text_column, passage).groupBy("word").agg(F.sum("passages").alias("n"))
+    counted = {row["word"]: row["n"] for row in counts.collect()}
     total = counted.pop(-1, 0)
     weights = np.full(FEATURES, np.log(1 + total), np.float32)
     for word, n in counted.items():
         weights[word] = np.log((1 + total) / (1 + n))
     weights = weights**2 + 1e-3  # squared, so that common words don't make unrelated passages alike
-    sample = statistics.where("rank IS NOT NULL").orderBy("rank").limit(fit_passages).select("sample")
     # One more row, of zeros, for places that hold no word.
-    vectors = np.pad(latent_vectors(sample, weights, dimensions), ((0, 1), (0, 0)))
+    vectors = np.pad(latent_vectors(docs, id_column, text_column, passage, weights, dimensions), ((0, 1), (0, 0)))
 
     texts = benchmark.select(F.col(item_column).alias("item"), F.col("text")).where("text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
     rounds = max(1, -(-texts.count() // items_at_once))
@@ -214,8 +212,7 @@ def find_leaks(
                 if items is None or not len(words):
                     continue
                 features = (words % FEATURES).astype(np.int64)
-                left = np.repeat(first[:-1], np.diff(first))
-                at = np.flatnonzero((np.arange(len(words)) - left) % stride == 0)
+                at = _passages(first, len(words), stride)
                 text = np.searchsorted(first, at, side="right") - 1
                 # A stride that its text cuts short is filled up with the word of no weight.
                 place = at[:, None] + np.arange(stride)

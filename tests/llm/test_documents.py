@@ -5,12 +5,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deskmetrics import storage
 from deskmetrics.llm import archive, shards, url_rules
-from deskmetrics.llm.decontamination import find_leaks
+from deskmetrics.llm.decontamination import FEATURES, _words, find_leaks, latent_vectors
 from deskmetrics.llm.packing import pack_documents, piece_lengths
 from deskmetrics.llm.personal_data import KINDS, base_spans, find_personal_data, luhn, mask_personal_data
 from deskmetrics.llm.quality import judge_quality
@@ -124,6 +125,18 @@ def test_copied_items_are_found_among_rarer_words(spark, corpus):
     assert {(100 + i, i) for i in range(10)} <= found
 
 
+def test_latent_space_covers_all_passages(corpus):
+    # Most passages start and end with the same word; the two other topics must still have their directions.
+    topics = [[f"{name}{i}" for i in range(40)] for name in "ab"]
+    rng = random.Random(8)
+    rows = [(i, " ".join(["the", *(f"n{rng.randint(0, 99)}" for _ in range(30)), "the"])) for i in range(1500)]
+    rows += [(2000 + i, " ".join(rng.choice(topics[i % 2]) for _ in range(32))) for i in range(200)]
+    vectors = latent_vectors(corpus(rows), "doc_id", "text", 32, np.ones(FEATURES, np.float32), 16)
+    words = [_words(pa.array([" ".join(topic)]))[0] % FEATURES for topic in topics]
+    a, b = (vectors[own.astype(int)].sum(axis=0) for own in words)
+    assert min(np.linalg.norm(a), np.linalg.norm(b)) > 3 and abs(a @ b) < 0.3 * np.linalg.norm(a) * np.linalg.norm(b)
+
+
 def test_archive_gives_every_page_back(spark):
     long = "long body é " * 20
     rows = [(3, "http://a/1", long), (1, "http://a/2", long), (2, None, "short"), (4, "u\r\nv", "short"), (5, "x", None), (None, "y", long), (6, "z", "")]

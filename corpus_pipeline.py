@@ -35,8 +35,8 @@ def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as training sequences."""
-    return pack_documents(docs, longest=2048)
+    """The documents as training sequences, token ids included."""
+    return pack_documents(docs, longest=2048, with_ids=True)
 
 
 STAGES = [

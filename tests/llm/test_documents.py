@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from deskmetrics import storage
 from deskmetrics.llm import archive, shards, url_rules
 from deskmetrics.llm.decontamination import FEATURES, _words, find_leaks, latent_vectors
@@ -102,6 +103,11 @@ def test_shards_hold_every_token_once_in_permuted_slots(spark, corpus):
         assert sorted(r.s for r in slots) == list(range(total))
 
 
+def test_pipeline_ends_with_the_sequences_themselves(spark, corpus):
+    pieces = corpus_pipeline.pack(spark, corpus(ODD), "").collect()
+    assert all(len(p.token_ids) == 4 * p.length for p in pieces)
+
+
 def test_reworded_items_are_found_and_clean_texts_are_not(spark, corpus):
     rng = random.Random(6)
     make = lambda n: [f"w{int(rng.paretovariate(0.4)) % 5000}x" for _ in range(n)]

@@ -1,8 +1,8 @@
 """Find and mask personal data: fixed patterns, and a span classifier trained by weak supervision.
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers. Beyond them,
-tokens that hold a digit are candidates for credentials and other private numbers. Labelers
-vote on each: one by the token's shape, one by a gazetteer of words that introduce such
+tokens that hold a digit, and tokens that a word such as "password" and a colon or an equals
+sign introduce, are candidates for credentials and other private numbers. Labelers vote on each: one by the token's shape, one by a gazetteer of words that introduce such
 data, one by the surrounding characters, one by how random it looks. Expectation-maximisation
 estimates from all votes how reliable each labeler is; its verdicts train a logistic model
 on the token's features, which decides about every candidate.
@@ -41,6 +41,8 @@ _ENDS_TOKEN = frozenset(" \t\n\r\x0b\x0c\"'=:;,()<>|[]{}")
 _TOKEN_REST = re.compile(r"[^\s\"'=:;,()<>|\[\]{}]*")
 _KEY_SHAPE = re.compile(r"[A-Z]{4}[0-9A-Z]{16}|(?=[0-9]*[a-f])[0-9a-f]{16,}|[0-9]{3}[-.][0-9]{3,4}[-.]?[0-9]{0,4}")
 _WORD = re.compile(r"[^\W\d_]+")
+_DIGIT_OR_SIGN = re.compile(r"[0-9=:]")
+_BEFORE_VALUE = re.compile(r"[\s\"'=:<>]*")
 
 
 def luhn(digits: str) -> bool:
@@ -98,24 +100,41 @@ def _describe(text: str, start: int, end: int) -> tuple[str, str]:
     return "".join(votes), ",".join(map(str, features))
 
 
+def _introduced(text: str, sign: int) -> int | None:
+    """Where the value starts that a gazetteer word and the ``=`` or ``:`` at ``sign`` introduce."""
+    before = text[max(0, sign - 24) : sign].rstrip(" \t\"'")
+    words = _WORD.findall(before)
+    if words and before.endswith(words[-1]) and words[-1].lower() in GAZETTEER:
+        return _BEFORE_VALUE.match(text, sign).end()
+    return None
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str, str]]:
-    """Tokens with a digit that no fixed pattern covers, with votes and features."""
+    """Tokens with a digit or an introduction that no fixed pattern covers, with votes and features."""
     found, free, spans = [], 0, sorted((start, end) for _, start, end in taken)
-    digit, next_span = _DIGIT.search(text), 0
-    while digit:
-        start = digit.start()
-        while start > free and text[start - 1] not in _ENDS_TOKEN:
-            start -= 1
-        end = _TOKEN_REST.match(text, digit.start()).end()
+    hit, next_span = _DIGIT_OR_SIGN.search(text), 0
+    while hit:
+        start = hit.start()
+        if hit[0] in "=:":
+            value = _introduced(text, start)
+            end = start if value is None else _TOKEN_REST.match(text, value).end()
+            if value is None or end == value or _DIGIT.search(text, value, end):  # tokens with a digit are found by it
+                hit = _DIGIT_OR_SIGN.search(text, start + 1)
+                continue
+            start = value
+        else:
+            while start > free and text[start - 1] not in _ENDS_TOKEN:
+                start -= 1
+            end = _TOKEN_REST.match(text, hit.start()).end()
         while next_span < len(spans) and spans[next_span][1] <= start:
             next_span += 1
         if next_span == len(spans) or spans[next_span][0] >= end:
-            kind = "secret" if any(c.isalpha() for c in text[start:end]) else "number"
+            kind = "secret" if hit[0] in "=:" or any(c.isalpha() for c in text[start:end]) else "number"
             found.append((kind, start, end, *_describe(text, start, end)))
         else:
             end = max(end, spans[next_span][1])
         free = end
-        digit = _DIGIT.search(text, end)
+        hit = _DIGIT_OR_SIGN.search(text, end)
     return found
 
 

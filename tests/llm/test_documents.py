@@ -71,6 +71,18 @@ def test_classifier_adds_secrets_and_masks_them(corpus):
     assert masked.where("doc_id = 90").first().text == "write to [EMAIL] or [PHONE]"
 
 
+def test_introduced_passwords_without_digits_are_masked(corpus):
+    # All credentials here are made up for the test.
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(12)) for _ in range(60)]
+    rows = [(i, f"password: {word} and more") for i, word in enumerate(words)]
+    rows += [(100 + i, f'the token = "{rng.getrandbits(160):040x}" of page {i % 90} and 12 more') for i in range(100)]
+    rows += [(300, "login='correcthorse'"), (301, "he said: correcthorse"), (302, "the password = = "), (303, "password:")]
+    texts = {row.doc_id: row.text for row in mask_personal_data(corpus(rows)).collect()}
+    assert all(texts[i] == "password: [SECRET] and more" for i in range(60))
+    assert texts[300] == "login='[SECRET]'" and all(texts[i] == dict(rows)[i] for i in (301, 302, 303))
+
+
 def test_ids_equal_those_of_the_tokenizer():
     path, rng = default_tokenizer(), random.Random(5)
     own, theirs = TokenIds(path), Tokenizer.from_file(path)

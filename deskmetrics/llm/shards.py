@@ -1,7 +1,7 @@
 """Training-order token shards: every sequence at a slot that a keyed permutation gives it.
 
 Documents are encoded and laid end to end into sequences of one length. A Feistel cipher
-over the smallest even number of bits that can number all sequences, applied again while
+over the smallest number of bits that can number all sequences, applied again while
 its result is out of range, maps each sequence's number to its slot, so the order is random,
 needs no sort keys in memory and can be computed again from the key alone. Range
 partitions of slots become shards of fixed stride: slot s starts at byte
@@ -22,24 +22,26 @@ from deskmetrics.llm.tokens import default_tokenizer, token_ids
 from deskmetrics.storage import new_run_folder, write_table
 
 
-def slot(number: F.Column, total: int, key: int, rounds: int = 4) -> F.Column:
+def slot(number: F.Column, total: int, key: int, rounds: int = 4, steps: int = 64) -> F.Column:
     """The slot of sequence ``number`` among ``total``: a keyed permutation of 0 to ``total`` - 1."""
-    half = max(1, (max(total - 1, 1).bit_length() + 1) // 2)
-    mask = (1 << half) - 1
+    bits = max(total - 1, 1).bit_length()
+    # The halves differ by one bit if their sum is odd, and swap their widths every round.
+    widths = (bits // 2, bits - bits // 2)
+    masks = F.array(*[F.lit((1 << widths[i % 2]) - 1) for i in range(rounds)])
+    right_at_end = widths[(rounds + 1) % 2]
 
     def encipher(value: F.Column) -> F.Column:
-        pair = F.struct(F.shiftright(value, half).alias("left"), value.bitwiseAND(F.lit(mask)).alias("right"))
+        pair = F.struct(F.shiftright(value, widths[1]).alias("left"), value.bitwiseAND(F.lit((1 << widths[1]) - 1)).alias("right"))
 
         def turn(state: F.Column, i: F.Column) -> F.Column:
-            mixed = F.xxhash64(state["right"], i, F.lit(key)).bitwiseAND(F.lit(mask))
+            mixed = F.xxhash64(state["right"], i, F.lit(key)).bitwiseAND(F.get(masks, i))
             return F.struct(state["right"].alias("left"), state["left"].bitwiseXOR(mixed).alias("right"))
 
         done = F.aggregate(F.array(*[F.lit(i) for i in range(rounds)]), pair, turn)
-        return F.shiftleft(done["left"], half).bitwiseOR(done["right"])
+        return F.shiftleft(done["left"], right_at_end).bitwiseOR(done["right"])
 
-    # At least a quarter of the numbers are in range, so 64 steps of the walk always suffice in practice; the check says so.
-    steps = F.array(*[F.lit(i) for i in range(64)])
-    walked = F.aggregate(steps, encipher(number), lambda at, _: F.when(at >= total, encipher(at)).otherwise(at))
+    # At least half of the numbers are in range, so 64 steps of the walk always suffice in practice; the check says so.
+    walked = F.aggregate(F.array(*[F.lit(i) for i in range(steps)]), encipher(number), lambda at, _: F.when(at >= total, encipher(at)).otherwise(at))
     return F.when(walked < total, walked).otherwise(F.raise_error(F.lit("no slot found: use another key")).cast("long"))
 
 

@@ -115,6 +115,12 @@ def test_shards_hold_every_token_once_in_permuted_slots(spark, corpus):
         assert sorted(r.s for r in slots) == list(range(total))
 
 
+def test_slots_are_found_in_few_steps_just_above_a_power_of_four(spark):
+    total = 4**6 + 1
+    slots = spark.range(total).select(shards.slot(F.col("id"), total, 9, steps=24).alias("s")).collect()
+    assert sorted(r.s for r in slots) == list(range(total))
+
+
 def test_pipeline_ends_with_the_sequences_themselves(spark, corpus):
     pieces = corpus_pipeline.pack(spark, corpus(ODD), "").collect()
     assert all(len(p.token_ids) == 4 * p.length for p in pieces)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from deskmetrics.llm import archive
 from deskmetrics.llm.decontamination import find_leaks
+from deskmetrics.llm.lexical_search import rank_documents
+from deskmetrics.llm.neighbour_vote import score_by_neighbours
 from deskmetrics.llm.packing import pack_documents
 from deskmetrics.llm.personal_data import KINDS, find_personal_data
 from deskmetrics.llm.quality import judge_quality
@@ -85,3 +87,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every page's URL by listed rules and by rules mined from pages labelled as poor."""
     labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("blocked"))
     return judge_urls(_table(spark, folder, "pages"), labels)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=20)
+
+
+def predicted_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by the labels of similar documents; a fifth of the labels is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scores = score_by_neighbours(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.config import CALENDAR_END, CALENDAR_START, DEFAULT, MINUTES_PER_DAY, DeskConfig
@@ -242,6 +242,23 @@ def weekly_windows(time_profiles: DataFrame, working_slots: DataFrame, wrap_midn
     )
 
 
+def with_holidays(windows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Weekly windows plus each profile's ``holidays``: distinct days with the minutes and window days they take away.
+
+    :func:`working_time` then leaves these days out. A profile has some ten holidays a year, so
+    they fit into its row.
+    """
+    dates = holidays.groupBy(F.col("object_id").alias("profile_object_id")).agg(F.collect_set("holiday_date").alias("_dates"))
+
+    def taken(day: Column) -> Column:
+        at = F.weekday(day) + 1
+        minutes, worked = (F.try_element_at(p, at + 1) - F.try_element_at(p, at) for p in ("minutes_prefix", "days_prefix"))
+        return F.struct(day.alias("day"), minutes.alias("minutes"), worked.alias("days"))
+
+    listed = F.transform(F.coalesce("_dates", F.array().cast("array<date>")), taken)
+    return windows.join(dates, "profile_object_id", "left").withColumn("holidays", listed).drop("_dates")
+
+
 def _day_span(d: str, f: str, u: str) -> tuple[Column, Column]:
     """Minutes worked on the date in column ``d`` with window ``[f, u]`` (0 when no window),
     and 1 if it has a window; uses the staged columns of :func:`working_time`."""
@@ -263,13 +280,16 @@ def working_time(
     times, and every day between contributes its weekday's whole window, so
     those are counted per weekday. A ticket open for years costs one row, not
     one per day. Rows whose dates give no day within the calendar drop out.
+    Holidays count as days without a window if ``windows`` lists them (see
+    :func:`with_holidays`).
 
     The steps are separate projections of named columns, which keeps each
     generated expression small.
     """
+    listed = ["holidays"] if "holidays" in windows.columns else []
     base = local_times.join(windows, "profile_object_id", "left").select(
         "id", "profile_object_id", "start_local", "end_local", "from_by_day", "until_by_day",
-        "minutes_prefix", "days_prefix",
+        "minutes_prefix", "days_prefix", *listed,
         F.to_date("start_local").alias("_d0"),
         F.to_date("end_local").alias("_d1"),
         time_of_day_minutes(F.col("start_local")).alias("_s"),
@@ -280,25 +300,34 @@ def working_time(
         F.greatest(F.col("_d0"), F.lit(start)).alias("_lo"),
         F.least(F.col("_d1"), F.lit(end)).alias("_hi"),
     ).where(F.col("_lo") <= F.col("_hi"))
+
+    def window(ends: str, day: str) -> Column:
+        end = F.try_element_at(ends, iso_weekday(F.col(day)))
+        return F.when(~F.exists("holidays", lambda h: h["day"] == F.col(day)), end) if listed else end
+
     # Days strictly between the first and the last: whole weeks times the weekly totals, plus
     # the leftover run of weekdays read from the running sums.
     counted = bounds.select(
         "*",
         F.greatest(F.datediff("_hi", "_lo") - 1, F.lit(0)).alias("_n"),
         F.weekday(F.date_add("_lo", 1)).alias("_wd0"),
-        F.try_element_at("from_by_day", iso_weekday(F.col("_lo"))).alias("_f_lo"),
-        F.try_element_at("until_by_day", iso_weekday(F.col("_lo"))).alias("_u_lo"),
-        F.try_element_at("from_by_day", iso_weekday(F.col("_hi"))).alias("_f_hi"),
-        F.try_element_at("until_by_day", iso_weekday(F.col("_hi"))).alias("_u_hi"),
+        window("from_by_day", "_lo").alias("_f_lo"),
+        window("until_by_day", "_lo").alias("_u_lo"),
+        window("from_by_day", "_hi").alias("_f_hi"),
+        window("until_by_day", "_hi").alias("_u_hi"),
     )
     weeks, rest = (F.col("_n") / 7).cast("int"), F.pmod(F.col("_n"), F.lit(7))
 
-    def run_of_days(prefix: str) -> Column:
+    def run_of_days(prefix: str, taken: str) -> Column:
         total = F.try_element_at(prefix, F.lit(8))
         upto = F.try_element_at(prefix, F.col("_wd0") + rest + 1) - F.try_element_at(prefix, F.col("_wd0") + 1)
-        return F.coalesce(weeks * total + upto, F.lit(0))
+        run = F.coalesce(weeks * total + upto, F.lit(0))
+        if not listed:
+            return run
+        between = F.filter("holidays", lambda h: (h["day"] > F.col("_lo")) & (h["day"] < F.col("_hi")))
+        return run - F.aggregate(F.coalesce(between, F.array()), F.lit(0), lambda total, h: total + h[taken])
 
-    mid_min, mid_days = run_of_days("minutes_prefix"), run_of_days("days_prefix")
+    mid_min, mid_days = run_of_days("minutes_prefix", "minutes"), run_of_days("days_prefix", "days")
     lo_min, lo_has = _day_span("_lo", "_f_lo", "_u_lo")
     hi_min, hi_has = _day_span("_hi", "_f_hi", "_u_hi")
     parts = counted.select(
@@ -313,3 +342,79 @@ def working_time(
         "id", "profile_object_id", "start_local", "end_local",
         minutes.cast("bigint").alias("minutes"), days.cast("bigint").alias("days"),
     )
+
+
+# A Monday from which whole weeks are counted.
+_FIRST_MONDAY = dt.date(1970, 1, 5)
+
+
+def due_schedules(time_profiles: DataFrame, working_slots: DataFrame, holidays: DataFrame, wrap_midnight: bool = True) -> DataFrame:
+    """One row per profile for :func:`due_time`: its weekly windows with running totals, and its holidays.
+
+    Windows that end before they start, or at once, hold no working time here. Each holiday is
+    listed with ``at``, the working minutes from the first week on that lie before it, and the
+    ``minutes`` that it takes away.
+    """
+    weekly = weekly_windows(time_profiles, working_slots, wrap_midnight).select("profile_object_id", "from_by_day", "until_by_day")
+    minutes = [F.greatest(F.coalesce(F.col("until_by_day")[k] - F.col("from_by_day")[k], F.lit(0)), F.lit(0)).cast("bigint") for k in range(7)]
+    totals = [F.lit(0).cast("bigint")]
+    for k in range(7):
+        totals.append(totals[-1] + minutes[k])
+    weekly = weekly.select("profile_object_id", "from_by_day", F.array(*totals).alias("totals"))
+
+    day, order = F.col("holiday_date"), Window.partitionBy("profile_object_id").orderBy("holiday_date")
+    taken = F.try_element_at("totals", F.weekday(day) + 2) - F.try_element_at("totals", F.weekday(day) + 1)
+    listed = (
+        holidays.select(F.col("object_id").alias("profile_object_id"), "holiday_date").distinct()
+        .join(weekly, "profile_object_id")
+        .select("profile_object_id", "holiday_date", _minutes_before(day).alias("before"), taken.alias("minutes"))
+        .where(F.col("minutes") > 0)
+        .withColumn("at", F.col("before") - F.sum("minutes").over(order) + F.col("minutes"))
+        .groupBy("profile_object_id")
+        .agg(F.collect_list(F.struct(F.col("holiday_date").alias("day"), "at", "minutes")).alias("holidays"))
+    )
+    none = F.array().cast("array<struct<day: date, at: bigint, minutes: bigint>>")
+    return weekly.join(listed, "profile_object_id", "left").withColumn("holidays", F.coalesce("holidays", none))
+
+
+def _minutes_before(day: Column) -> Column:
+    """Working minutes from the first Monday to the start of ``day``, holidays not yet taken away."""
+    weeks = F.floor(F.datediff(day, F.lit(_FIRST_MONDAY)) / 7)
+    return weeks * F.try_element_at("totals", F.lit(8)) + F.try_element_at("totals", F.weekday(day) + 1)
+
+
+def due_time(tasks: DataFrame, schedules: DataFrame, start: str = "start_local", minutes: str = "target_min") -> DataFrame:
+    """``tasks`` plus ``due_local``, the earliest local time by which ``minutes`` working minutes have passed.
+
+    This is the inverse of :func:`working_time`. A start and a target become a number on the
+    profile's running total of working minutes; the holidays that lie below that number are
+    added, and the sum is looked up in the weekly totals. No days are generated, however far
+    away the due time is. Counting begins at the start's minute. Time used up exactly when a
+    day's window closes is due then, not when the next one opens; a target of zero is due at
+    once. Null where the profile has no working time or there is no target.
+    """
+    joined = tasks.join(schedules, "profile_object_id", "left").withColumn("_day", F.to_date(start))
+
+    def passed(condition) -> Column:
+        return F.aggregate(F.filter("holidays", condition), F.lit(0).cast("bigint"), lambda total, h: total + h["minutes"])
+
+    opened = F.try_element_at("from_by_day", F.weekday("_day") + 1)
+    window = F.try_element_at("totals", F.weekday("_day") + 2) - F.try_element_at("totals", F.weekday("_day") + 1)
+    today = F.least(F.greatest(F.hour(start) * 60 + F.minute(start) - opened, F.lit(0)), window)
+    is_holiday = F.exists("holidays", lambda h: h["day"] == F.col("_day"))
+    begun = joined.withColumn(
+        "_goal",
+        _minutes_before(F.col("_day")) + F.when(is_holiday, 0).otherwise(F.coalesce(today, F.lit(0)))
+        - passed(lambda h: h["day"] < F.col("_day")) + F.col(minutes),
+    )
+    placed = begun.withColumn("_goal", F.col("_goal") + passed(lambda h: h["at"] < F.col("_goal")))
+    week = F.try_element_at("totals", F.lit(8))
+    weeks = placed.withColumn("_weeks", F.when(week > 0, F.floor((F.col("_goal") - 1) / week)))
+    rest = weeks.withColumn("_rest", F.col("_goal") - F.col("_weeks") * week)
+    weekday = rest.withColumn("_weekday", F.size(F.filter("totals", lambda total: total < F.col("_rest"))) - 1)
+    minute = F.try_element_at("from_by_day", F.col("_weekday") + 1) + F.col("_rest") - F.try_element_at("totals", F.col("_weekday") + 1)
+    date = F.date_add(F.lit(_FIRST_MONDAY), (F.col("_weeks") * 7 + F.col("_weekday")).cast("int"))
+    due = F.when(F.col("_weeks").isNull(), None).when(F.col(minutes) <= 0, F.date_trunc("minute", start).cast("timestamp_ntz")).otherwise(
+        F.timestamp_add("MINUTE", minute.cast("int"), date.cast("timestamp_ntz"))
+    )
+    return weekday.select(*tasks.columns, due.alias("due_local"))

@@ -20,7 +20,7 @@ from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
 from deskmetrics.operators import scope as sc
 from deskmetrics.plans import analytics as an
-from deskmetrics.plans import exports, models, reports
+from deskmetrics.plans import exports, models, reports, service_targets
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 from deskmetrics.streaming.versioned import commit_version, latest_version, next_version
@@ -426,6 +426,16 @@ def first_response_hours(spark: SparkSession, location: str) -> DataFrame:
     return an.first_response_hours(_tables(spark, location))
 
 
+def solution_due(spark: SparkSession, location: str) -> DataFrame:
+    """When each open ticket's solution target falls due in local time, and whether that has passed."""
+    return service_targets.solution_due(_tables(spark, location))
+
+
+def sla_breach_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Share of tickets solved and first accepted too late, per SLA and month of creation."""
+    return service_targets.sla_breach_rate(_tables(spark, location))
+
+
 def busiest_tickets_approx(spark: SparkSession, location: str) -> DataFrame:
     """Tickets carrying more than 0.1% of all journal rows."""
     return an.busiest_tickets(_tables(spark, location).journal, 0.001)

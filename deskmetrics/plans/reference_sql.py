@@ -388,6 +388,79 @@ t AS (SELECT * FROM t0), {PROFILES_CTE}, {_local_times("t.accepted_at", "t.accep
 SELECT id, CAST(coalesce(sum(minutes), 0) / 60.0 AS DECIMAL(10, 2)) AS response_hours FROM mins GROUP BY id
 """
 
+_TARGETS_CTE = """
+tgt AS (
+  SELECT lower(s.id) AS sla_id, g.priority, max(g.solution_min) AS solution_min, max(g.reaction_min) AS reaction_min
+  FROM slas s JOIN sla_targets g ON lower(s.object_id) = lower(g.object_id) GROUP BY 1, 2
+),
+hol AS (SELECT DISTINCT lower(object_id) AS profile_object_id, holiday_date FROM holidays)"""
+
+# A calendar of every profile with a running total of working minutes; a target falls due on the
+# first day whose total reaches it.
+SOLUTION_DUE = f"""
+WITH {TICKETS_CTE}, {PROFILES_CTE}, {_TARGETS_CTE},
+led AS (
+  SELECT p.profile_object_id, CAST(g.d AS DATE) AS date, coalesce(wh.from_min, 0) AS from_min,
+         CASE WHEN wh.until_min > wh.from_min AND hol.holiday_date IS NULL THEN wh.until_min - wh.from_min ELSE 0 END AS w
+  FROM (SELECT DISTINCT profile_object_id FROM prof) p,
+       generate_series(TIMESTAMP '2021-08-01', TIMESTAMP '2027-12-31', INTERVAL 1 DAY) AS g(d)
+  LEFT JOIN wh ON wh.profile_object_id = p.profile_object_id AND wh.weekday = isodow(CAST(g.d AS DATE))
+  LEFT JOIN hol ON hol.profile_object_id = p.profile_object_id AND hol.holiday_date = CAST(g.d AS DATE)
+),
+cum AS (SELECT *, sum(w) OVER (PARTITION BY profile_object_id ORDER BY date) AS total FROM led),
+op AS (
+  SELECT DISTINCT t.id, p.profile_object_id, tgt.solution_min,
+         date_trunc('minute', timezone(p.iana_id, t.created_at AT TIME ZONE 'UTC')) AS s,
+         timezone(p.iana_id, {_AS_OF} AT TIME ZONE 'UTC') AS now_local
+  FROM t JOIN prof p ON t.sla_id = p.sla_id AND t.priority = p.priority
+  JOIN tgt ON t.sla_id = tgt.sla_id AND t.priority = tgt.priority
+  WHERE t.closed_at IS NULL AND t.created_at BETWEEN {_LOOKBACK} AND {_AS_OF} AND tgt.solution_min IS NOT NULL
+),
+goal AS (
+  SELECT op.*, c.total - c.w + least(greatest(date_diff('minute', CAST(c.date AS TIMESTAMP), s) - c.from_min, 0), c.w) + solution_min AS x
+  FROM op JOIN cum c ON c.profile_object_id = op.profile_object_id AND c.date = CAST(s AS DATE)
+),
+due AS (
+  SELECT id, g.profile_object_id, any_value(now_local) AS now_local,
+         arg_min(CAST(c.date AS TIMESTAMP) + to_minutes(CAST(c.from_min + x - c.total + c.w AS BIGINT)), c.date) AS due_local
+  FROM goal g LEFT JOIN cum c ON c.profile_object_id = g.profile_object_id AND c.date >= CAST(s AS DATE) AND c.total >= x AND c.w > 0
+  GROUP BY 1, 2
+)
+SELECT id, profile_object_id, due_local, CASE WHEN due_local < now_local THEN 1 ELSE 0 END AS is_overdue FROM due
+"""
+
+
+def _late(measure: str, end_expr: str, target: str) -> str:
+    """Working minutes of each ticket up to an end, day by day without holidays, beside its target."""
+    return f"""
+{measure} AS (
+  WITH {_local_times(end_expr, f"{end_expr} IS NOT NULL")}
+  SELECT m.id, coalesce(sum(m.minutes) FILTER (hol.holiday_date IS NULL), 0) AS minutes
+  FROM mins m LEFT JOIN hol ON hol.profile_object_id = m.profile_object_id AND hol.holiday_date = m.date
+  GROUP BY m.id
+),
+{measure}_by AS (
+  SELECT t.sla_id, CAST(date_trunc('month', t.created_at) AS DATE) AS month, count(*) AS n,
+         count(*) FILTER (x.minutes > tgt.{target}) AS late
+  FROM {measure} x JOIN t ON x.id = t.id JOIN tgt ON t.sla_id = tgt.sla_id AND t.priority = tgt.priority
+  WHERE tgt.{target} IS NOT NULL GROUP BY 1, 2
+)"""
+
+
+SLA_BREACH_RATE = f"""
+WITH t0 AS (
+  SELECT lower(t.id) AS id, t.created_at, t.closed_at, a.accepted_at, lower(t.sla_id) AS sla_id, t.priority
+  FROM tickets t LEFT JOIN (SELECT lower(object_id) AS o, min(created_at) AS accepted_at FROM journal WHERE action = 7 GROUP BY 1) a
+    ON lower(t.object_id) = a.o
+),
+t AS (SELECT * FROM t0), {PROFILES_CTE}, {_TARGETS_CTE},
+{_late("solved", "t.closed_at", "solution_min")}, {_late("accepted", "t.accepted_at", "reaction_min")}
+SELECT coalesce(s.sla_id, a.sla_id) AS sla_id, coalesce(s.month, a.month) AS month,
+       coalesce(s.n, 0) AS n_tickets, coalesce(s.late, 0) AS n_breached, s.late / s.n AS breach_rate,
+       coalesce(a.n, 0) AS n_responses, coalesce(a.late, 0) AS n_late_responses, a.late / a.n AS late_response_rate
+FROM solved_by s FULL JOIN accepted_by a ON s.sla_id = a.sla_id AND s.month = a.month
+"""
+
 TURNAROUND_BY_SLA_PRIORITY = f"""
 WITH {_TURNAROUND_CTES},
 ta AS (
@@ -1070,6 +1143,8 @@ BY_NAME: dict[str, str] = {
     "daily_working_span": DAILY_WORKING_SPAN,
     "ticket_turnaround": TICKET_TURNAROUND,
     "first_response_hours": FIRST_RESPONSE_HOURS,
+    "solution_due": SOLUTION_DUE,
+    "sla_breach_rate": SLA_BREACH_RATE,
     "turnaround_by_sla_priority": TURNAROUND_BY_SLA_PRIORITY,
     "turnaround_unmatched": TURNAROUND_UNMATCHED,
     "calendar_series": CALENDAR_SERIES,

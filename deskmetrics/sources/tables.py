@@ -31,6 +31,8 @@ SCHEMAS: dict[str, str] = {
     "time_profiles": "id STRING, object_id STRING, time_zone INT, name STRING",
     "time_zones": "value INT, zone_name STRING, iana_id STRING",
     "working_slots": "object_id STRING, weekday INT, start_min INT, end_min INT",
+    "sla_targets": "object_id STRING, priority INT, solution_min INT, reaction_min INT",
+    "holidays": "object_id STRING, holiday_date DATE, name STRING",
     "api_pages": (
         "batch_id STRING, page INT, fetched_at TIMESTAMP_NTZ, range_start TIMESTAMP_NTZ, "
         "range_end TIMESTAMP_NTZ, body STRING"
@@ -48,6 +50,8 @@ GUID_COLUMNS: dict[str, tuple[str, ...]] = {
     "sla_levels": ("object_id", "time_profile_id"),
     "time_profiles": ("id", "object_id"),
     "working_slots": ("object_id",),
+    "sla_targets": ("object_id",),
+    "holidays": ("object_id",),
 }
 
 

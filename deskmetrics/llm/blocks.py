@@ -79,10 +79,16 @@ def unpack_sorted(packed: bytes, width: int = 8) -> np.ndarray:
     return np.cumsum(steps.reshape(-1).view("<u8"), dtype=np.uint64)
 
 
-def range_cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of ``ranges`` equal hash ranges begins in the ascending ``keys``."""
-    edges = np.array([(i << 64) // ranges for i in range(ranges)], dtype=np.uint64)
-    return np.append(np.searchsorted(keys, edges), len(keys))
+def range_slices(keys: np.ndarray, ranges: int) -> list[tuple[int, int, int]]:
+    """Each of ``ranges`` equal hash ranges that the ascending ``keys`` reach, with its first and last place.
+
+    Ranges without a key are left out, so a block never sends more rows than it has keys.
+    """
+    if not len(keys):
+        return []
+    own = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    return list(zip(own[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]))
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame | None, work: Callable, schema: str) -> DataFrame:

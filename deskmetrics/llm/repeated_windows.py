@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deskmetrics.llm.blocks import pack_sorted, range_cuts, store_blocks, unpack, unpack_sorted, with_answers
+from deskmetrics.llm.blocks import pack_sorted, range_slices, store_blocks, unpack, unpack_sorted, with_answers
 from deskmetrics.llm.texts import span_hashes, word_hashes
 
 _ASKED = "range int, round int, block long, keys binary, twice binary"
@@ -85,12 +85,10 @@ def remove_repeated(docs: DataFrame, *, id_column: str = "doc_id", text_column:
             words, first = _block_words(*unpack(row))
             _, keys = _windows(words, first, lengths, replies)
             keys, counts = np.unique(keys, return_counts=True)
-            cuts = range_cuts(keys, ranges)
             width = _key_width(level, lengths)
             rows = [
                 (i, level, row["block"].as_py(), pack_sorted(keys[a:b], width), np.packbits(counts[a:b] > 1).tobytes())
-                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-                if b > a
+                for i, a, b in range_slices(keys, ranges)
             ]
             names = ["range", "round", "block", "keys", "twice"]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]

@@ -19,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from deskmetrics.llm.blocks import pack_sorted, range_cuts, store_blocks, unpack, unpack_sorted, with_answers
+from deskmetrics.llm.blocks import pack_sorted, range_slices, store_blocks, unpack, unpack_sorted, with_answers
 from deskmetrics.llm.texts import byte_values, mix, span_hashes
 
 _ASKED = "range int, round int, block long, keys binary, more binary, documents binary"
@@ -103,10 +103,11 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
     chosen = chosen[inside].astype(np.int64)
     new = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     starts, stops = inside[new], inside[np.append(new[1:] - 1, len(inside) - 1)] + length
-    return starts, stops, grams[chosen[new]], span_hashes(values, starts, stops)
+    # Chosen hashes are the smallest around; mixed again, they spread evenly over the hash ranges.
+    return starts, stops, mix(grams[chosen[new]]), span_hashes(values, starts, stops)
 
 
-def _parts(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 20):
+def _parts(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 18):
     """The block in parts of some texts each: index of the first text, start in the block, bytes, offsets."""
     start = 0
     while start < len(offsets) - 1:
@@ -189,26 +190,24 @@ def remove_earlier(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     gives no rows. Strings are compared by 64-bit hashes. ``gram`` is the number of bytes by
     which suffixes are chosen: fewer make a smaller index, more make it more selective.
     """
-    blocks, ranges = store_blocks(docs, id_column, text_column)
+    # What a task holds of a block grows to dozens of times its size, so blocks are small; hash ranges hold four blocks' share.
+    blocks, n_blocks = store_blocks(docs, id_column, text_column, block_bytes=2 << 20)
+    ranges = -(-n_blocks // 4)
 
     def ask_segments(row: dict, replies: dict) -> pa.Table:
         block, number = _Block(row, replies, length, gram), row["block"].as_py()
-        cuts = range_cuts(block.suffix, ranges)
         return _asked([
             (i, 0, number, pack_sorted(block.suffix[a:b]), _pack(block.segment[a:b], 6), _pack(block.first[a:b]))
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-            if b > a
+            for i, a, b in range_slices(block.suffix, ranges)
         ])
 
     def ask_strings(row: dict, replies: dict) -> pa.Table:
         if 0 not in replies:
             return _asked([])
         block, number = _Block(row, replies, length, gram), row["block"].as_py()
-        cuts = range_cuts(block.strings, ranges)
         return _asked([
             (i, 1, number, pack_sorted(block.strings[a:b]), b"", _pack(block.string_first[a:b]))
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
-            if b > a
+            for i, a, b in range_slices(block.strings, ranges)
         ])
 
     def scan(asked: pa.Table) -> pa.Table:

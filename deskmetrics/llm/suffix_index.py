@@ -190,9 +190,9 @@ def remove_earlier(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     gives no rows. Strings are compared by 64-bit hashes. ``gram`` is the number of bytes by
     which suffixes are chosen: fewer make a smaller index, more make it more selective.
     """
-    # What a task holds of a block grows to dozens of times its size, so blocks are small; hash ranges hold four blocks' share.
-    blocks, n_blocks = store_blocks(docs, id_column, text_column, block_bytes=2 << 20)
-    ranges = -(-n_blocks // 4)
+    # What a task holds of a block grows to dozens of times its size, so blocks are small; hash ranges hold two blocks' share.
+    blocks, n_blocks = store_blocks(docs, id_column, text_column, block_bytes=4 << 20)
+    ranges = -(-n_blocks // 2)
 
     def ask_segments(row: dict, replies: dict) -> pa.Table:
         block, number = _Block(row, replies, length, gram), row["block"].as_py()
@@ -223,12 +223,12 @@ def remove_earlier(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
             if whole:  # a suffix has several segments if the smallest and the largest code differ
                 least.add(suffix, code)
                 most.add(suffix, ~code)
-        bits = []
-        for suffix, code, documents in batches:
-            answer = earliest.smallest(code) < documents
-            if whole:
-                answer = np.column_stack([answer, least.smallest(suffix) != ~most.smallest(suffix)]).ravel()
-            bits.append(len(answer).to_bytes(4, "little") + np.packbits(answer).tobytes())
+        suffix, code, documents = (np.concatenate(column) for column in zip(*batches))
+        answer = earliest.smallest(code) < documents
+        if whole:
+            answer = np.column_stack([answer, least.smallest(suffix) != ~most.smallest(suffix)])
+        ends = np.cumsum([len(own) for own, _, _ in batches])[:-1]
+        bits = [part.size.to_bytes(4, "little") + np.packbits(part.ravel()).tobytes() for part in np.split(answer, ends)]
         return pa.table([asked["range"], asked["round"], asked["block"], pa.array(bits, pa.binary())], names=["range", "round", "block", "bits"])
 
     def finish(row: dict, replies: dict) -> pa.Table:

@@ -28,11 +28,16 @@ PAYLOAD_SCHEMA = (
 )
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
-_MISC = r"(?:\s++|<!--(?s:.*?)-->)*+"  # white space and comments, which may surround the document element
-# The document element must be <parameters>, optionally after an XML declaration.
-_ROOT_PATTERN = rf"^\s*(?:<\?xml[^>]*\?>)?{_MISC}<parameters[\s/>]"
-# Anything else after its end, such as text or a second element, makes the payload malformed.
-_TRAILING_PATTERN = rf"</parameters\s*>{_MISC}[^\s]"
+# Comments, processing instructions and a document type hold no data and may stand around the root.
+_ASIDES = r"(?s)<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>"
+# The root must be <parameters>.
+_ROOT_PATTERN = r"^\s*<parameters[\s/>]"
+# Anything after its end, such as text or a second element, makes the payload malformed.
+_TRAILING_PATTERN = r"</parameters\s*>\s*\S|^\s*<parameters(?:\s[^>]*)?/>\s*\S"
+
+
+def _without_asides(payload: Column) -> Column:
+    return F.regexp_replace(payload, _ASIDES, "")
 
 
 def _parsed(payload: Column) -> Column:
@@ -54,12 +59,12 @@ def _fragments(parsed: Column) -> Column:
     return F.flatten(per_param)
 
 
-def _has_one_root(payload: Column) -> Column:
-    return payload.rlike(_ROOT_PATTERN) & ~payload.rlike(_TRAILING_PATTERN)
+def _has_one_root(document: Column) -> Column:
+    return document.rlike(_ROOT_PATTERN) & ~document.rlike(_TRAILING_PATTERN)
 
 
-def _well_formed(payload: Column, parsed: Column) -> Column:
-    return _has_one_root(payload) & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+def _well_formed(document: Column, parsed: Column) -> Column:
+    return _has_one_root(document) & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
 
 def _as_guid(text: Column) -> Column:
@@ -78,8 +83,9 @@ def with_targets(df: DataFrame, payload: str = "solution_params", first: str = "
     targets cannot be pushed below the generator that emits them.
     """
     p = F.col(payload)
-    candidate = (F.instr(p, "fragmentId") > 0) & _has_one_root(p)
-    parsed = df.withColumn("_xml", F.when(candidate, _parsed(p)))
+    named = df.withColumn("_document", F.when(F.instr(p, "fragmentId") > 0, _without_asides(p)))
+    document = F.col("_document")
+    parsed = named.withColumn("_xml", F.when(_has_one_root(document), _parsed(document))).drop("_document")
     listed = parsed.withColumn(
         "_frags", F.when(F.col("_xml").isNotNull() & F.col("_xml")["_corrupt_record"].isNull(), _fragments(F.col("_xml")))
     ).drop("_xml")
@@ -96,7 +102,8 @@ def payload_problem(payload: Column, needs_first: Column, needs_second: Column)
     """Why a payload yields no usable target: the first applicable of
     ``null_payload``, ``malformed``, ``missing_target`` and ``not_guid``; null when usable.
     """
-    parsed = _parsed(payload)
+    document = _without_asides(payload)
+    parsed = _parsed(document)
     frags = _fragments(parsed)
     f1 = F.try_element_at(frags, F.lit(1))
     f2 = F.try_element_at(frags, F.lit(2))
@@ -106,7 +113,7 @@ def payload_problem(payload: Column, needs_first: Column, needs_second: Column)
     )
     return (
         F.when(payload.isNull() | (payload == ""), F.lit("null_payload"))
-        .when(~_well_formed(payload, parsed), F.lit("malformed"))
+        .when(~_well_formed(document, parsed), F.lit("malformed"))
         .when(missing, F.lit("missing_target"))
         .when(bad, F.lit("not_guid"))
     )

@@ -65,3 +65,18 @@ def test_only_comments_and_white_space_may_surround_the_root(spark):
     df = spark.createDataFrame([(i, text) for i, text in enumerate([*good, *bad, "  "])], "i INT, p STRING")
     reasons = df.orderBy("i").select(payload_problem(F.col("p"), F.lit(True), F.lit(False))).collect()
     assert [r[0] for r in reasons] == [None] * 2 + ["malformed"] * 4
+
+
+def test_asides_of_well_formed_payloads_do_not_matter(spark):
+    good = [
+        payload(A) + "<?done yes?>",
+        "<!DOCTYPE parameters>" + payload(A),
+        "<!DOCTYPE parameters [<!ELEMENT parameters ANY>]>\n" + payload(A),
+        payload(A).replace("<JournalEntry", "<!-- no </parameters> here --><JournalEntry", 1),
+        payload(A).replace("</parameters>", "</parameters >"),
+    ]
+    bad = ["<parameters/> junk fragmentId", "<parameters /><parameters/>", payload(A) + "<!-- open"]
+    assert targets(spark, good + bad) == [(A, None)] * len(good) + [(None, None)] * len(bad)
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(good + bad)], "i INT, p STRING")
+    reasons = df.orderBy("i").select(payload_problem(F.col("p"), F.lit(True), F.lit(False))).collect()
+    assert [r[0] for r in reasons] == [None] * len(good) + ["malformed"] * len(bad)

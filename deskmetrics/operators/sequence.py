@@ -33,7 +33,8 @@ def neighbours(df: DataFrame, keys: list[str], time: str, tiebreak: str, carry:
         F.row_number().over(in_bucket).alias("_rn"),
         F.count(F.lit(1)).over(Window.partitionBy(*keys, _B)).alias("_cnt"),
     )
-    edges = rows.groupBy(*keys, _B).agg(
+    # The edges come from the ordered buckets, so both sides read one shuffle of the rows.
+    edges = local.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_cnt"))).groupBy(*keys, _B).agg(
         F.min(F.struct(*fields)).alias("_first"), F.max(F.struct(*fields)).alias("_last")
     )
     by_day = Window.partitionBy(*keys).orderBy(_B)
@@ -66,8 +67,10 @@ def position_in_key(df: DataFrame, keys: list[str], time: str, tiebreak: str, ou
     """
     rows = df.withColumn(_B, F.date_trunc(BUCKET, F.col(time)))
     local = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, _B).orderBy(time, tiebreak)))
-    sizes = rows.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = local.groupBy(*keys, _B).agg(F.max("_rn").alias("_size"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, _B, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, [*keys, _B])
-    return joined.select(*[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_rn")).cast("int").alias(out))
+    # A left join adds no filter to the rows' side, which keeps its shuffle the same for both sides.
+    joined = local.join(offsets, [*keys, _B], "left")
+    position = F.coalesce("_offset", F.lit(0)) + F.col("_rn")
+    return joined.select(*[F.col(c) for c in df.columns], position.cast("int").alias(out))

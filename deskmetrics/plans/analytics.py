@@ -327,14 +327,19 @@ def role_handoffs(tables: DeskTables) -> DataFrame:
 def role_dwell_hours(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     """Calendar hours each ticket spent with each role; the last role holds until closure or ``as_of``."""
     seq = neighbours(_ordered_timeline(tables), ["object_id"], "valid_from", "role_id", [])
-    t = tables.tickets.select("object_id", F.coalesce("closed_at", ntz_literal(config.as_of)).alias("_end"))
-    spells = seq.join(t, "object_id")
-    until = F.coalesce(F.col("next_valid_from"), F.greatest(F.col("_end"), F.col("valid_from")))
     # Whole microseconds are summed exactly and divided once, so the hours do not depend on
-    # the order in which partial sums meet.
-    micros = F.timestamp_diff("MICROSECOND", F.col("valid_from"), until)
-    return spells.groupBy("object_id", "role_id").agg(
-        (F.sum(micros).cast("double") / F.lit(3_600_000_000.0)).alias("hours"), F.count(F.lit(1)).alias("n_spells")
+    # the order in which partial sums meet. Events are summed before they meet their ticket,
+    # so a busy ticket joins with one row per role.
+    spells = seq.groupBy("object_id", "role_id").agg(
+        F.sum(F.timestamp_diff("MICROSECOND", F.col("valid_from"), F.col("next_valid_from"))).alias("_ended"),
+        F.max(F.when(F.col("next_valid_from").isNull(), F.col("valid_from"))).alias("_open_from"),
+        F.count(F.lit(1)).alias("n_spells"),
+    )
+    t = tables.tickets.select("object_id", F.coalesce("closed_at", ntz_literal(config.as_of)).alias("_end"))
+    last = F.greatest(F.timestamp_diff("MICROSECOND", F.col("_open_from"), F.col("_end")), F.lit(0))
+    micros = F.coalesce("_ended", F.lit(0)) + F.coalesce(last, F.lit(0)) * F.col("_open_from").isNotNull().cast("int")
+    return spells.join(t, "object_id").select(
+        "object_id", "role_id", (micros.cast("double") / F.lit(3_600_000_000.0)).alias("hours"), "n_spells"
     )
 
 
@@ -342,19 +347,20 @@ def reassignment_counts(tables: DeskTables) -> DataFrame:
     """Per ticket: role events, changes between consecutive roles, distinct roles, and whether
     the ticket came back to its first role after leaving it.
     """
-    tl = _ordered_timeline(tables)
-    seq = neighbours(tl, ["object_id"], "valid_from", "role_id", [])
-    first = tl.groupBy("object_id").agg(F.min(F.struct("valid_from", "role_id")).alias("_f"))
-    marked = seq.join(first, "object_id").withColumn("_key", F.struct("valid_from", "role_id"))
-    left_first = F.min(F.when(F.col("role_id") != F.col("_f.role_id"), F.col("_key")))
-    per = marked.groupBy("object_id").agg(
-        F.count(F.lit(1)).alias("n_role_events"),
-        F.count(F.when(F.col("prev_role_id").isNotNull() & (F.col("prev_role_id") != F.col("role_id")), 1)).alias("n_changes"),
-        F.count_distinct("role_id").alias("n_distinct_roles"),
-        left_first.alias("_left"),
-        F.max(F.when(F.col("role_id") == F.col("_f.role_id"), F.col("_key"))).alias("_last_first"),
-    )
-    returned = F.when(F.col("_left").isNotNull() & (F.col("_last_first") > F.col("_left")), 1).otherwise(0)
+    seq = neighbours(_ordered_timeline(tables), ["object_id"], "valid_from", "role_id", [])
+    changed = F.col("prev_role_id").isNotNull() & (F.col("prev_role_id") != F.col("role_id"))
+    by_role = seq.groupBy("object_id", "role_id").agg(
+        F.count(F.lit(1)).alias("_events"), F.count(F.when(changed, 1)).alias("_changes"),
+        F.min("valid_from").alias("_from"), F.max("valid_from").alias("_until"),
+    )
+    # A ticket has at most one entry per role, in order of first sight: it left the first role when
+    # it met the second, and came back if the first was seen after that.
+    span = F.struct(F.struct("_from", "role_id").alias("first"), F.struct("_until", "role_id").alias("last"))
+    per = by_role.groupBy("object_id").agg(
+        F.sum("_events").alias("n_role_events"), F.sum("_changes").alias("n_changes"),
+        F.count(F.lit(1)).alias("n_distinct_roles"), F.sort_array(F.collect_list(span)).alias("_roles"),
+    )
+    returned = F.when(F.get("_roles", F.lit(0))["last"] > F.get("_roles", F.lit(1))["first"], 1).otherwise(0)
     return tables.tickets.select("id", "object_id").join(per, "object_id", "left").select(
         "id",
         F.coalesce("n_role_events", F.lit(0)).cast("bigint").alias("n_role_events"),

@@ -44,7 +44,9 @@ def role_as_of(tables: DeskTables, config: DeskConfig = DEFAULT) -> DataFrame:
     to the greatest role id); interactions before any role event drop out.
     """
     interactions = jr.distinct_interactions(tables.journal, tables.tickets, config)
-    timeline = jr.role_timeline(tables.journal)
+    # The as-of join reads the timeline twice; both read this one shuffle, so payloads are parsed once.
+    known = jr.role_events(tables.journal).where(F.col("role_id").isNotNull())
+    timeline = known.repartition("object_id", "valid_from", "role_id").distinct()
     matched = asof_backward(interactions, timeline, ["object_id"], "at", "valid_from", "role_id", tiebreak="role_id")
     return matched.where(F.col("role_id").isNotNull())
 

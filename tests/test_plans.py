@@ -36,7 +36,11 @@ def test_one_journal_scan(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["active_agents_timeline", "role_backlog_daily", "first_level_resolution", "fls_rates_by_role", "escalation_details"]
+    "name",
+    [
+        "active_agents_timeline", "role_backlog_daily", "first_level_resolution", "fls_rates_by_role", "escalation_details",
+        "reassignment_counts", "role_as_of", "role_activity_monthly", "role_handoffs", "role_dwell_hours", "ranked_roles",
+    ],
 )
 def test_payloads_are_parsed_once(spark, data_dir, name):
     # Without adaptive execution, shuffle reuse is decided when planning and shows in the plan.

@@ -54,6 +54,11 @@ def month_start(col: Column) -> Column:
     return F.trunc(F.to_date(col), "month")
 
 
+def utc_month(instant: Column) -> Column:
+    """First day of the UTC month of a ``TIMESTAMP``, whatever the session zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int")), "month")
+
+
 def time_of_day_minutes(ts: Column) -> Column:
     """Minutes since midnight of a wall-clock timestamp, with fraction (double).
 

@@ -9,6 +9,7 @@ in :mod:`deskmetrics.plans.reports`, :mod:`deskmetrics.plans.analytics`,
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
 from deskmetrics.operators import scope as sc
 from deskmetrics.plans import analytics as an
-from deskmetrics.plans import exports, models, reports, service_targets
+from deskmetrics.plans import exports, follow_up, models, reports, service_targets, sharing
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 from deskmetrics.streaming.versioned import commit_version, latest_version, next_version
@@ -265,6 +266,16 @@ def refresh_merge(spark: SparkSession, location: str) -> DataFrame:
     return stored.select(*SNAPSHOT_COLUMNS)
 
 
+def category_routing(spark: SparkSession, location: str) -> DataFrame:
+    """Final roles of each category's closed tickets, with detours and the hours they cost."""
+    return follow_up.category_routing(snapshot(spark, location), _tables(spark, location).journal)
+
+
+def repeat_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """Share of closed tickets whose initiator came back with the same category within a week."""
+    return follow_up.repeat_contacts(snapshot(spark, location))
+
+
 def refresh_window(spark: SparkSession, location: str) -> DataFrame:
     """Snapshot rows to reload for the window 2024-08-01 to 2024-09-01 (UTC, end excluded)."""
     kept = exports.refresh_window(snapshot(spark, location), dt.datetime(2024, 8, 1), dt.datetime(2024, 9, 1))
@@ -453,6 +464,18 @@ def journal_payload_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return storage.write_table(rows, storage.new_run_folder(spark, "journal_payload_quarantine"))
 
 
+def pseudonymised_journal(spark: SparkSession, location: str, secret: str | None = None) -> DataFrame:
+    """Store a journal copy that can be shared: users as tokens, no free text.
+
+    The secret comes from the argument or the setting ``spark.deskmetrics.pseudonym.secret``,
+    which Spark hides in its logs. Without one a random secret is drawn and forgotten, so the
+    tokens of different runs can't be matched.
+    """
+    secret = secret or spark.conf.get("spark.deskmetrics.pseudonym.secret", None) or secrets.token_hex(32)
+    shared = sharing.pseudonymised_journal(_tables(spark, location).journal, secret.encode())
+    return storage.write_table(shared, storage.new_run_folder(spark, "pseudonymised_journal"))
+
+
 def ticket_scan(spark: SparkSession, location: str) -> DataFrame:
     """Shape violations per table and check."""
     return an.ticket_scan(_tables(spark, location))

@@ -878,6 +878,9 @@ typed AS (
          TRY_CAST(json_extract_string(record, 'SolutionTimeEscalated') AS BOOLEAN) AS SolutionTimeEscalated,
          TRY_CAST(json_extract_string(record, 'ReactionTimeEscalated') AS BOOLEAN) AS ReactionTimeEscalated,
          json_extract_string(record, 'RecipientRole') AS RecipientRole,
+         lower(json_extract_string(record, 'Category')) AS Category,
+         lower(json_extract_string(record, 'Initiator')) AS Initiator,
+         lower(json_extract_string(record, 'Sys-ObjectId')) AS ObjectId,
          st.executed_at AS RefreshTimestampUTC
   FROM objs o JOIN stops st ON o.batch_id = st.batch_id
 ),
@@ -889,6 +892,36 @@ snap AS (
   WHERE rn = 1
 )"""
 
+CATEGORY_ROUTING = f"""
+WITH {JOURNAL_FRAGMENTS_CTE}, {ROLE_EVENTS_CTE}, {TYPED_CTE.strip()},
+c AS (
+  SELECT Id, ObjectId, Category AS category, lower(RecipientRole) AS final_role FROM snap
+  WHERE ClosedDate IS NOT NULL AND Category IS NOT NULL AND RecipientRole IS NOT NULL
+),
+per AS (
+  SELECT c.Id, category, final_role, coalesce(bool_or(role_id <> final_role), false) AS detoured,
+         date_diff('microsecond', min(valid_from), min(valid_from) FILTER (role_id = final_role)) / 3600000000.0 AS lost
+  FROM c LEFT JOIN (SELECT * FROM ra WHERE role_id IS NOT NULL) r ON r.object_id = c.ObjectId
+  GROUP BY 1, 2, 3
+)
+SELECT category, final_role, count(*) AS n_tickets, count(*) / sum(count(*)) OVER (PARTITION BY category) AS share,
+       count(*) FILTER (detoured) AS n_detoured, avg(lost) FILTER (detoured) AS hours_lost
+FROM per GROUP BY 1, 2
+"""
+
+REPEAT_CONTACTS = f"""
+WITH {TYPED_CTE.strip()},
+marked AS (
+  SELECT a.Category AS category, CAST(date_trunc('month', a.ClosedDate) AS DATE) AS month,
+         EXISTS (SELECT 1 FROM snap b WHERE b.Initiator = a.Initiator AND b.Category = a.Category AND b.Id <> a.Id
+                 AND b.CreatedDate > a.ClosedDate AND b.CreatedDate <= a.ClosedDate + INTERVAL 168 HOUR) AS repeated
+  FROM snap a WHERE a.ClosedDate IS NOT NULL AND a.Initiator IS NOT NULL AND a.Category IS NOT NULL
+)
+SELECT category, month, count(*) AS n_closed, count(*) FILTER (repeated) AS n_repeated,
+       count(*) FILTER (repeated) / count(*) AS repeat_rate
+FROM marked GROUP BY 1, 2
+"""
+
 PAGE_RECORDS = f"""
 WITH {PAGES_CTE}
 SELECT batch_id, page, CAST(i - 1 AS INTEGER) AS pos, e AS record
@@ -1143,6 +1176,8 @@ BY_NAME: dict[str, str] = {
     "daily_working_span": DAILY_WORKING_SPAN,
     "ticket_turnaround": TICKET_TURNAROUND,
     "first_response_hours": FIRST_RESPONSE_HOURS,
+    "category_routing": CATEGORY_ROUTING,
+    "repeat_contacts": REPEAT_CONTACTS,
     "solution_due": SOLUTION_DUE,
     "sla_breach_rate": SLA_BREACH_RATE,
     "turnaround_by_sla_priority": TURNAROUND_BY_SLA_PRIORITY,

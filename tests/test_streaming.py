@@ -13,6 +13,7 @@ from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 from deskmetrics.streaming import jobs as sj
 from deskmetrics.streaming.changelog import read_log
+from deskmetrics.streaming.monthly import MonthlySnapshot
 from deskmetrics.streaming.versioned import latest_version
 from tests.builders import rows
 
@@ -91,7 +92,7 @@ def test_refresh_stream_equals_merge_over_all_runs(spark, data_dir):
         if i % 2 == 0:
             sj.refresh_snapshot(sj.landed_stream(spark, landing, "api_pages", max_files=1), run)
     sj.refresh_snapshot(sj.landed_stream(spark, landing, "api_pages", max_files=1), run)
-    got = sj.latest_version(spark, f"{run}/snapshot")
+    got = MonthlySnapshot(spark, f"{run}/snapshot").read()
     want = exports.merge_snapshot(exports.ticket_activities(read_raw(spark, src, "api_pages")))
     cols = ["Id", "LastChangeDate", "ClosedDate", "State_Value", "RefreshTimestampUTC"]
     assert rows(got, *cols) == rows(want, *cols)

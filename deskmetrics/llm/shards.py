@@ -69,7 +69,10 @@ def encode_sequences(docs: DataFrame, id_column: str, text_column: str, length:
         for batch in slices(batches, "text", 1 << 20):
             parts = [rest]
             for owner, text in zip(batch["id"].to_pylist(), batch["text"]):
-                parts.append(np.append(encode(text.as_py() or ""), end_id).astype("<u2"))
+                ids = np.append(encode(text.as_py() or ""), end_id)
+                if ids.max() > 65535:
+                    raise ValueError(f"token id {ids.max()} doesn't fit 16 bits: use a vocabulary of at most 65,536 ids")
+                parts.append(ids.astype("<u2"))
                 owners.append((owner, len(parts[-1])))
             rest = np.concatenate(parts)
             if count := len(rest) // length:

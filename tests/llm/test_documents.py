@@ -1,11 +1,14 @@
 """Quality, personal data, packing, shards, leaks, archive and URL rules; all texts, URLs and secrets here are made up."""
 
+import datetime as dt
+import hashlib
 import random
 import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -172,6 +175,25 @@ def test_archive_gives_every_page_back(spark):
     assert kinds == {3: ("revisit", 1), 1: ("response", None), None: ("revisit", 1), **{i: ("response", None) for i in (2, 4, 5, 6)}}
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
+    whole, named = [bytes(r.record) for r in archive.whole_records(spark, folder).collect()], set()
+    for record in whole:
+        head, rest = record.split(b"\r\n\r\n", 1)
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and {"WARC-Record-ID", "WARC-Date", "WARC-Type", "WARC-Target-URI", "Content-Length"} <= set(fields)
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (fields["WARC-Type"] == "revisit")
+        dt.datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+        block = rest[: int(fields["Content-Length"])]
+        assert rest == block + b"\r\n\r\n"
+        assert fields["WARC-Type"] == "revisit" or fields["WARC-Payload-Digest"] == "sha256:" + hashlib.sha256(block).hexdigest()
+        named.add(fields["WARC-Record-ID"])
+    assert len(named) == len(rows)
+
+
+def test_token_ids_beyond_16_bits_are_refused(spark, corpus):
+    with pytest.raises(Exception, match="16 bits"):
+        shards.write_shards(corpus(ODD), storage.new_run_folder(spark, "test-shards"), end_id=70000)
+
 
 def test_listed_rules_and_mined_rules(spark):
     urls = {

@@ -9,7 +9,7 @@ hours, not its number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket width of the in-bucket ordering (see the as-of join for the trade-off).
@@ -74,3 +74,25 @@ def position_in_key(df: DataFrame, keys: list[str], time: str, tiebreak: str, ou
     joined = local.join(offsets, [*keys, _B], "left")
     position = F.coalesce("_offset", F.lit(0)) + F.col("_rn")
     return joined.select(*[F.col(c) for c in df.columns], position.cast("int").alias(out))
+
+
+def earlier_rows(df: DataFrame, keys: list[str], time: str, order: list[str], values: list[str], total=F.sum) -> DataFrame:
+    """``df`` plus ``before_<v>`` for ``v`` in ``values``: ``total`` (``F.sum`` or ``F.max``) over the key's earlier rows.
+
+    Rows are ordered by ``time`` and then ``order``; the first one gets null. As above, only rows
+    of one ``(key, hour)`` are ordered together; what came before the hour is a total over the
+    key's hours. Without ``keys`` all rows form one sequence.
+    """
+    rows = df.withColumn(_B, F.date_trunc(BUCKET, F.col(time)))
+    before = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, _B).orderBy(time, *order).rowsBetween(*before)
+    hours = rows.groupBy(*keys, _B).agg(*[total(v).alias(f"_hour_{v}") for v in values])
+    by_hour = Window.partitionBy(*keys).orderBy(_B).rowsBetween(*before)
+    carried = hours.select(*keys, _B, *[total(f"_hour_{v}").over(by_hour).alias(f"_carried_{v}") for v in values])
+    joined = rows.select("*", *[total(v).over(inside).alias(f"_inside_{v}") for v in values]).join(carried, [*keys, _B], "left")
+
+    def combined(v: str) -> Column:
+        parts = F.col(f"_carried_{v}"), F.col(f"_inside_{v}")
+        return F.greatest(*parts) if total is F.max else F.coalesce(parts[0] + parts[1], *parts)
+
+    return joined.select(*[F.col(c) for c in df.columns], *[combined(v).alias(f"before_{v}") for v in values])

@@ -21,7 +21,7 @@ from deskmetrics.operators import journal as jr
 from deskmetrics.operators import roles as rl
 from deskmetrics.operators import scope as sc
 from deskmetrics.plans import analytics as an
-from deskmetrics.plans import exports, follow_up, models, reports, service_targets, sharing
+from deskmetrics.plans import archiving, export_coverage, exports, follow_up, models, planning, reports, service_targets, sharing
 from deskmetrics.sources import pages as pg
 from deskmetrics.sources.tables import DeskTables, read_raw
 from deskmetrics.streaming.versioned import commit_version, latest_version, next_version
@@ -305,6 +305,23 @@ def export_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return exports.export_reconciliation(snapshot(spark, location), t.tickets, t.ticket_states)
 
 
+def export_lost_values(spark: SparkSession, location: str) -> DataFrame:
+    """Exported values that their column's type can't hold, stored in a quarantine table."""
+    lost = export_coverage.lost_values(_pages(spark, location))
+    return storage.write_table(lost, storage.new_run_folder(spark, "export_lost_values"))
+
+
+def refresh_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Time ranges that no complete export run has covered."""
+    runs = storage.write_table(export_coverage.run_windows(_pages(spark, location)), storage.new_run_folder(spark, "run_windows"))
+    return export_coverage.refresh_gaps(runs)
+
+
+def vanished_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets last exported as open that later complete runs no longer hold."""
+    return export_coverage.vanished_tickets(_pages(spark, location))
+
+
 # --- analytics ---------------------------------------------------------------------------
 
 
@@ -447,6 +464,27 @@ def sla_breach_rate(spark: SparkSession, location: str) -> DataFrame:
     return service_targets.sla_breach_rate(_tables(spark, location))
 
 
+def agent_parallel_load(spark: SparkSession, location: str) -> DataFrame:
+    """Most tickets each agent held at once, and the hours held, per month."""
+    return planning.agent_parallel_load(_tables(spark, location))
+
+
+def open_share_by_age(spark: SparkSession, location: str) -> DataFrame:
+    """Share of tickets still open after each day since creation, per SLA and priority."""
+    return planning.open_share_by_age(_tables(spark, location))
+
+
+def intake_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Tickets expected per SLA on each of the next 28 days."""
+    return planning.intake_forecast(_tables(spark, location))
+
+
+def archive_old_tickets(spark: SparkSession, location: str) -> DataFrame:
+    """Split the ticket tables into live and archived rows in a new folder and list the archived tickets."""
+    live = {name: read_raw(spark, location, name) for name in archiving.SPLIT_TABLES}
+    return archiving.archive_old_tickets(live, storage.new_run_folder(spark, "ticket_archive"))
+
+
 def busiest_tickets_approx(spark: SparkSession, location: str) -> DataFrame:
     """Tickets carrying more than 0.1% of all journal rows."""
     return an.busiest_tickets(_tables(spark, location).journal, 0.001)

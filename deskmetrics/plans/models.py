@@ -5,8 +5,8 @@
   there is to be escalated out of it later. It is a logistic regression trained with Spark ML on
   the earlier tickets and scored on all of them; the later ones are held out.
 * :func:`turnaround_forecast` forecasts the working-hour turnaround of open
-  tickets as the median turnaround of similar closed tickets (same SLA,
-  priority and kind, falling back to coarser groups when a group is empty).
+  tickets as the median turnaround of similar closed tickets (same SLA, priority,
+  kind and intake channel, falling back to coarser groups when a group is empty).
 
 Features, medians and scores are computed on executors; only the split
 instant (one quantile) and the fitted coefficients reach the driver.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics import config as codes
 from deskmetrics.config import DEFAULT, DeskConfig
+from deskmetrics.operators.journal import intake_channels
 from deskmetrics.operators.scope import recent_rows, ticket_kind
 from deskmetrics.plans import reports
 from deskmetrics.sources.tables import DeskTables
@@ -138,32 +139,37 @@ def held_out_auc(scores: DataFrame) -> float | None:
 def turnaround_forecast(tables: DeskTables, config: DeskConfig = DEFAULT, accuracy: int = 10000) -> DataFrame:
     """Forecast working-hour turnaround of open recent tickets with an SLA.
 
-    The forecast is the median ``net_hours`` of closed tickets with the same
-    SLA, priority and kind; if there are none, of the same SLA and priority;
-    then the same SLA; then all closed tickets. ``basis`` names the level used
-    and ``n_similar`` its size.
+    The forecast is the median ``net_hours`` of closed tickets with the same SLA, priority, kind
+    and intake channel; if there are none, without the channel; then without the kind; then of
+    the same SLA; then of all closed tickets. ``basis`` names the level used and ``n_similar``
+    its size. All levels come from one pass over the closed tickets. Levels are matched once per
+    combination of features, of which there are few, not per ticket.
     """
-    done = reports.ticket_turnaround(tables, config).join(
-        tables.tickets.select("id", "sla_id", "priority", ticket_kind().alias("kind")), "id"
-    ).select("sla_id", "priority", "kind", F.col("net_hours").cast("double").alias("h"))
-    med = F.percentile_approx("h", 0.5, accuracy)
-    levels = [
-        ("sla_priority_kind", ["sla_id", "priority", "kind"]),
-        ("sla_priority", ["sla_id", "priority"]),
-        ("sla", ["sla_id"]),
-    ]
-    open_t = recent_rows(tables.tickets, "created_at", config).where(
-        F.col("closed_at").isNull() & F.col("sla_id").isNotNull()
-    ).select("id", "sla_id", "priority", ticket_kind().alias("kind"))
-    out = open_t
-    for name, keys in levels:
-        stats = done.groupBy(*keys).agg(med.alias(f"m_{name}"), F.count(F.lit(1)).alias(f"n_{name}"))
-        out = out.join(stats, keys, "left")
-    out = out.withColumn("m_all", done.select(med).scalar()).withColumn("n_all", done.select(F.count(F.lit(1))).scalar())
-    names = [n for n, _ in levels] + ["all"]
-    forecast = F.coalesce(*[F.col(f"m_{n}") for n in names])
-    basis = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.lit(n)) for n in names])
-    n_similar = F.coalesce(*[F.when(F.col(f"m_{n}").isNotNull(), F.col(f"n_{n}")) for n in names])
-    return out.select("id", "sla_id", "priority", "kind", forecast.alias("forecast_hours"), basis.alias("basis"), n_similar.alias("n_similar"))
-
-
+    features = ["sla_id", "priority", "kind", "channel"]
+    levels = ["all", "sla", "sla_priority", "sla_priority_kind", "sla_priority_kind_channel"]
+    channels = intake_channels(tables.journal)
+    described = tables.tickets.withColumn("kind", ticket_kind()).join(channels, "object_id", "left")
+    closed = described.select("id", *features).join(reports.ticket_turnaround(tables, config).select("id", F.col("net_hours").cast("double").alias("h")), "id")
+    median = F.percentile_approx("h", 0.5, accuracy)
+    # The grouping number has a bit for each feature that a level leaves out: 15, 7, 3, 1 and 0.
+    depth = F.lit(len(features)) - F.bit_count(F.grouping_id())
+    similar = closed.rollup(*features).agg(depth.alias("depth"), median.alias("hours"), F.count("h").alias("n")).where("n > 0")
+
+    waiting = recent_rows(described, "created_at", config).where(F.col("closed_at").isNull() & F.col("sla_id").isNotNull()).select("id", *features)
+    kinds = waiting.select(*features).distinct()
+    # An unknown feature is like no other, so its level and the finer ones are not asked for.
+    unknown = [F.when(F.col(c).isNull(), i) for i, c in enumerate(features)]
+    asked = kinds.select(*features, F.explode(F.sequence(F.lit(0), F.coalesce(*unknown, F.lit(len(features))))).alias("asked"))
+    # Features beyond the level are blanked on both sides, so that the join has plain keys.
+    blanked = asked.select("asked", *[F.col(c).alias(f"of_{c}") for c in features], *[F.when(F.col("asked") > i, F.col(c)).alias(c) for i, c in enumerate(features)])
+    match = F.col("a.asked") == F.col("s.depth")
+    for c in features:
+        match = match & F.col(f"a.{c}").eqNullSafe(F.col(f"s.{c}"))
+    finest = blanked.alias("a").join(similar.alias("s"), match).groupBy(*[f"of_{c}" for c in features]).agg(F.max(F.struct("depth", "hours", "n")).alias("best"))
+    found = F.lit(True)
+    for c in features:
+        found = found & F.col(c).eqNullSafe(F.col(f"of_{c}"))
+    basis = F.element_at(F.array(*[F.lit(name) for name in levels]), F.col("best.depth") + 1)
+    return waiting.join(finest, found, "left").select(
+        "id", "sla_id", "priority", "kind", "channel", F.col("best.hours").alias("forecast_hours"), basis.alias("basis"), F.col("best.n").alias("n_similar")
+    )

@@ -1146,6 +1146,112 @@ WITH {TYPED_CTE}
 SELECT Id, LastChangeDate, ClosedDate, CreatedDate, State_Value, RefreshTimestampUTC FROM snap
 """
 
+_TYPE_PATTERNS = {
+    **dict.fromkeys(
+        ("LastChangeDate", "ClosedDate", "CreatedDate", "EscalatedDate", "SolutionPoint"),
+        r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)",
+    ),
+    **dict.fromkeys(("SolutionTimeEscalated", "ReactionTimeEscalated"), "(?i:true|false)"),
+    **dict.fromkeys(("State_Value", "Sys-EntityState"), r"-?\d{1,18}"),
+}
+
+EXPORT_LOST_VALUES = f"WITH {PAGES_CTE}\n" + "\nUNION ALL\n".join(
+    f"""SELECT batch_id, page, pos, '{field}' AS field, json_extract_string(record, '$."{field}"') AS value FROM objs
+WHERE json_extract_string(record, '$."{field}"') IS NOT NULL
+  AND NOT regexp_full_match(json_extract_string(record, '$."{field}"'), '{pattern}')"""
+    for field, pattern in _TYPE_PATTERNS.items()
+)
+
+# Every instant at which a window starts or ends begins a piece of time that is covered as a whole or not at all;
+# neighbouring uncovered pieces are joined.
+REFRESH_GAPS = f"""
+WITH audit AS ({LOAD_AUDIT}),
+w AS (
+  SELECT p.batch_id, min(range_start) AS s, least(max(range_end), min(fetched_at)) AS e
+  FROM api_pages p GROUP BY p.batch_id HAVING s < e
+),
+runs AS (SELECT w.s, w.e, a.truncated FROM w JOIN audit a ON w.batch_id = a.batch_id),
+cuts AS (SELECT s AS x FROM runs UNION SELECT e FROM runs),
+pieces AS (SELECT x AS s, lead(x) OVER (ORDER BY x) AS e FROM cuts),
+free AS (
+  SELECT * FROM pieces p
+  WHERE e IS NOT NULL AND NOT EXISTS (SELECT 1 FROM runs r WHERE NOT r.truncated AND r.s < p.e AND r.e > p.s)
+),
+marked AS (SELECT *, CASE WHEN lag(e) OVER (ORDER BY s) = s THEN 0 ELSE 1 END AS is_new FROM free),
+numbered AS (SELECT *, sum(is_new) OVER (ORDER BY s) AS k FROM marked),
+gaps AS (SELECT min(s) AS gap_start, max(e) AS gap_end FROM numbered GROUP BY k)
+SELECT gap_start, gap_end,
+       (SELECT count(*) FROM runs r WHERE r.truncated AND r.s < gap_end AND r.e > gap_start) AS n_failed_runs
+FROM gaps
+"""
+
+VANISHED_TICKETS = f"""
+WITH audit AS ({LOAD_AUDIT}), snapshot AS ({REFRESH_MERGE}), {PAGES_CTE},
+seen AS (
+  SELECT lower(json_extract_string(record, 'Id')) AS Id, max(a.executed_at) AS last_seen_at
+  FROM objs o JOIN audit a ON o.batch_id = a.batch_id GROUP BY 1
+)
+SELECT seen.Id, last_seen_at, min(a.executed_at) AS missing_since, count(*) AS n_runs_missed
+FROM seen JOIN snapshot ON seen.Id = snapshot.Id JOIN audit a ON NOT a.truncated AND a.executed_at > last_seen_at
+WHERE snapshot.ClosedDate IS NULL GROUP BY ALL
+"""
+
+# The number held changes only at starts and month starts, so it is counted at each of them.
+AGENT_PARALLEL_LOAD = f"""
+WITH {TICKETS_CTE},
+e AS (
+  SELECT lower(object_id) AS object_id, created_at AS "at", max(CASE WHEN action = 7 THEN lower(creator) END) AS user_id,
+         bool_or(action <> 7) AS given_up
+  FROM journal WHERE created_at < {_AS_OF} AND action IN (7, 2, 3, 30, 84, 8) GROUP BY 1, 2
+),
+n AS (SELECT *, lead("at") OVER (PARTITION BY object_id ORDER BY "at") AS next_at FROM e),
+h AS (
+  SELECT t.id, n.user_id, n."at" AS s, least(coalesce(next_at, {_AS_OF}), coalesce(closed_at, {_AS_OF}), {_AS_OF}) AS e
+  FROM n JOIN t ON n.object_id = t.object_id WHERE NOT given_up AND user_id IS NOT NULL
+),
+m AS (
+  SELECT h.*, g.d AS month_start, greatest(s, g.d) AS ms, least(e, g.d + INTERVAL 1 MONTH) AS me
+  FROM h JOIN range(TIMESTAMP '2010-01-01', TIMESTAMP '2030-01-01', INTERVAL 1 MONTH) g(d)
+       ON s < g.d + INTERVAL 1 MONTH AND e > g.d
+  WHERE s < e
+),
+c AS (
+  SELECT user_id, month_start, ms AS "at",
+         (SELECT count(*) FROM m o WHERE o.user_id = m.user_id AND o.month_start = m.month_start AND o.ms <= m.ms AND o.me > m.ms) AS held
+  FROM m
+),
+peak AS (SELECT *, row_number() OVER (PARTITION BY user_id, month_start ORDER BY held DESC, "at") AS k FROM c),
+hours AS (SELECT user_id, month_start, sum(date_diff('microsecond', ms, me)) / 3600000000.0 AS ticket_hours FROM m GROUP BY 1, 2)
+SELECT p.user_id, CAST(p.month_start AS DATE) AS month, p.held AS peak_tickets, p."at" AS peak_at, h.ticket_hours
+FROM peak p JOIN hours h ON p.user_id = h.user_id AND p.month_start = h.month_start WHERE k = 1
+"""
+
+OPEN_SHARE_BY_AGE = f"""
+WITH {TICKETS_CTE},
+a AS (
+  SELECT sla_id, priority, coalesce(closed_at <= {_AS_OF}, false) AS closed,
+         CAST(floor(date_diff('microsecond', created_at, CASE WHEN closed_at <= {_AS_OF} THEN closed_at ELSE {_AS_OF} END) / 86400000000.0) AS INTEGER) AS day
+  FROM t WHERE created_at >= {_LOOKBACK} AND created_at < {_AS_OF} AND (closed_at IS NULL OR closed_at >= created_at)
+),
+d AS (SELECT DISTINCT sla_id, priority, day FROM a WHERE closed),
+r AS (
+  SELECT d.sla_id, d.priority, d.day, count(*) AS n_at_risk, count(*) FILTER (a.closed AND a.day = d.day) AS n_closed
+  FROM d JOIN a ON a.sla_id IS NOT DISTINCT FROM d.sla_id AND a.priority IS NOT DISTINCT FROM d.priority AND a.day >= d.day
+  GROUP BY ALL
+)
+SELECT *, product(1 - n_closed / n_at_risk) OVER (PARTITION BY sla_id, priority ORDER BY day) AS share_open FROM r
+"""
+
+ARCHIVE_OLD_TICKETS = f"""
+WITH {TICKETS_CTE},
+j AS (SELECT lower(object_id) AS object_id, created_at FROM journal)
+SELECT id, object_id, closed_at, (SELECT count(*) FROM j WHERE j.object_id = t.object_id) AS n_journal_rows
+FROM t
+WHERE object_id NOT IN (SELECT object_id FROM j WHERE created_at >= {_LOOKBACK})
+  AND object_id NOT IN (SELECT object_id FROM t WHERE created_at >= {_LOOKBACK} OR closed_at IS NULL OR closed_at >= {_LOOKBACK})
+"""
+
+
 BY_NAME: dict[str, str] = {
     "journal_targets": JOURNAL_TARGETS,
     "role_assignments": ROLE_ASSIGNMENTS,
@@ -1219,6 +1325,12 @@ BY_NAME: dict[str, str] = {
     "open_ticket_aging": OPEN_TICKET_AGING,
     "agent_handle_time": AGENT_HANDLE_TIME,
     "calendar_install": CALENDAR_INSTALL,
+    "export_lost_values": EXPORT_LOST_VALUES,
+    "refresh_gaps": REFRESH_GAPS,
+    "vanished_tickets": VANISHED_TICKETS,
+    "agent_parallel_load": AGENT_PARALLEL_LOAD,
+    "open_share_by_age": OPEN_SHARE_BY_AGE,
+    "archive_old_tickets": ARCHIVE_OLD_TICKETS,
     "journal_ingest_stream": JOURNAL_INGEST_STREAM,
     "current_role_stream": CURRENT_ROLE_STREAM,
     "single_contact_stream": SINGLE_CONTACT_STREAM,

@@ -6,7 +6,7 @@ import os
 from deskmetrics import storage
 from deskmetrics.plans import models
 from deskmetrics.sources.tables import DeskTables
-from tests.builders import g, rows, tables, ticket
+from tests.builders import entry, g, rows, tables, ticket
 
 SLA, SLA_OBJ, PROFILE, PROFILE_OBJ = g("sla"), g("slaobj"), g("prof"), g("profobj")
 
@@ -47,3 +47,26 @@ def test_forecast_is_the_median_of_similar_closed_tickets(spark):
         (g("to2"), 4.0, "sla_priority", 1),
         (g("to3"), 1.5, "sla", 6),
     ]
+
+
+def test_forecast_prefers_tickets_of_the_same_channel(spark):
+    day = dt.datetime(2024, 1, 8, 8, 0, 0)
+    closed = [ticket(f"c{i}", created=day, closed=day + dt.timedelta(hours=i + 1), sla=SLA, priority=1) for i in range(4)]
+    waiting = [ticket(name, created=day, sla=SLA, priority=1) for name in ("o1", "o2", "o3")]
+    channels = {"c0": 18, "c1": 18, "c2": 18, "c3": 19, "o1": 18, "o2": 1}
+    t = tables(
+        spark,
+        tickets=closed + waiting,
+        journal=[entry(name, day, action) for name, action in channels.items()],
+        slas=[(SLA, SLA_OBJ, "gold")],
+        sla_levels=[(SLA_OBJ, 1, PROFILE)],
+        time_profiles=[(PROFILE, PROFILE_OBJ, 1, "day")],
+        time_zones=[(1, "UTC", "UTC")],
+        working_slots=[(PROFILE_OBJ, d, 0, 1439) for d in range(1, 8)],
+    )
+    forecast = models.turnaround_forecast(t)
+    assert rows(forecast, "id", "channel", "forecast_hours", "basis", "n_similar") == [
+        (g("to1"), "mail", 2.0, "sla_priority_kind_channel", 3),
+        (g("to2"), "desk", 2.0, "sla_priority_kind", 4),
+        (g("to3"), None, 2.0, "sla_priority_kind", 4),
+    ]

@@ -13,7 +13,7 @@ from deskmetrics.llm.packing import pack_documents
 from deskmetrics.llm.personal_data import KINDS, find_personal_data
 from deskmetrics.llm.quality import judge_quality
 from deskmetrics.llm.repeated_windows import remove_repeated
-from deskmetrics.llm.shards import write_shards
+from deskmetrics.llm.shards import read_shards, write_shards
 from deskmetrics.llm.simhash import near_duplicates
 from deskmetrics.llm.suffix_index import remove_earlier
 from deskmetrics.llm.url_rules import judge_urls
@@ -74,8 +74,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write token shards in training order and list their slots: where each is and what it holds."""
-    slots = write_shards(_table(spark, folder, "documents"), new_run_folder(spark, "token-shards"))
-    return slots.select("slot", "shard", "byte_offset", "documents", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    target = new_run_folder(spark, "token-shards")
+    slots = write_shards(_table(spark, folder, "documents"), target)
+    written = read_shards(spark, target).select("shard", "byte_offset", F.crc32("ids").alias("ids_crc32"))
+    return slots.join(written, ["shard", "byte_offset"], "left").select("slot", "shard", "byte_offset", "documents", "n_tokens", "ids_crc32")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

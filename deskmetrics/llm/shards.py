@@ -4,9 +4,11 @@ Documents are encoded and laid end to end into sequences of one length. A Feiste
 over the smallest number of bits that can number all sequences, applied again while
 its result is out of range, maps each sequence's number to its slot, so the order is random,
 needs no sort keys in memory and can be computed again from the key alone. Range
-partitions of slots become shards of fixed stride: slot s starts at byte
-(s mod sequences per shard) x sequence length x bytes per id of its shard, so a reader
-can resume anywhere.
+partitions of slots become shards, plain files of fixed stride: each sequence takes two bytes
+per id and one line break after them, so slot s starts at byte (s mod sequences per shard) x
+(2 x sequence length + 1) of its file, and a reader can seek there and resume. Spark's text
+writer makes the files, on any file system and safely when tasks are repeated; the line breaks
+are its record ends.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.texts import slices
@@ -98,29 +100,43 @@ def write_shards(
     per_shard: int = 1024,
     tokenizer: str | None = None,
 ) -> DataFrame:
-    """Write the documents' token ids as fixed-stride sequences in training order; returns the stored slots.
+    """Write the documents' token ids as fixed-stride sequences in training order; returns the stored index.
 
-    ``folder`` gets one row per slot: ``shard``, ``slot``, ``byte_offset`` in its shard,
-    ``documents`` (ids in order), ``n_tokens`` before padding, and ``ids``, ``length``
-    little-endian unsigned 16-bit integers. Slots run from 0 without gaps; each file holds a
-    contiguous range of them in order. ``end_id`` follows every document and pads the last
+    ``folder/shards`` gets one file per shard, in ``shard=<number>``: its sequences in slot order,
+    each ``length`` little-endian unsigned 16-bit integers and a line break. ``folder/index`` gets one row per slot:
+    ``shard``, ``slot``, ``byte_offset`` in the shard's file, ``documents`` (ids in order) and
+    ``n_tokens`` before padding. Slots run from 0 without gaps. ``end_id`` follows every document and pads the last
     sequence of each task. A null or empty text is just ``end_id``; repeated rows and null ids
     are kept, other columns are ignored, and an empty table gives no slots.
     """
     spark = docs.sparkSession
     encoded = encode_sequences(docs, id_column, text_column, length, end_id, tokenizer or default_tokenizer())
-    stored = write_table(encoded, new_run_folder(spark, "sequences"))
+    sequences = new_run_folder(spark, "sequences")
+    encoded.write.option("compression", "zstd").parquet(sequences)
+    stored = spark.read.parquet(sequences)
     tasks = stored.groupBy("task").agg(F.count("*").alias("n"))
     total = tasks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     before = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))  # a row per task
     # Two numbers per encoding task: some megabytes for a million tasks, so the sequences needn't move to meet them.
     placed = stored.join(F.broadcast(before), "task").withColumn("slot", slot(F.col("before") + F.col("in_task"), total, key))
-    shards = placed.select(
-        F.floor(F.col("slot") / per_shard).cast("long").alias("shard"), "slot",
-        (F.col("slot") % per_shard * (2 * length)).alias("byte_offset"), "documents", "n_tokens", "ids",
-    )
+    placed = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("long"))
+
     # Slots have no gaps, so equal ranges of shards are known without sampling the rows.
     count = max(1, -(-total // per_shard))
     ranges = min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
     part = F.expr(f"cast(shard * {ranges} div {count} as int)")
-    return write_table(shards.repartitionById(ranges, part).sortWithinPartitions("slot"), folder)
+    in_order = placed.select("shard", "slot", "ids").repartitionById(ranges, part).sortWithinPartitions("shard", "slot")
+    # As text the bytes are written as they are.
+    in_order.select("shard", F.col("ids").cast("string")).write.partitionBy("shard").text(f"{folder}/shards")
+    offset = (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset")
+    return write_table(placed.select("shard", "slot", offset, "documents", "n_tokens"), f"{folder}/index")
+
+
+def read_shards(spark: SparkSession, folder: str, length: int = 2048) -> DataFrame:
+    """``(shard, byte_offset, ids)`` of every sequence in the shard files under ``folder``; a task holds one file at a time."""
+    schema = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY, shard LONG"
+    files = spark.read.format("binaryFile").schema(schema).load(f"{folder}/shards").where("length > 0")
+    stride = 2 * length + 1
+    starts = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
+    cut = F.transform(starts, lambda i: F.struct((i * stride).cast("long").alias("byte_offset"), F.substring(F.col("content"), i * stride + 1, F.lit(2 * length)).alias("ids")))
+    return files.select("shard", F.inline(cut))

@@ -1,6 +1,7 @@
 """Quality, personal data, packing, shards, leaks, archive and URL rules; all texts, URLs and secrets here are made up."""
 
 import datetime as dt
+import glob
 import hashlib
 import random
 import re
@@ -107,10 +108,22 @@ def test_pieces_give_every_document_back(corpus):
 def test_shards_hold_every_token_once_in_permuted_slots(spark, corpus):
     folder = storage.new_run_folder(spark, "test-shards")
     rows = sorted(shards.write_shards(corpus(ODD).coalesce(1), folder, length=64, per_shard=8).collect(), key=lambda r: r.slot)
-    assert [r.slot for r in rows] == list(range(len(rows))) and all(r.byte_offset == r.slot % 8 * 128 for r in rows)
+    assert [r.slot for r in rows] == list(range(len(rows))) and all(r.byte_offset == r.slot % 8 * 129 and r.shard == r.slot // 8 for r in rows)
+    read = {(r.shard, r.byte_offset): bytes(r.ids) for r in shards.read_shards(spark, folder, length=64).collect()}
     encode, counts = TokenIds(default_tokenizer()), np.zeros(50257, int)
+    whole = {i: np.append(encode(text or ""), 50256) for i, text in ODD}
     for row in rows:
-        counts += np.bincount(np.frombuffer(row.ids, "<u2")[: row.n_tokens], minlength=50257)
+        (path,) = glob.glob(f"{folder.removeprefix('file:')}/shards/shard={row.shard}/part-*")
+        with open(path, "rb") as file:
+            file.seek(row.byte_offset)
+            ids = file.read(128)
+        assert len(ids) == 128 and ids == read[row.shard, row.byte_offset]
+        tokens = np.frombuffer(ids, "<u2")
+        if len(row.documents) == 1:  # a sequence from within one document is a part of that document's ids
+            assert tokens[: row.n_tokens].tobytes() in whole[row.documents[0]].astype("<u2").tobytes()
+        if 5 not in row.documents:  # the sequence holds its documents one after another
+            assert np.concatenate([whole[i] for i in row.documents]).astype("<u2").tobytes().find(tokens[: row.n_tokens].tobytes()) >= 0
+        counts += np.bincount(tokens[: row.n_tokens], minlength=50257)
     want = np.bincount(np.concatenate([np.append(encode(text or ""), 50256) for _, text in ODD]).astype(int), minlength=50257)
     assert (counts == want).all()
     for total in (1, 2, 7, 1000):

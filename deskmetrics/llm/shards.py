@@ -135,8 +135,16 @@ def write_shards(
 def read_shards(spark: SparkSession, folder: str, length: int = 2048) -> DataFrame:
     """``(shard, byte_offset, ids)`` of every sequence in the shard files under ``folder``; a task holds one file at a time."""
     schema = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY, shard LONG"
-    files = spark.read.format("binaryFile").schema(schema).load(f"{folder}/shards").where("length > 0")
+    files = spark.read.format("binaryFile").schema(schema).load(f"{folder}/shards").where("length > 0").select("shard", "content")
     stride = 2 * length + 1
-    starts = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
-    cut = F.transform(starts, lambda i: F.struct((i * stride).cast("long").alias("byte_offset"), F.substring(F.col("content"), i * stride + 1, F.lit(2 * length)).alias("ids")))
-    return files.select("shard", F.inline(cut))
+
+    def cut(batches):
+        for batch in batches:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                rows = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, stride)
+                ids = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * length), len(rows), [None, pa.py_buffer(rows[:, :-1].tobytes())])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard] * len(rows), pa.int64()), pa.array(np.arange(len(rows)) * stride), ids.cast(pa.binary())], ["shard", "byte_offset", "ids"]
+                )
+
+    return files.mapInArrow(cut, "shard LONG, byte_offset LONG, ids BINARY")

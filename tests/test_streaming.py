@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics import storage
+from deskmetrics.config import DEFAULT
 from deskmetrics.operators import journal as jr
 from deskmetrics.plans import exports, reports
 from deskmetrics.sources import pages as pg
@@ -130,3 +131,24 @@ def test_an_unreadable_log_fails_instead_of_looking_empty(spark):
         file.write("made-up text that is no Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         latest_version(spark, run)
+
+
+def test_agent_activity_evaluates_a_micro_batch_once(spark, data_dir):
+    tables = DeskTables(spark, os.path.join(data_dir, "sf0.001"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(ticket):
+        seen.add(1)
+        return ticket
+
+    batch = tables.journal.withColumn("object_id", F.udf(counted, "string").asNondeterministic()("object_id"))
+    run = storage.new_run_folder(spark, "test_evaluated_once")
+    sj._fold_interactions(batch, tables, run, 0, DEFAULT)
+    assert seen.value == tables.journal.count()
+    assert rows(sj.active_agent_counts(spark, run)) == rows(reports.active_agents(tables, mode="timeline"))
+
+
+def test_agent_activity_stores_every_entry_without_mail(spark):
+    # Made-up entries: an e-mail (11) and a creation that names a role (1).
+    journal = spark.createDataFrame([("a", 11, "<mail/>"), ("b", 1, "<role/>")], "id STRING, action INT, solution_params STRING")
+    assert rows(sj.without_mail(journal)) == [("a", 11, None), ("b", 1, "<role/>")]
